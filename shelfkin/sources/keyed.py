@@ -1,0 +1,43 @@
+"""Tables that are updated by key without being rewritten for every batch."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfkin.sources.store import Draft, Snapshot
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A base with one row per key, followed by batches of changes. The row with the highest `recency` wins.
+
+    An upsert only appends, so it costs as much as its batch, and replaying it changes nothing.
+    Keys must not be null.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    recency: Callable[[], Column]
+    max_batches: int = 16
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """Return the current row of every key. Only the keys that have changes are regrouped."""
+        base = snapshot.read(self.name, slice(1))
+        if len(snapshot.parts[self.name]) == 1:
+            return base
+        changes, keys = snapshot.read(self.name, slice(1, None)), list(self.keys)
+        contested = base.join(changes, keys, "semi").unionByName(changes)
+        return base.join(changes, keys, "anti").select(*base.columns).unionByName(self.latest(contested))
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), self.recency())
+        return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Add rows that are unique by key and return a scan of them. Every `max_batches`, fold them into the base."""
+        written = draft.append(self.name, rows)
+        if len(draft.parts[self.name]) > self.max_batches:
+            draft.write(self.name, self.read(draft))
+        return written
