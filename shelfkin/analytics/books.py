@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from shelfkin.operators.catalog import clean_catalog
 from shelfkin.operators.ratings import shelves, with_both_ids
 from shelfkin.operators.requests import parse_requests
-from shelfkin.operators.tfidf import TermSettings, count_terms
+from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
 from shelfkin.plans.ordering import running_sum, with_running
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%; smaller audiences are counted almost exactly.
 AUDIENCE_SKETCH_BITS = 14
-SINGLE_WORDS = TermSettings(max_words=1)
 
 
 def book_rating_stats(ratings: DataFrame, books: DataFrame) -> DataFrame:
@@ -72,7 +71,8 @@ def model_coverage(books: DataFrame, ratings: DataFrame, requests: DataFrame) ->
         content.toDF("id", "content")
         .join(rated.toDF("id", "rating"), "id", "full")
         .join(demand, "id", "left")
-        .select(F.col("id").alias("book_id"), state(content_states, "content"), state(rating_states, "rating"), "n_requests")
+        .withColumnRenamed("id", "book_id")
+        .select("book_id", state(content_states, "content"), state(rating_states, "rating"), "n_requests")
         .fillna(0, "n_requests")
     )
 

@@ -66,7 +66,8 @@ def rating_conflicts(ratings: DataFrame, updates: DataFrame, strict: bool = Fals
 
 def vocabulary_drift(books: DataFrame, updates: DataFrame) -> DataFrame:
     """Return the terms whose document frequency the updates change. Only edited books are tokenised twice."""
-    old, new = (clean_catalog(rows).select("id", F.col("tags").alias(name)) for name, rows in (("old", books), ("new", updates)))
+    old = clean_catalog(books).select("id", F.col("tags").alias("old"))
+    new = clean_catalog(updates).select("id", F.col("tags").alias("new"))
     both, n_books = materialize_measured(old.join(new, "id", "full"), old=F.count("old"), new=F.count("*"))
 
     def holders(condition: str, tags: str, old_freq: int, new_freq: int) -> DataFrame:

@@ -25,8 +25,8 @@ class Delivery:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, layout: Layout) -> "Delivery":
-        judged = _judged_once(lines, layout)
-        return cls(layout, delimited.accepted_rows(judged, layout), delimited.rejected_lines(judged, layout))
+        classified = _classified_once(lines, layout)
+        return cls(layout, delimited.accepted_rows(classified, layout), delimited.rejected_lines(classified, layout))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, layout: Layout) -> "Delivery":
@@ -68,7 +68,7 @@ def merge_delivery(delivery: Delivery, data_folder: str, initial_folder: str | N
 
 def audit_lines(catalog_lines: DataFrame, rating_lines: DataFrame, output_folder: str) -> DataFrame:
     """Account for every line of every file. Publishes and returns `audit`; rejected lines go to `quarantine`."""
-    catalog, ratings = _judged_once(catalog_lines, CATALOG), _judged_once(rating_lines, RATINGS)
+    catalog, ratings = _classified_once(catalog_lines, CATALOG), _classified_once(rating_lines, RATINGS)
     draft = Draft.open(catalog.sparkSession, output_folder)
     for name, view in (("quarantine", delimited.rejected_lines), ("audit", delimited.audit_files)):
         draft.write(name, view(catalog, CATALOG).unionByName(view(ratings, RATINGS)))
@@ -90,6 +90,6 @@ def export_ratings_by_user(ratings: DataFrame, output_folder: str) -> DataFrame:
         return publish_table(materialize(sorted_by_user(ratings)).orderBy("position"), output_folder, "ratings_by_user")
 
 
-def _judged_once(lines: DataFrame, layout: Layout) -> DataFrame:
-    judged = delimited.judge_lines(lines, layout)
-    return materialize(judged.withColumn("raw_line", F.when(F.col("verdict") != "accepted", F.col("raw_line"))))
+def _classified_once(lines: DataFrame, layout: Layout) -> DataFrame:
+    classified = delimited.classify_lines(lines, layout)
+    return materialize(classified.withColumn("raw_line", F.when(F.col("verdict") != "accepted", F.col("raw_line"))))

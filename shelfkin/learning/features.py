@@ -1,0 +1,35 @@
+"""From term tables to the sparse vectors of MLlib, whose models are broadcast and so must be bounded in width."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfkin.plans.skew import lookup
+from shelfkin.plans.workspace import materialize
+
+
+def assign_slots(vocabulary: DataFrame, max_slots: int) -> DataFrame:
+    """Number the most widely held terms from 0 in `slot`. A term that only one book holds teaches nothing."""
+    order = [F.desc("holders"), "term"]
+    chosen = vocabulary.filter(F.col("holders") > 1).orderBy(*order).limit(max_slots)
+    slot = F.monotonically_increasing_id().cast("int")
+    return materialize(chosen.repartition(1).sortWithinPartitions(*order).select("term", slot.alias("slot")))
+
+
+def with_features(books: DataFrame, weights: DataFrame, slots: DataFrame, width: int) -> DataFrame:
+    """Add a `features` vector to every row of `books`, from its rows of `(id, term, weight)` that have a slot."""
+    entries = (
+        lookup(weights.select("id", "term", "weight"), slots, "term")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
+    )
+    # No SQL function builds a sparse vector, but JSON in its storage layout is read as one, without leaving the JVM.
+    layout = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.coalesce("entries.slot", F.array()).alias("indices"),
+        F.coalesce("entries.weight", F.array()).alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return books.join(entries, "id", "left").select(*books.columns, vector["vector"].alias("features"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.operators.catalog import clean_catalog
-from shelfkin.operators.tfidf import TermSettings, build_vocabulary, count_terms, weigh_terms
+from shelfkin.operators.tfidf import TermSettings, Vocabulary
 from shelfkin.plans.workspace import TableWriter, write_scratch
 from shelfkin.similarity import tiles
 
@@ -19,9 +19,8 @@ class ContentModel:
     """The clean `catalog`, its `vocabulary` and the term `weights` of every book."""
 
     catalog: DataFrame
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     weights: DataFrame
-    settings: TermSettings
     saved_lists: DataFrame | None = None
 
     @classmethod
@@ -29,13 +28,8 @@ class ContentModel:
         cls, books: DataFrame, settings: TermSettings = TermSettings(), write: TableWriter = write_scratch
     ) -> "ContentModel":
         catalog = write("catalog", clean_catalog(books))
-        terms = count_terms(catalog, settings)
-        vocabulary = write("vocabulary", build_vocabulary(terms, catalog.count()))
-        return cls(catalog, vocabulary, weigh_terms(terms, vocabulary), settings)
-
-    def weigh(self, texts: DataFrame) -> DataFrame:
-        """Return the term weights of other cleaned texts `(id, tags)` under this model's vocabulary."""
-        return weigh_terms(count_terms(texts, self.settings), self.vocabulary)
+        vocabulary = Vocabulary.fit(catalog, settings, write)
+        return cls(catalog, vocabulary, vocabulary.weigh(catalog))
 
     def shared_vectors(self, sizes: tiles.TileSizes = tiles.TileSizes()) -> tiles.Vectors:
         """Return the vectors without the terms that only one book holds, which add nothing to any score."""

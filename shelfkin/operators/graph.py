@@ -137,4 +137,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node's lower neighbours to its lowest one."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, _lowest_neighbor(edges, "high"), "high").select(high.alias("high"), F.col("lowest").alias("low"))
+    moved = lookup(edges, _lowest_neighbor(edges, "high"), "high")
+    return moved.select(high.alias("high"), F.col("lowest").alias("low"))

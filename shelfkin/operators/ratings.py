@@ -81,7 +81,7 @@ def rating_matrix(cells: DataFrame, users_per_block: int = 65_536) -> DataFrame:
     return (
         cells.groupBy("book_id", block.alias("first_user_id"))
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select("book_id", "first_user_id", F.col("cells.user_id").alias("user_ids"), F.col("cells.rating").alias("ratings"))
+        .selectExpr("book_id", "first_user_id", "cells.user_id as user_ids", "cells.rating as ratings")
     )
 
 

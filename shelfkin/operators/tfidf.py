@@ -1,13 +1,15 @@
 """TF-IDF vectors over the word n-grams of cleaned tags."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.text import STOP_WORDS, tokenize
 from shelfkin.plans.skew import lookup, spread
+from shelfkin.plans.workspace import TableWriter, write_scratch
 from shelfkin.similarity.tiles import feature_statistics
+from shelfkin.sources.store import Draft, Snapshot
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,9 @@ class TermSettings:
     stop_words: tuple[str, ...] = STOP_WORDS
 
 
+SINGLE_WORDS = TermSettings(max_words=1)
+
+
 def count_terms(texts: DataFrame, settings: TermSettings = TermSettings()) -> DataFrame:
     """From one row `(id, tags)` per text, return `(id, term, n_words, occurrences)`."""
     start, length = F.col("start"), F.col("n_words")
@@ -39,28 +44,45 @@ def smoothed_idf(doc_freq: Column, n_books: int) -> Column:
     return F.log((1 + n_books) / (1 + doc_freq)) + 1
 
 
-def build_vocabulary(terms: DataFrame, n_books: int) -> DataFrame:
-    """Return `(term, holders, family, idf, feature)`; `holders` is the document frequency.
+@dataclass(frozen=True)
+class Vocabulary:
+    """`terms` has a row `(term, holders, family, idf, feature)` per term of a catalog.
 
-    `feature` is a unique number that differs from run to run, so write the result before using that column.
+    `holders` is the document frequency, and `feature` a unique number that is only meaningful within this table.
     """
-    return (
-        terms.groupBy("term")
-        .agg(*feature_statistics())
-        .withColumns({"idf": smoothed_idf(F.col("holders"), n_books), "feature": F.monotonically_increasing_id()})
-    )
 
+    terms: DataFrame
+    settings: TermSettings
 
-def weigh_terms(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Give each text a unit-length vector of count times idf. Terms outside the vocabulary are dropped."""
-    raw = F.col("occurrences") * F.col("idf")
-    # A fixed order of summation gives equal texts bit-for-bit equal weights.
-    text = (
-        Window.partitionBy("id")
-        .orderBy(F.desc("holders"), F.desc("feature"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    weight = raw / F.sqrt(F.sum(raw * raw).over(text))
-    return lookup(terms, vocabulary, "term").select(
-        "id", "term", "n_words", weight.alias("weight"), "feature", "holders", "family"
-    )
+    @classmethod
+    def fit(cls, catalog: DataFrame, settings: TermSettings, write: TableWriter = write_scratch) -> "Vocabulary":
+        terms = count_terms(catalog, settings).groupBy("term").agg(*feature_statistics())
+        idf = smoothed_idf(F.col("holders"), catalog.count())
+        numbered = terms.withColumns({"idf": idf, "feature": F.monotonically_increasing_id()})
+        return cls(write("vocabulary", numbered), settings)
+
+    def weigh(self, texts: DataFrame) -> DataFrame:
+        """Give each cleaned text `(id, tags)` a unit-length vector of count times idf. Unknown terms are dropped."""
+        raw = F.col("occurrences") * F.col("idf")
+        # A fixed order of summation gives equal texts bit-for-bit equal weights.
+        text = (
+            Window.partitionBy("id")
+            .orderBy(F.desc("holders"), F.desc("feature"))
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        weight = raw / F.sqrt(F.sum(raw * raw).over(text))
+        return lookup(count_terms(texts, self.settings), self.terms, "term").select(
+            "id", "term", "n_words", weight.alias("weight"), "feature", "holders", "family"
+        )
+
+    def save(self, draft: Draft) -> None:
+        draft.write("vocabulary", self.terms)
+        self.note_settings(draft)
+
+    def note_settings(self, draft: Draft) -> None:
+        draft.notes["terms"] = asdict(self.settings)
+
+    @classmethod
+    def load(cls, saved: Snapshot) -> "Vocabulary":
+        terms, noted = saved.read("vocabulary"), saved.notes["terms"]
+        return cls(terms, TermSettings(noted["max_words"], tuple(noted["stop_words"])))

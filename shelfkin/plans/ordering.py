@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 
 SEGMENT = "_segment"
@@ -77,3 +78,13 @@ def with_running(
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number all rows from 1, without gaps, in the given order."""
     return with_running(rows, order, {name: running_sum(F.lit(1))})
+
+
+def leading_rows(wanted: DataFrame, ranked: DataFrame, page_size: int = 32) -> DataFrame:
+    """Pair each row of `wanted` with the first `n_leading` rows of `ranked`, a table with a `position`.
+
+    It is an equi-join on pages of positions, so its cost follows the size of the result.
+    """
+    pages = materialize(ranked.withColumn("_page", F.ceil(F.col("position") / page_size)))
+    needed = wanted.withColumn("_page", F.explode(F.sequence(F.lit(1), F.ceil(F.col("n_leading") / page_size))))
+    return lookup(needed, pages, "_page").filter(F.col("position") <= F.col("n_leading")).drop("_page")

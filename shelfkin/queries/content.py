@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfkin.analytics.lists import explain_content
 from shelfkin.operators import catalog
-from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.graph import connected_groups
 from shelfkin.operators.requests import attach_titles
-from shelfkin.operators.tfidf import count_terms
+from shelfkin.operators.tfidf import TermSettings, Vocabulary, count_terms
 from shelfkin.plans.workspace import materialize
+from shelfkin.queries.inputs import content_model
 from shelfkin.similarity.lists import entries
 from shelfkin.sources.tables import read_table
 
 
-def content_model(spark: SparkSession, folder: str) -> ContentModel:
-    return ContentModel.fit(read_table(spark, folder, "books"))
-
-
 def normalize_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalog row with its tags cleaned."""
     return catalog.normalize_tags(read_table(spark, folder, "books"))
@@ -51,7 +47,8 @@ def tag_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_idf(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary, with each term's document frequency and smoothed inverse document frequency."""
-    return content_model(spark, folder).vocabulary.select("term", F.col("holders").alias("doc_freq"), "idf")
+    terms = Vocabulary.fit(materialize(clean_catalog(spark, folder)), TermSettings()).terms
+    return terms.select("term", F.col("holders").alias("doc_freq"), "idf")
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,14 @@ with the Spark jobs, which the tests compare with them. `@name` stands for the s
 import re
 from importlib.resources import files
 
+SQL_FOLDER = files(__package__) / "sql"
+
+
+def has_sql_definition(name: str) -> bool:
+    return (SQL_FOLDER / f"{name}.sql").is_file()
+
 
 def sql_definition(name: str) -> str:
     """Return a self-contained statement for the query of that name."""
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"@(\w+)", lambda other: f"(\n{sql_definition(other[1])})", text)

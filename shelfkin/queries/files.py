@@ -4,26 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.jobs import deliveries
 from shelfkin.plans.workspace import scratch_path
-from shelfkin.sources.delimited import CATALOG, RATINGS, Layout, accepted_rows, judge_lines, read_written_files
+from shelfkin.queries.inputs import catalog_delivery, rating_delivery
+from shelfkin.sources.delimited import CATALOG, RATINGS, Layout, accepted_rows, classify_lines, read_written_files
 from shelfkin.sources.tables import read_table
 
 
-def catalog_delivery(spark: SparkSession, folder: str) -> deliveries.Delivery:
-    return deliveries.Delivery.from_lines(read_table(spark, folder, "book_lines"), CATALOG)
-
-
-def rating_delivery(spark: SparkSession, folder: str) -> deliveries.Delivery:
-    return deliveries.Delivery.from_lines(read_table(spark, folder, "rating_lines"), RATINGS)
-
-
 def scan_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the catalog files."""
-    return accepted_rows(judge_lines(read_table(spark, folder, "book_lines"), CATALOG), CATALOG)
+    return accepted_rows(classify_lines(read_table(spark, folder, "book_lines"), CATALOG), CATALOG)
 
 
 def scan_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the rating files."""
-    return accepted_rows(judge_lines(read_table(spark, folder, "rating_lines"), RATINGS), RATINGS)
+    return accepted_rows(classify_lines(read_table(spark, folder, "rating_lines"), RATINGS), RATINGS)
 
 
 def csv_load_audit(spark: SparkSession, folder: str) -> DataFrame:

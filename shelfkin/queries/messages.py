@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfkin.jobs import queues, updates
 from shelfkin.operators.calls import message_fates
 from shelfkin.operators.merge import merge_distinct
-from shelfkin.operators.messages import QUEUES, catalog_rows, decode_frames, good_messages, rating_rows
+from shelfkin.operators.messages import QUEUES, catalog_rows, decode_frames, rating_rows
 from shelfkin.plans.workspace import materialize, scratch_path
+from shelfkin.queries.inputs import messages
 from shelfkin.sources.delimited import CATALOG, RATINGS
 from shelfkin.sources.store import Snapshot
 from shelfkin.sources.tables import read_table, stream_table
@@ -15,13 +16,10 @@ from shelfkin.streaming import ingest
 from shelfkin.streaming.sinks import drain
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return good_messages(read_table(spark, folder, "broker_frames"))
-
-
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every frame's title and fields, or why it has none."""
-    return decode_frames(read_table(spark, folder, "broker_frames")).select("seq", "queue", "outcome", "title", "fields")
+    decoded = decode_frames(read_table(spark, folder, "broker_frames"))
+    return decoded.select("seq", "queue", "outcome", "title", "fields")
 
 
 def elements_from_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from shelfkin.jobs import deliveries, models
 from shelfkin.operators.rating_model import distance_entries
 from shelfkin.operators.requests import attach_titles
 from shelfkin.plans.workspace import scratch_path
-from shelfkin.queries.files import catalog_delivery, rating_delivery, scan_catalog_csv, scan_ratings_csv
+from shelfkin.queries.files import scan_catalog_csv, scan_ratings_csv
+from shelfkin.queries.inputs import catalog_delivery, rating_delivery
 from shelfkin.similarity.lists import entries
 from shelfkin.sources.store import Snapshot
 from shelfkin.sources.tables import read_table

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfkin.operators import graph, ratings
 from shelfkin.operators.catalog import clean_catalog
-from shelfkin.operators.rating_model import RatingModel, distance_entries
+from shelfkin.operators.rating_model import distance_entries
 from shelfkin.operators.requests import RATING_ROUTE, parse_requests, requested_books
+from shelfkin.queries.inputs import rating_model
 from shelfkin.similarity.lists import entries
 from shelfkin.sources.tables import read_table
 
 
-def rating_model(spark: SparkSession, folder: str) -> RatingModel:
-    return RatingModel.fit(read_table(spark, folder, "ratings"))
-
-
 def drop_zero_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The rating rows that are more than a bookmark."""
     return ratings.drop_zero_ratings(read_table(spark, folder, "ratings"))

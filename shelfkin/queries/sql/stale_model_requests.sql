@@ -1,9 +1,9 @@
 WITH introductions AS (
     SELECT 'content_filter' AS route, id AS book_id, seq
-    FROM @catalog_messages WHERE title IS NOT NULL AND tags IS NOT NULL
+    FROM @elements_from_messages WHERE title IS NOT NULL AND tags IS NOT NULL
     UNION ALL
     SELECT 'knn_recommender', book_id, seq
-    FROM @rating_messages WHERE user_id IS NOT NULL AND rating IS DISTINCT FROM 0
+    FROM @activities_from_messages WHERE user_id IS NOT NULL AND rating IS DISTINCT FROM 0
 )
 SELECT request_id, route, book_id, requested_at, min(received_at) AS known_at, min(f.live_at) AS live_at
 FROM @validate_requests

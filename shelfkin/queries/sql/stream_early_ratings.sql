@@ -1,11 +1,11 @@
 WITH announced AS (
     SELECT id AS book_id, min(received_at) AS announced_at
-    FROM @catalog_messages m JOIN broker_frames USING (seq) ANTI JOIN books b ON b.id = m.id
+    FROM @elements_from_messages m JOIN broker_frames USING (seq) ANTI JOIN books b ON b.id = m.id
     WHERE id IS NOT NULL
     GROUP BY id
 ), rated AS (
     SELECT book_id, user_id, received_at
-    FROM @rating_messages JOIN broker_frames USING (seq)
+    FROM @activities_from_messages JOIN broker_frames USING (seq)
     WHERE user_id IS NOT NULL AND rating <> 0
 )
 SELECT book_id, announced_at, min(received_at) AS first_rated_at,

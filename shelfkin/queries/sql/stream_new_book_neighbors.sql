@@ -1,5 +1,5 @@
 WITH announced AS MATERIALIZED (
-    SELECT * FROM @catalog_messages WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM @clean_catalog)
+    SELECT * FROM @elements_from_messages WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM @clean_catalog)
 ), new_vectors AS (
     SELECT id AS seq, term, occurrences * idf / sqrt(sum((occurrences * idf) ** 2) OVER (PARTITION BY id)) AS weight
     FROM (WITH books AS (SELECT seq, seq AS id, title, tags FROM announced) SELECT * FROM @tag_terms)

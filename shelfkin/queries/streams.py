@@ -9,7 +9,7 @@ from shelfkin.jobs import models
 from shelfkin.operators.messages import catalog_rows, good_messages, rating_rows
 from shelfkin.operators.rating_model import distance_entries
 from shelfkin.plans.workspace import scratch_path
-from shelfkin.queries.content import content_model
+from shelfkin.queries.inputs import content_model
 from shelfkin.sources.store import Snapshot
 from shelfkin.sources.tables import read_table, stream_table
 from shelfkin.streaming import ingest, monitors, recommend, upserts

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding
-from shelfkin.plans.ordering import with_position
+from shelfkin.plans.ordering import leading_rows, with_position
 from shelfkin.plans.skew import lookup, spread
 from shelfkin.plans.workspace import materialize, materialize_counted, materialize_measured
 from shelfkin.similarity.crowds import Crowds
-from shelfkin.similarity.lists import for_every, lowest_ids
+from shelfkin.similarity.lists import best_lists, for_every, lowest_ids
 from shelfkin.similarity.votes import VOTES_PER_TASK, blank_ballots, busy_owners, pair_totals, tally
 
 
@@ -66,7 +66,8 @@ class Baskets:
         """
         ballots = self._ordinary_ballots()
         if fillers:
-            ballots = ballots.unionByName(_unscaled(blank_ballots(self.lengths.filter("asks"), fillers)))
+            blanks = blank_ballots(self.lengths.filter("asks"), fillers)
+            ballots = ballots.unionByName(blanks.withColumn("factor", F.lit(1.0)))
         loads = self.lengths.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
         busy = busy_owners(loads, self.sizes.votes_per_task)
 
@@ -141,20 +142,7 @@ class Baskets:
 
         crowded = None if self.crowded is None else restricted(self.crowded)
         scored = materialize(Baskets(restricted(self.ordinary), crowded, self.lengths, self.sizes).pair_scores())
-        page_size = self.sizes.basket
-        pages = materialize(
-            with_position(offered, ["id"]).select(
-                F.floor(F.col("position") / page_size).alias("page"), F.col("id").alias("rec_id")
-            )
-        )
-        last_page = F.floor((F.count_if(F.col("score") < 0) + k + 1) / page_size)
-        wanted = scored.groupBy("id").agg(F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-        votes = scored.select("id", "rec_id", "score").unionByName(
-            lookup(wanted, pages, "page").select("id", "rec_id", F.lit(0.0).alias("score"))
-        )
-        ballots = votes.select("id", F.array("rec_id").alias("rec_ids"), F.array("score").alias("scores"))
-        return tally(ballots, k, busy=askers, rounding=rounding)
-
-
-def _unscaled(ballots: DataFrame) -> DataFrame:
-    return ballots.withColumn("factor", F.lit(1.0))
+        wanted = scored.groupBy("id").agg((F.count_if(F.col("score") < 0) + k + 1).alias("n_leading"))
+        fillers = leading_rows(wanted, with_position(offered.toDF("rec_id"), ["rec_id"])).filter("id != rec_id")
+        candidates = scored.join(fillers, ["id", "rec_id"], "full").fillna(0.0, "score")
+        return best_lists(candidates.select("id", "rec_id", rounding(F.col("score")).alias("score")), k)

@@ -10,6 +10,7 @@ whose last score then rules out nearly all other chunks (see `postings`).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -135,14 +136,15 @@ def _finish(
     if (queries.longest + 1) * (k + 1) > sizes.votes_per_task:
         loads = queries.rows.select("id", ((F.size("entries") + 1).cast("long") * (k + 1)).alias("load"))
         busy = busy_owners(loads, sizes.votes_per_task)
+    rank = partial(tally, k=k, combine="max", skip_self=skip_self)
     if postings is None:
-        return tally(ballots, k, busy, "max")
+        return rank(ballots, busy=busy)
 
     def search(probes: DataFrame) -> DataFrame:
         return _score_chunks(probes, postings, k, sizes, skip_self)
 
     first = _at_crowds(queries.rows.withColumn("floor", F.lit(0.0)), sizes).withColumn("chunk", F.lit(0).cast("long"))
-    provisional = materialize(tally(ballots.unionByName(search(first)), k, busy, "max"))
+    provisional = materialize(rank(ballots.unionByName(search(first)), busy=busy))
 
     floors = provisional.select("id", F.get("scores", k - 1).alias("floor"))
     asking = queries.rows.join(floors, "id", "left").withColumn(
@@ -153,7 +155,7 @@ def _finish(
         return provisional
     further = materialize(search(probes))
     loads = further.groupBy("id").agg((F.sum(F.size("rec_ids")) + k).alias("load"))
-    return tally(provisional.unionByName(further), k, busy_owners(loads, sizes.votes_per_task), "max")
+    return rank(provisional.unionByName(further), busy=busy_owners(loads, sizes.votes_per_task))
 
 
 def _vector_columns() -> list[Column]:

@@ -1,6 +1,6 @@
 """Catalog and rating files: ';'-separated text whose first line is a header.
 
-Delivered files are dirty, so they are judged line by line, and a bad line never affects another.
+Delivered files are dirty, so they are classified line by line, and a bad line never affects another.
 Files exported from here are well formed and may hold quoted line breaks, so Spark's CSV reader takes those.
 """
 
@@ -67,7 +67,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered(spark.read.schema("raw_line string").text(str(folder)))
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add each line's `verdict` (skipped, bad_quoting, too_long or accepted), `n_fields` and typed columns."""
     verdict = (
         F.when((F.col("line_no") == 1) | is_blank(F.col("raw_line")), "skipped")
@@ -76,31 +76,31 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         .otherwise("accepted")
     )
     typed = [parse(F.get("fields", index)).alias(name) for index, (name, parse) in enumerate(layout.parsers.items())]
-    judged = F.struct(verdict.alias("verdict"), F.array_size("fields").alias("n_fields"), *typed)
+    classified = F.struct(verdict.alias("verdict"), F.array_size("fields").alias("n_fields"), *typed)
     return (
         lines.withColumn("fields", once(split_fields(F.col("raw_line"))))
-        .withColumn("judged", once(judged))
-        .select(*lines.columns, "judged.*")
+        .withColumn("classified", once(classified))
+        .select(*lines.columns, "classified.*")
     )
 
 
-def accepted_rows(judged: DataFrame, layout: Layout) -> DataFrame:
+def accepted_rows(classified: DataFrame, layout: Layout) -> DataFrame:
     """Return the typed row of every accepted line, with its `seq`. Missing and unreadable values are null."""
-    return judged.filter(F.col("verdict") == "accepted").select("seq", *layout.columns)
+    return classified.filter(F.col("verdict") == "accepted").select("seq", *layout.columns)
 
 
-def rejected_lines(judged: DataFrame, layout: Layout) -> DataFrame:
+def rejected_lines(classified: DataFrame, layout: Layout) -> DataFrame:
     """Return where each rejected line is, why it was rejected, and its text."""
-    return judged.filter(F.col("verdict").isin(*REJECTED)).select(
+    return classified.filter(F.col("verdict").isin(*REJECTED)).select(
         F.lit(layout.dataset).alias("dataset"), "file_name", "line_no", F.col("verdict").alias("reason"), "raw_line"
     )
 
 
-def audit_files(judged: DataFrame, layout: Layout) -> DataFrame:
+def audit_files(classified: DataFrame, layout: Layout) -> DataFrame:
     """Count each file's lines by verdict, and the accepted ones that are short or lack a required value."""
     accepted = F.col("verdict") == "accepted"
     unusable = F.greatest(*[F.col(name).isNull() for name in layout.required])
-    return judged.groupBy(F.lit(layout.dataset).alias("dataset"), "file_name").agg(
+    return classified.groupBy(F.lit(layout.dataset).alias("dataset"), "file_name").agg(
         F.count("*").alias("n_lines"),
         *[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in ("skipped", *REJECTED, "accepted")],
         F.count_if(accepted & (F.col("n_fields") < len(layout.parsers))).alias("n_short"),

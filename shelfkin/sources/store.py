@@ -62,6 +62,7 @@ class Draft(Snapshot):
 
     def create(self, name: str, schema: str) -> None:
         """Declare an empty table."""
+        self.drop(name)
         self._add(name, [], no_rows(self.spark, schema))
 
     def reserve(self, name: str) -> str:

@@ -19,6 +19,7 @@ from shelfkin.streaming.sinks import publish_batches
 
 NEW_BOOK_LISTS = "new_book_neighbors"
 RESPONSES = "responses"
+RESPONSE_SCHEMA = "request_id long, route string, rec_ids array<long>, scores array<double>, error string"
 
 
 def new_book_neighbors(
@@ -33,7 +34,8 @@ def new_book_neighbors(
     def append_lists(batch: DataFrame, draft: Draft) -> None:
         new = materialize(lookup(batch, model.catalog.select("id"), "id", "anti"))
         # The same book may be announced many times, so the message is what gets a vector.
-        lists = index.nearest(model.weigh(normalize_tags(new).select(F.col("seq").alias("id"), "tags")))
+        texts = normalize_tags(new).select(F.col("seq").alias("id"), "tags")
+        lists = index.nearest(model.vocabulary.weigh(texts))
         draft.append(NEW_BOOK_LISTS, entries(new.select("seq", "id").join(lists.withColumnRenamed("id", "seq"), "seq")))
 
     return publish_batches(drop_incomplete(catalog_rows(good_messages(frames))), folder, append_lists, create)
@@ -44,7 +46,7 @@ def serve_requests(requests: DataFrame, content: ContentModel, rating: RatingMod
     lists = materialize(rq.by_route({rq.CONTENT_ROUTE: content.served_lists(), rq.RATING_ROUTE: rating.served_lists()}))
 
     def create(draft: Draft) -> None:
-        draft.create(RESPONSES, "request_id long, route string, rec_ids array<long>, scores array<double>, error string")
+        draft.create(RESPONSES, RESPONSE_SCHEMA)
 
     def append_responses(batch: DataFrame, draft: Draft) -> None:
         fresh = not_yet_in(rq.parse_requests(batch), draft, RESPONSES, ["request_id"])

@@ -25,7 +25,8 @@ def drain(writer: DataStreamWriter) -> None:
 
 def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append a stream to a plain Parquet table through Spark's own file sink."""
-    return rows.writeStream.format("parquet").options(path=str(folder), checkpointLocation=files.join(folder, CHECKPOINT))
+    checkpoint = files.join(folder, CHECKPOINT)
+    return rows.writeStream.format("parquet").options(path=str(folder), checkpointLocation=checkpoint)
 
 
 def drain_to_table(rows: DataFrame, folder: str) -> DataFrame:

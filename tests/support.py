@@ -64,3 +64,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not left.equals(right):
             differences = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
             assert not differences, (field.name, len(differences), differences[:3])
+
+
+def as_lists(lists: DataFrame) -> dict[int, list[tuple[int, float]]]:
+    """Return neighbour lists as `{id: [(rec_id, score), ...]}`."""
+    rows = lists.collect()
+    assert len({row.id for row in rows}) == len(rows)
+    return {row.id: list(zip(row.rec_ids, row.scores)) for row in rows}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
