@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfkin.functions.text import tokenize
 from shelfkin.plans.skew import lookup, spread, top_per_key
 from shelfkin.plans.workspace import materialize, materialize_measured
-from shelfkin.similarity import tiles
 from shelfkin.similarity.lists import entries
+from shelfkin.similarity.search import nearest
+from shelfkin.similarity.vectors import Vectors, feature_statistics
 
 # Raising context counts to this power keeps rare contexts from dominating (Levy, Goldberg and Dagan, 2015).
 CONTEXT_SMOOTHING = 0.75
@@ -54,7 +55,7 @@ def tag_synonyms(
     company = rated_alike.union(nearby.select("term", F.xxhash64("synonym"), "n_together"))
     vectors = _context_vectors(lookup(company.filter(F.col("count") > 1), words, "term"), contexts_per_word)
 
-    close = entries(tiles.nearest(vectors, shortlist).join(words, "id")).drop("rank")
+    close = entries(nearest(vectors, shortlist).join(words, "id")).drop("rank")
     substitutes = (
         lookup(materialize(close), words.toDF("synonym", "synonym_books", "rec_id"), "rec_id")
         .join(nearby, ["term", "synonym"], "left")
@@ -66,7 +67,7 @@ def tag_synonyms(
     )
 
 
-def _context_vectors(company: DataFrame, contexts_per_word: int) -> tiles.Vectors:
+def _context_vectors(company: DataFrame, contexts_per_word: int) -> Vectors:
     """Turn counts per `(id, feature)` into unit-length vectors over each word's most telling contexts."""
     company = materialize(company.select("id", "feature", "count"))
     word_totals = materialize(company.groupBy("id").agg(F.sum("count").alias("word_total")))
@@ -80,4 +81,4 @@ def _context_vectors(company: DataFrame, contexts_per_word: int) -> tiles.Vector
     telling = top_per_key(scored.filter(evidence > 0), "id", [evidence.desc(), "feature"], contexts_per_word)
     length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("id")))
     weights = materialize(telling.select("id", "feature", (F.col("value") / length).alias("weight")))
-    return tiles.Vectors.gather(lookup(weights, weights.groupBy("feature").agg(*tiles.feature_statistics()), "feature"))
+    return Vectors.gather(lookup(weights, weights.groupBy("feature").agg(*feature_statistics()), "feature"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfkin.operators.catalog import clean_catalog
 from shelfkin.operators.tfidf import TermSettings, Vocabulary
 from shelfkin.plans.workspace import TableWriter, write_scratch
-from shelfkin.similarity import tiles
+from shelfkin.similarity import search
+from shelfkin.similarity.groups import similar_groups
+from shelfkin.similarity.vectors import TileSizes, Vectors
 
 CONTENT_NEIGHBORS = 98
-APPROXIMATE_SIZES = tiles.TileSizes(crowded=1024, chunk=128)
+APPROXIMATE_SIZES = TileSizes(crowded=1024, chunk=128)
 
 
 @dataclass(frozen=True)
@@ -31,26 +33,28 @@ class ContentModel:
         vocabulary = Vocabulary.fit(catalog, settings, write)
         return cls(catalog, vocabulary, vocabulary.weigh(catalog))
 
-    def shared_vectors(self, sizes: tiles.TileSizes = tiles.TileSizes()) -> tiles.Vectors:
+    def shared_vectors(self, sizes: TileSizes = TileSizes()) -> Vectors:
         """Return the vectors without the terms that only one book holds, which add nothing to any score."""
-        return tiles.Vectors.gather(self.weights.filter(F.col("holders") > 1), sizes)
+        return Vectors.gather(self.weights.filter(F.col("holders") > 1), sizes)
 
-    def neighbors(
-        self, k: int = CONTENT_NEIGHBORS, pad: bool = True, sizes: tiles.TileSizes = tiles.TileSizes()
-    ) -> DataFrame:
+    def neighbors(self, k: int = CONTENT_NEIGHBORS, pad: bool = True, sizes: TileSizes = TileSizes()) -> DataFrame:
         """List each book's `k` most similar others. With `pad`, unrelated books fill the lists at score 0."""
-        return tiles.nearest(self.shared_vectors(sizes), k, self.catalog.select("id") if pad else None)
+        return search.nearest(self.shared_vectors(sizes), k, self.catalog.select("id") if pad else None)
 
     def served_lists(self) -> DataFrame:
         """Return the lists that requests are answered from."""
         return self.neighbors() if self.saved_lists is None else self.saved_lists
 
     def approximate_neighbors(
-        self, k: int = CONTENT_NEIGHBORS, certain_from: float = 0.1, sizes: tiles.TileSizes = APPROXIMATE_SIZES
+        self, k: int = CONTENT_NEIGHBORS, certain_from: float = 0.1, sizes: TileSizes = APPROXIMATE_SIZES
     ) -> DataFrame:
         """List up to `k` related books with true scores. Only neighbours scoring below `certain_from` can be missed."""
-        return tiles.nearest(self.shared_vectors(sizes), k, certain_from=certain_from)
+        return search.nearest(self.shared_vectors(sizes), k, certain_from=certain_from)
 
-    def similar_pairs(self, threshold: float, sizes: tiles.TileSizes = tiles.TileSizes()) -> DataFrame:
+    def similar_pairs(self, threshold: float, sizes: TileSizes = TileSizes()) -> DataFrame:
         """Return every pair of books `id < rec_id` that scores at least `threshold`."""
-        return tiles.similar_pairs(self.shared_vectors(sizes), threshold)
+        return search.similar_pairs(self.shared_vectors(sizes), threshold)
+
+    def groups(self, threshold: float, sizes: TileSizes = TileSizes()) -> DataFrame:
+        """Return every book's `group_id` and `group_size`, where chains of such pairs make a group."""
+        return similar_groups(self.catalog.select("id"), self.shared_vectors(sizes), threshold)

@@ -100,42 +100,3 @@ def propagate_donors(lists: DataFrame, donors: DataFrame) -> DataFrame:
         if not measured["n_reached"]:
             return state
         frontier = state.filter(F.col("step") == step).select(F.col("id").alias("rec_id"), "donor_id")
-
-
-def connected_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every id its `group_id`, the lowest id that chains of `(id, rec_id)` links reach, and `group_size`.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (SoCC 2014), which need few steps even for very long chains.
-    """
-    edges = links.select(F.greatest("id", "rec_id").alias("high"), F.least("id", "rec_id").alias("low"))
-    before = None
-    while True:
-        edges, checksum = materialize_measured(
-            edges.filter("high != low").distinct(), n_edges=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
-        )
-        if checksum == before:
-            break
-        before, edges = checksum, _small_star(materialize(_large_star(edges)))
-    members = materialize(
-        ids.join(edges, F.col("id") == F.col("high"), "left").select("id", F.coalesce("low", "id").alias("group_id"))
-    )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, "group_id").select("id", "group_id", "group_size")
-
-
-def _lowest_neighbor(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(key, "lowest")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each node's higher neighbours to its lowest one."""
-    moved = lookup(edges, _lowest_neighbor(edges, "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Move each node's lower neighbours to its lowest one."""
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(edges, _lowest_neighbor(edges, "high"), "high")
-    return moved.select(high.alias("high"), F.col("lowest").alias("low"))

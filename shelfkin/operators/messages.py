@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from shelfkin.functions.evaluation import once
 from shelfkin.functions.numbers import parse_id, parse_rating
 from shelfkin.functions.text import strip_white_space
+from shelfkin.plans.skew import on_all_cores
+from shelfkin.sources.tables import PAIRS
 
 CATALOG_QUEUE = "element"
 ACTIVITY_QUEUE = "activities"
 QUEUES = (CATALOG_QUEUE, ACTIVITY_QUEUE)
 
+# The fields lie between the first '{' and the first '}'. A comma parts them only if a space follows it.
+BRACES_PATTERN = r"\A[^{}]*+\{([^}]*+)\}"
+_SIDE = r"(?:[^=,}]++|,(?! ))*+"
+MESSAGE_PATTERN = rf"\A[^{{}}]*+\{{{_SIDE}={_SIDE}(?:, {_SIDE}={_SIDE})*+\}}"
+
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Add `outcome` and, where that is 'ok', the message's `title` and `fields`.
@@ -19,33 +26,27 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     trimmed and ordered by name, and a repeated name keeps its last value. Quotes protect nothing.
     """
     body = F.col("body")
-    opening, closing = F.instr(body, "{"), F.instr(body, "}")
-    inside = F.when((opening > 0) & (closing > opening), body.substr(opening + 1, closing - opening - 1))
     outcome = (
         F.when(~F.col("kind").eqNullSafe("message"), "broker_error")
-        .when(F.col("_sides").isNull(), "bad_braces")
-        .when(F.exists("_sides", lambda sides: F.size(sides) != 2), "bad_field")
-        .otherwise("ok")
+        .when(body.rlike(MESSAGE_PATTERN), "ok")
+        .when(body.rlike(BRACES_PATTERN), "bad_field")
+        .otherwise("bad_braces")
     )
     is_ok = F.col("outcome") == "ok"
 
-    def entry(sides: Column, index: Column) -> Column:
-        name, value = (strip_white_space(F.get(sides, side)) for side in (0, 1))
-        return F.struct(name.alias("name"), (-index).alias("age"), value.alias("value"))
-
-    def is_latest(field: Column, index: Column) -> Column:
-        return ~field.getField("name").eqNullSafe(F.get("_sorted", index - 1).getField("name"))
+    def sides(which: int) -> Column:
+        return F.transform("_fields", lambda field: strip_white_space(F.substring_index(field, "=", which)))
 
-    fields = F.transform(F.filter("_sorted", is_latest), lambda field: field.dropFields("age"))
     return (
-        frames.withColumn("_sides", once(F.transform(F.split(inside, ", "), lambda field: F.split(field, "="))))
+        on_all_cores(frames)
         .withColumn("outcome", outcome)
-        .withColumn("_sorted", once(F.when(is_ok, F.sort_array(F.transform("_sides", entry)))))
+        .withColumn("_fields", F.when(is_ok, F.split(F.regexp_extract(body, BRACES_PATTERN, 1), ", ")))
+        .withColumns({"_names": sides(1), "_values": sides(-1)})
         .select(
             *frames.columns,
             "outcome",
             F.when(is_ok, F.substring_index(body, "{", 1)).alias("title"),
-            fields.alias("fields"),
+            _last_per_name("_names", "_values").cast(PAIRS).alias("fields"),
         )
     )
 
@@ -57,7 +58,7 @@ def good_messages(frames: DataFrame) -> DataFrame:
 
 def field_value(name: str) -> Column:
     """Return a decoded message's value for a case-sensitive name, or null."""
-    return F.get(F.filter("fields", lambda field: field.getField("name") == name), 0).getField("value")
+    return F.get("fields.value", F.array_position("fields.name", name).cast("int") - 1)
 
 
 def catalog_rows(messages: DataFrame, *carry: str) -> DataFrame:
@@ -83,3 +84,15 @@ def rating_rows(messages: DataFrame, *carry: str) -> DataFrame:
 
 def _typed(messages: DataFrame, queue: str, row: Column, carry: tuple[str, ...]) -> DataFrame:
     return messages.filter(F.col("queue") == queue).withColumn("_row", once(row)).select("seq", "_row.*", *carry)
+
+
+def _last_per_name(names: str, values: str) -> Column:
+    """Pair two arrays in the order of the names; only the rare message that repeats a name needs a search."""
+    distinct = F.array_distinct(names)
+
+    def with_last_value(name: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), name).cast("int")
+        return F.struct(name.alias(names), F.element_at(values, -from_end).alias(values))
+
+    pairs = F.when(F.size(distinct) == F.size(names), F.arrays_zip(names, values))
+    return F.sort_array(pairs.otherwise(F.transform(distinct, with_last_value)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfkin.plans.workspace import materialize_counted
 
 ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 32 << 20
 # Bounds the broadcast list of salted keys. Any further key holds under 1/10,000 of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 
@@ -23,10 +24,21 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's size estimate, which is true for a scan and errs far upwards after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a stream, or a scan too small to fill the cluster, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.isStreaming or estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def lookup(
@@ -34,12 +46,15 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are salted over as many tasks as
-    they need, and only the table rows of those keys are copied. `how` is inner, left, semi or anti.
+    A small table is broadcast, and rows that would all fit one task are joined plainly. Otherwise the rows of
+    each hot key are salted over as many tasks as they need, and only the table rows of those keys are copied.
+    `how` is inner, left, semi or anti.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if estimated_bytes(rows) <= BYTES_PER_TASK * rows_per_task // ROWS_PER_TASK:
+        return rows.join(table, keys, how)
 
     shares = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
     hot, n_hot = materialize_counted(shares.filter("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SALTED_KEYS))

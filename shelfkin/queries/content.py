@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfkin.analytics.lists import explain_content
 from shelfkin.operators import catalog
-from shelfkin.operators.graph import connected_groups
 from shelfkin.operators.requests import attach_titles
 from shelfkin.operators.tfidf import TermSettings, Vocabulary, count_terms
 from shelfkin.plans.workspace import materialize
@@ -79,5 +78,4 @@ def explain_content_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_groups(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Groups of books linked by very similar tags, such as the volumes of a series."""
-    model = content_model(spark, folder)
-    return connected_groups(model.catalog.select("id"), model.similar_pairs(threshold))
+    return content_model(spark, folder).groups(threshold)

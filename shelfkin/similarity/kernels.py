@@ -1,4 +1,4 @@
-"""The two array routines that run inside tasks, each on a bounded piece that Spark has shuffled to it.
+"""The array routines that run inside tasks, each on a bounded piece that Spark has shuffled to it.
 
 They exist so that candidate pairs are summed and cut to the best few without ever becoming Spark rows.
 """
@@ -29,6 +29,7 @@ def score_tile(tile: pa.Table, k: int | None, skip_self: bool, scale: float, off
     for rows, products in _strips(tile, asks, offered):
         own = np.flatnonzero(meets_itself[rows])
         products[own, np.searchsorted(offers, askers[rows][own])] = 0
+        np.maximum(products, 0, out=products)
         products *= scale
         products += offset
         # One integer orders by score and then by id, since the offers are sorted by id.
@@ -47,6 +48,24 @@ def score_tile(tile: pa.Table, k: int | None, skip_self: bool, scale: float, off
     return _lists(askers[found], lengths[found], rec_ids=offers[columns], scores=((keys + columns) >> 32) / scale)
 
 
+def link_tile(tile: pa.Table, scale: float, offset: float) -> pa.Table:
+    """Link each vector of a tile to the lowest id that pairs reaching the floor connect it with."""
+    pairs = score_tile(tile, None, True, scale, offset)
+    lengths, partners = _flatten(pairs["rec_ids"])
+    ids = np.unique(tile["id"].to_numpy())
+    left = np.repeat(np.searchsorted(ids, pairs["id"].to_numpy()), lengths)
+    right = np.searchsorted(ids, partners.to_numpy())
+    root = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    linked = np.flatnonzero(root != np.arange(len(ids)))
+    return _lists(ids[linked], np.ones_like(linked), rec_ids=ids[root[linked]], scores=np.ones(len(linked)))
+
+
 def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield the dot products of askers and offers, a cache-sized strip of askers at a time."""
     lengths, features = _flatten(tile["features"])

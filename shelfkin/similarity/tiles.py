@@ -1,231 +1,70 @@
-"""Exact cosine search over short, non-negative vectors, such as the term weights of a text.
-
-Two vectors can only score above 0 if they share a feature. So every vector is sent to a *tile* for
-each of its features, a group of bounded size in which a task computes true dot products and keeps the
-best few. Rare features share tiles, and a feature of middling frequency has its own.
-
-A *crowded* feature has too many holders for one tile, and comparing them all would be quadratic. Its
-holders first meet only the chunk with the highest reach. That gives every vector a provisional list,
-whose last score then rules out nearly all other chunks (see `postings`).
-"""
+"""Shuffling vectors into their tiles, where a task computes true dot products and keeps only what matters."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import round_score
-from shelfkin.plans.skew import lookup, spread, top_per_key
-from shelfkin.plans.workspace import materialize, materialize_counted, materialize_measured
+from shelfkin.plans.skew import lookup, spread
+from shelfkin.plans.workspace import materialize
 from shelfkin.similarity import kernels
-from shelfkin.similarity.lists import entries, lowest_ids
-from shelfkin.similarity.postings import Postings, may_reach
-from shelfkin.similarity.votes import VOTES_PER_TASK, blank_ballots, busy_owners, tally
+from shelfkin.similarity.lists import LISTS_SCHEMA
+from shelfkin.similarity.postings import Postings
+from shelfkin.similarity.vectors import TileSizes
 
-LISTS_SCHEMA = "id long, rec_ids array<long>, scores array<double>"
+_ROUNDING = {"scale": round_score.scale, "offset": round_score.offset}
 
 
 @dataclass(frozen=True)
-class TileSizes:
-    """How the work is cut up. No result depends on these."""
-
-    rare: int = 64
-    pack: int = 256
-    crowded: int = 2048
-    chunk: int = 512
-    askers: int = 4096
-    votes_per_task: int = VOTES_PER_TASK
-
-
-def feature_statistics() -> list[Column]:
-    """Aggregates over the holders (`id`) of a feature. Features with the same holders have the same `family`."""
-    return [F.count("*").alias("holders"), F.bit_xor(F.xxhash64("id")).alias("family")]
+class TileScorer:
+    """Runs one `kernel` on tiles of rows `(tile, id, features, weights, floor)`. The results are unordered lists."""
 
-
-@dataclass(frozen=True)
-class Vectors:
-    """One row `(id, entries)` per vector, its entries ordered from the rarest feature to the most common."""
-
-    rows: DataFrame
+    kernel: Callable[[pa.Table], pa.Table]
     sizes: TileSizes
-    n_packs: int
-    longest: int
-    has_crowds: bool
 
     @classmethod
-    def gather(cls, weights: DataFrame, sizes: TileSizes = TileSizes()) -> "Vectors":
-        """Build vectors from rows of `(id, feature, weight, holders, family)`."""
-        commoner = (
-            Window.partitionBy("id")
-            .orderBy(F.desc("holders"), F.desc("feature"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        entry = F.struct("holders", "feature", "family", "weight", "reach")
-        rows, measured = materialize_measured(
-            weights.withColumn("reach", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner)))
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries")),
-            n_rare=F.sum(F.size(F.filter("entries.holders", lambda holders: holders <= sizes.rare))),
-            longest=F.max(F.size("entries")),
-            most_holders=F.max(F.array_max("entries.holders")),
-        )
-        n_rare, longest, most_holders = (measured[name] or 0 for name in ("n_rare", "longest", "most_holders"))
-        return cls(rows, sizes, n_rare // sizes.pack + 1, longest, most_holders > sizes.crowded)
-
-
-def nearest(
-    vectors: Vectors, k: int, fill_from: DataFrame | None = None, certain_from: float = 0.0
-) -> DataFrame:
-    """List each vector's `k` most similar others.
-
-    With `fill_from`, a table of all ids, every id gets a list and unrelated ids fill it at score 0.
-    `certain_from` above 0 makes the search approximate: neighbours scoring less may be missed.
-    """
-    members = _in_own_tiles(vectors.rows, vectors, floor=0.0)
-    ballots = _score(_as(members, asks=True, offered=True), k)
-    if fill_from is not None:
-        ballots = ballots.unionByName(blank_ballots(fill_from, lowest_ids(fill_from, k + 1)))
-    postings = _crowd_postings(vectors, copies=k + 1) if vectors.has_crowds else None
-    return _finish(ballots, vectors, postings, k, certain_from, skip_self=True)
-
-
-def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
-    """Return every pair `id < rec_id` whose rounded score reaches a positive `threshold`."""
-    if threshold <= 0:
-        raise ValueError("The threshold must be above 0, or every pair of vectors would match.")
-    members = _in_own_tiles(vectors.rows, vectors, threshold)
-    found = _score(_as(members, asks=True, offered=True), None)
-    if vectors.has_crowds:
-        probes = _at_crowds(vectors.rows.withColumn("floor", F.lit(threshold)), vectors.sizes)
-        postings = Postings.build(probes.drop("floor"), vectors.sizes.chunk)
-        found = found.unionByName(_score_chunks(postings.route(probes), postings, None, vectors.sizes, skip_self=True))
-    pairs = entries(found).filter(F.col("id") < F.col("rec_id"))
-    return pairs.groupBy("id", "rec_id").agg(F.max("score").alias("score"))
-
-
-@dataclass(frozen=True)
-class FrozenIndex:
-    """Stored vectors, prepared once, in which other vectors look for their `k` nearest."""
-
-    vectors: Vectors
-    members: DataFrame
-    postings: Postings | None
-    k: int
+    def best(cls, k: int | None, sizes: TileSizes, skip_self: bool = True) -> "TileScorer":
+        """Keep each vector's `k` best partners in a tile, or all that reach its floor."""
+        return cls(partial(kernels.score_tile, k=k, skip_self=skip_self, **_ROUNDING), sizes)
 
     @classmethod
-    def build(cls, vectors: Vectors, k: int) -> "FrozenIndex":
-        postings = _crowd_postings(vectors, copies=k) if vectors.has_crowds else None
-        return cls(vectors, _in_own_tiles(vectors.rows, vectors, floor=0.0), postings, k)
-
-    def nearest(self, weights: DataFrame) -> DataFrame:
-        """List the nearest stored vectors of new ones, whose weights carry the stored features' statistics."""
-        queries = Vectors.gather(weights, self.vectors.sizes)
-        askers = _in_own_tiles(queries.rows, self.vectors, floor=0.0)
-        ballots = _score_sliced(askers, self.members, self.k, queries.sizes, skip_self=False)
-        return _finish(ballots, queries, self.postings, self.k, certain_from=0.0, skip_self=False)
-
-
-def _finish(
-    ballots: DataFrame, queries: Vectors, postings: Postings | None, k: int, certain_from: float, skip_self: bool
-) -> DataFrame:
-    """Add the neighbours that share only crowded features to `ballots`, and rank them all."""
-    sizes = queries.sizes
-    busy = None
-    if (queries.longest + 1) * (k + 1) > sizes.votes_per_task:
-        loads = queries.rows.select("id", ((F.size("entries") + 1).cast("long") * (k + 1)).alias("load"))
-        busy = busy_owners(loads, sizes.votes_per_task)
-    rank = partial(tally, k=k, combine="max", skip_self=skip_self)
-    if postings is None:
-        return rank(ballots, busy=busy)
-
-    def search(probes: DataFrame) -> DataFrame:
-        return _score_chunks(probes, postings, k, sizes, skip_self)
-
-    first = _at_crowds(queries.rows.withColumn("floor", F.lit(0.0)), sizes).withColumn("chunk", F.lit(0).cast("long"))
-    provisional = materialize(rank(ballots.unionByName(search(first)), busy=busy))
-
-    floors = provisional.select("id", F.get("scores", k - 1).alias("floor"))
-    asking = queries.rows.join(floors, "id", "left").withColumn(
-        "floor", F.greatest("floor", F.lit(max(certain_from, 1 / round_score.scale)))
-    )
-    probes, n_probes = materialize_counted(postings.route(_at_crowds(asking, sizes), from_chunk=1))
-    if not n_probes:
-        return provisional
-    further = materialize(search(probes))
-    loads = further.groupBy("id").agg((F.sum(F.size("rec_ids")) + k).alias("load"))
-    return rank(provisional.unionByName(further), busy=busy_owners(loads, sizes.votes_per_task))
-
-
-def _vector_columns() -> list[Column]:
-    return [F.col("id"), F.col("entries.feature").alias("features"), F.col("entries.weight").alias("weights")]
-
-
-def _in_own_tiles(rows: DataFrame, index: Vectors, floor: float) -> DataFrame:
-    """Repeat each vector for the tiles of its uncrowded features at which it can still reach `floor`."""
-    sizes = index.sizes
-    anchors = F.filter("entries", lambda e: (e.holders <= sizes.crowded) & may_reach(e.reach, F.lit(floor)))
-    tiles = F.transform(
-        anchors, lambda e: F.when(e.holders <= sizes.rare, F.pmod(e.family, index.n_packs)).otherwise(e.family)
-    )
-    return rows.select(*_vector_columns(), F.array_distinct(tiles).alias("tiles")).select(
-        F.explode("tiles").alias("tile"), "id", "features", "weights", F.lit(floor).alias("floor")
-    )
-
-
-def _crowded_entries(sizes: TileSizes) -> Column:
-    return F.filter("entries", lambda entry: entry.holders > sizes.crowded)
-
-
-def _at_crowds(rows: DataFrame, sizes: TileSizes) -> DataFrame:
-    """Repeat each vector for the crowded features at which it can still reach its `floor`."""
-    return (
-        rows.select(*_vector_columns(), "floor", F.explode(_crowded_entries(sizes)).alias("entry"))
-        .select("id", "features", "weights", "floor", "entry.feature", "entry.reach")
-        .filter(may_reach(F.col("reach"), F.col("floor")))
-    )
-
-
-def _crowd_postings(vectors: Vectors, copies: int) -> Postings:
-    """Index the crowded features.
-
-    Vectors that agree on all crowded features tie for anyone who shares nothing else with them. Ties go to
-    the lowest ids, so only those `copies` are indexed, however large the group.
-    """
-    crowded = _crowded_entries(vectors.sizes)
-    shaped = vectors.rows.withColumn("shape", F.struct(crowded["feature"], crowded["weight"]))
-    first = top_per_key(shaped.filter(F.size(crowded) > 0), "shape", ["id"], copies).withColumn("floor", F.lit(0.0))
-    return Postings.build(materialize(_at_crowds(first, vectors.sizes).drop("floor")), vectors.sizes.chunk)
-
-
-def _as(rows: DataFrame, asks: bool, offered: bool) -> DataFrame:
-    floor = F.col("floor") if asks else F.lit(0.0)
-    roles = [floor.alias("floor"), F.lit(asks).alias("asks"), F.lit(offered).alias("offered")]
-    return rows.select("tile", "id", "features", "weights", *roles)
+    def linking(cls, sizes: TileSizes) -> "TileScorer":
+        """Keep one link per vector, enough to connect the same vectors as all pairs that reach the floor."""
+        return cls(partial(kernels.link_tile, **_ROUNDING), sizes)
 
+    def within(self, members: DataFrame) -> DataFrame:
+        """Compare the members of each tile with one another."""
+        return self._run(_with_roles(members, asks=True, offered=True))
 
-def _score(members: DataFrame, k: int | None, skip_self: bool = True) -> DataFrame:
-    score_tile, scale, offset = kernels.score_tile, round_score.scale, round_score.offset
+    def across(self, askers: DataFrame, offers: DataFrame) -> DataFrame:
+        """Compare each tile's askers with its offers. Many askers are dealt over copies of the offers."""
+        slices = materialize(askers.groupBy("tile").agg(F.ceil(F.count("*") / self.sizes.askers).alias("n_slices")))
+        own_slice = F.pmod(F.xxhash64("id"), F.col("n_slices"))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+        askers = lookup(_with_roles(askers, asks=True, offered=False), slices, "tile").withColumn("slice", own_slice)
+        offers = lookup(_with_roles(offers, asks=False, offered=True), slices, "tile").withColumn("slice", every_slice)
+        members = askers.unionByName(offers).withColumn("tile", F.xxhash64("tile", "slice"))
+        return self._run(members.drop("slice", "n_slices"))
 
-    def score(tile: pa.Table) -> pa.Table:
-        return score_tile(tile, k, skip_self, scale, offset)
+    def against_chunks(self, probes: DataFrame, postings: Postings) -> DataFrame:
+        """Compare each probe with the holders in its `feature` and `chunk`."""
+        tile = F.xxhash64("feature", F.col("chunk").cast("long"))
+        return self.across(probes.withColumn("tile", tile), postings.holders.withColumn("tile", tile))
 
-    return spread(members, "tile").groupBy("tile").applyInArrow(score, LISTS_SCHEMA)
+    def _run(self, members: DataFrame) -> DataFrame:
+        kernel = self.kernel
 
+        def score(tile: pa.Table) -> pa.Table:
+            return kernel(tile)
 
-def _score_sliced(askers: DataFrame, offers: DataFrame, k: int | None, sizes: TileSizes, skip_self: bool) -> DataFrame:
-    """Score tiles with any number of askers, by dealing the askers over copies of the tile's offers."""
-    slices = materialize(askers.groupBy("tile").agg(F.ceil(F.count("*") / sizes.askers).alias("n_slices")))
-    asking = lookup(askers, slices, "tile").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("n_slices")))
-    offered = lookup(offers, slices, "tile").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    sliced = F.xxhash64("tile", "slice")
-    asking = _as(asking.withColumn("tile", sliced), asks=True, offered=False)
-    offered = _as(offered.withColumn("tile", sliced), asks=False, offered=True)
-    return _score(asking.unionByName(offered), k, skip_self)
+        return spread(members, "tile").groupBy("tile").applyInArrow(score, LISTS_SCHEMA)
 
 
-def _score_chunks(probes: DataFrame, postings: Postings, k: int | None, sizes: TileSizes, skip_self: bool) -> DataFrame:
-    tile = F.xxhash64("feature", "chunk")
-    askers, offers = probes.withColumn("tile", tile), postings.holders.withColumn("tile", tile)
-    return _score_sliced(askers, offers, k, sizes, skip_self)
+def _with_roles(rows: DataFrame, asks: bool, offered: bool) -> DataFrame:
+    floor = F.col("floor") if asks else F.lit(0.0)
+    roles = [floor.alias("floor"), F.lit(asks).alias("asks"), F.lit(offered).alias("offered")]
+    return rows.select("tile", "id", "features", "weights", *roles)

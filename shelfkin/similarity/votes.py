@@ -15,7 +15,7 @@ from shelfkin.functions.numbers import Rounding, round_score
 from shelfkin.plans.skew import lookup, spread
 from shelfkin.plans.workspace import materialize_counted
 from shelfkin.similarity import kernels
-from shelfkin.similarity.lists import best_lists, id_array
+from shelfkin.similarity.lists import LISTS_SCHEMA, best_lists, id_array
 
 VOTES_PER_TASK = 8_000_000
 # A score that removes the candidate from its owner's list, whatever its other votes.
@@ -49,7 +49,7 @@ def tally(
     totalled per candidate across all tasks instead, which is slower but has no limit.
     """
     ordinary = ballots if busy is None else lookup(ballots, busy, "id", "anti")
-    schema = "id long, rec_ids array<long>, scores array<double>"
+    schema = LISTS_SCHEMA
     if min_votes is not None:
         schema += ", n_votes array<long>"
     if "source" in ballots.columns:

@@ -14,7 +14,7 @@ from shelfkin.functions.delimited import QUOTE, SEPARATOR, is_blank, split_field
 from shelfkin.functions.evaluation import once
 from shelfkin.functions.numbers import parse_id, parse_rating
 from shelfkin.plans.ordering import running_sum, with_running
-from shelfkin.plans.skew import lookup
+from shelfkin.plans.skew import lookup, on_all_cores
 from shelfkin.plans.workspace import materialize
 
 CSV_OPTIONS = {"sep": SEPARATOR, "quote": QUOTE, "escape": QUOTE, "lineSep": "\n", "header": True, "encoding": "UTF-8"}
@@ -78,7 +78,8 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     typed = [parse(F.get("fields", index)).alias(name) for index, (name, parse) in enumerate(layout.parsers.items())]
     classified = F.struct(verdict.alias("verdict"), F.array_size("fields").alias("n_fields"), *typed)
     return (
-        lines.withColumn("fields", once(split_fields(F.col("raw_line"))))
+        on_all_cores(lines)
+        .withColumn("fields", once(split_fields(F.col("raw_line"))))
         .withColumn("classified", once(classified))
         .select(*lines.columns, "classified.*")
     )

@@ -12,7 +12,8 @@ from shelfkin.operators.rating_model import RatingModel
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 from shelfkin.similarity.lists import entries
-from shelfkin.similarity.tiles import FrozenIndex, TileSizes, Vectors
+from shelfkin.similarity.search import FrozenIndex
+from shelfkin.similarity.vectors import TileSizes, Vectors
 from shelfkin.sources.store import Draft
 from shelfkin.streaming.ingest import not_yet_in
 from shelfkin.streaming.sinks import publish_batches

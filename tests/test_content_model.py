@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from shelfkin.operators.catalog import clean_catalog, first_rows, normalize_tags
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import count_terms
 from shelfkin.similarity.postings import Postings
-from shelfkin.similarity.tiles import FrozenIndex, TileSizes, Vectors
+from shelfkin.similarity.search import FrozenIndex
+from shelfkin.similarity.vectors import TileSizes, Vectors
 from tests import brute_force
 from tests.support import as_lists, numbered, tuples
 
@@ -103,6 +105,15 @@ def test_similar_pairs_equal_brute_force(skewed, threshold):
     assert tuples(model.similar_pairs(threshold, TINY)) == sorted(expected)
 
 
+@pytest.mark.parametrize("threshold, sizes", [(0.5, TileSizes()), (0.5, TINY), (0.65, TINY)])
+def test_groups_equal_the_closure_of_all_similar_pairs(skewed, threshold, sizes):
+    model, _, vectors = skewed
+    ids, linked = np.array(list(vectors)), brute_force.cosines(vectors, vectors).round(6) >= threshold
+    reaches = np.linalg.matrix_power(linked | np.eye(len(ids), dtype=bool), len(ids))
+    expected = [(book, ids[reached].min(), reached.sum()) for book, reached in zip(ids, reaches)]
+    assert tuples(model.groups(threshold, sizes)) == sorted(expected)
+
+
 def test_a_threshold_of_zero_is_refused(skewed):
     with pytest.raises(ValueError):
         skewed[0].similar_pairs(0)

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from shelfkin.operators.graph import connected_groups, propagate_donors, rank_by_walk, shortest_paths
+from shelfkin.operators.graph import propagate_donors, rank_by_walk, shortest_paths
+from shelfkin.similarity.groups import connected_groups
 from tests.support import tuples
 
 
