@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfkin.analytics.history import rating_conflicts
 from shelfkin.jobs import deliveries, models, queues, serving, updates
 from shelfkin.jobs.deliveries import Delivery
 from shelfkin.jobs.library import read_library, stored_table
@@ -75,6 +76,13 @@ def check_messages(spark: SparkSession, log_folder: str, output_folder: str, cle
     queues.check_messages(spark, log_folder, output_folder, clean_up).show()
 
 
+def check_conflicts(spark: SparkSession, log_folder: str, data_folder: str) -> None:
+    """Fail if the stored and the waiting ratings disagree for any book and user."""
+    _, ratings = read_library(spark, data_folder)
+    rating_conflicts(ratings, rating_rows(queues.Backlog.open(spark, log_folder).messages()), strict=True)
+    print("No conflicts.")
+
+
 def apply_updates(spark: SparkSession, log_folder: str, data_folder: str, clean_up: str = "false") -> None:
     """Fold the waiting messages into the stored tables; `--clean-up true` also clears them."""
     print(f"The data folder is at version {updates.apply_updates(spark, log_folder, data_folder, clean_up).version}.")
@@ -159,6 +167,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     serve,
     receive,
     check_messages,
+    check_conflicts,
     apply_updates,
     rebuild,
     cycle,

@@ -1,7 +1,7 @@
 """From term tables to the sparse vectors of MLlib, whose models are broadcast and so must be bounded in width."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,8 @@ def assign_slots(vocabulary: DataFrame, max_slots: int) -> DataFrame:
     """Number the most widely held terms from 0 in `slot`. A term that only one book holds teaches nothing."""
     order = [F.desc("holders"), "term"]
     chosen = vocabulary.filter(F.col("holders") > 1).orderBy(*order).limit(max_slots)
-    slot = F.monotonically_increasing_id().cast("int")
-    return materialize(chosen.repartition(1).sortWithinPartitions(*order).select("term", slot.alias("slot")))
+    slot = (F.row_number().over(Window.orderBy(*order)) - 1).alias("slot")
+    return materialize(chosen.select("term", slot))
 
 
 def with_features(books: DataFrame, weights: DataFrame, slots: DataFrame, width: int) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.text import tokenize
-from shelfkin.plans.skew import lookup, spread, top_per_key
+from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup, top_per_key
 from shelfkin.plans.workspace import materialize, materialize_measured
 from shelfkin.similarity.lists import entries
 from shelfkin.similarity.search import nearest

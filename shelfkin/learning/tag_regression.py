@@ -44,14 +44,15 @@ class TagRegression:
     ) -> "TagRegression":
         """Learn from `(id, mean_rating)` rows, of which there must be at least one."""
         slots = assign_slots(model.vocabulary.terms, max_terms)
-        examples = materialize(with_features(labels, model.weights, slots, max(slots.count(), 1)))
+        weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")))
+        examples = materialize(with_features(labels, weights, slots, max(slots.count(), 1)))
         learner = LinearRegression(
             labelCol="mean_rating",
             predictionCol="predicted",
             regParam=penalty / examples.count(),
             standardization=False,
             solver="l-bfgs",
-            maxIter=30,
+            maxIter=15,
         )
         return cls(model.vocabulary, slots, learner.fit(examples))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.learning.features import assign_slots, with_features
 from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
-from shelfkin.plans.skew import spread
+from shelfkin.plans.sizing import spread
 from shelfkin.plans.workspace import materialize, materialize_counted
 from shelfkin.sources.store import Draft, Snapshot
 
@@ -16,7 +16,7 @@ BOOK_TOPICS = "book_topics"
 
 
 def learn_topics(
-    catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, max_terms: int = 2**16
+    catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, max_terms: int = 2**15
 ) -> Snapshot:
     """Publish the model, each topic's heaviest words (`TOPIC_TERMS`) and each book's mix of topics (`BOOK_TOPICS`).
 

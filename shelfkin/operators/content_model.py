@@ -13,7 +13,6 @@ from shelfkin.similarity.groups import similar_groups
 from shelfkin.similarity.vectors import TileSizes, Vectors
 
 CONTENT_NEIGHBORS = 98
-APPROXIMATE_SIZES = TileSizes(crowded=1024, chunk=128)
 
 
 @dataclass(frozen=True)
@@ -45,11 +44,14 @@ class ContentModel:
         """Return the lists that requests are answered from."""
         return self.neighbors() if self.saved_lists is None else self.saved_lists
 
-    def approximate_neighbors(
-        self, k: int = CONTENT_NEIGHBORS, certain_from: float = 0.1, sizes: TileSizes = APPROXIMATE_SIZES
+    def strong_neighbors(
+        self, k: int = CONTENT_NEIGHBORS, min_score: float = 0.05, sizes: TileSizes = TileSizes()
     ) -> DataFrame:
-        """List up to `k` related books with true scores. Only neighbours scoring below `certain_from` can be missed."""
-        return search.nearest(self.shared_vectors(sizes), k, certain_from=certain_from)
+        """Approximate the lists by their entries of at least `min_score`.
+
+        Most pairs that share only a common term score less, so they are neither shuffled nor, mostly, computed.
+        """
+        return search.nearest(search.at_least(self.shared_vectors(sizes), min_score), k)
 
     def similar_pairs(self, threshold: float, sizes: TileSizes = TileSizes()) -> DataFrame:
         """Return every pair of books `id < rec_id` that scores at least `threshold`."""

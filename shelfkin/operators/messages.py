@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfkin.functions.evaluation import once
 from shelfkin.functions.numbers import parse_id, parse_rating
 from shelfkin.functions.text import strip_white_space
-from shelfkin.plans.skew import on_all_cores
+from shelfkin.plans.sizing import on_all_cores
 from shelfkin.sources.tables import PAIRS
 
 CATALOG_QUEUE = "element"

@@ -17,7 +17,6 @@ from shelfkin.similarity.lists import entries, related_only
 from shelfkin.similarity.votes import tally
 
 RATING_NEIGHBORS = 9
-APPROXIMATE_SIZES = BasketSizes(basket=1024)
 # Once this share of the books has changed, searching afresh is cheaper than repairing the lists.
 REFRESH_ALL_SHARE = 0.2
 # Below this length a centred vector is rounding noise.
@@ -92,11 +91,15 @@ class RatingModel:
         """Return the saved lists, or else search now, for all books or only those `of` a table of distinct ids."""
         return self.neighbors(of=of) if self.saved_lists is None else self.saved_lists
 
-    def approximate_neighbors(
-        self, k: int = RATING_NEIGHBORS, certain_from: float = 0.1, sizes: BasketSizes = APPROXIMATE_SIZES
+    def strong_neighbors(
+        self, k: int = RATING_NEIGHBORS, min_score: float = 0.05, sizes: BasketSizes = BasketSizes()
     ) -> DataFrame:
-        """List up to `k` related books with true scores. Only neighbours scoring below `certain_from` can be missed."""
-        return related_only(self.baskets(sizes=sizes).nearest(k, round_rating_cosine, certain_from=certain_from))
+        """Approximate the lists by their entries of at least `min_score`.
+
+        A book that owes too little of its vector to heavy users is then not searched through them at all.
+        """
+        lists = self.baskets(sizes=sizes).nearest(k, round_rating_cosine, min_score=min_score)
+        return related_only(lists, min_score)
 
     def refreshed_neighbors(self, old_lists: DataFrame, changed: DataFrame, k: int = RATING_NEIGHBORS) -> DataFrame:
         """Bring padded lists up to date after the cells of the `changed` ids, and no others, were set.

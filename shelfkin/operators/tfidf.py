@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.text import STOP_WORDS, tokenize
-from shelfkin.plans.skew import lookup, spread
+from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import TableWriter, write_scratch
 from shelfkin.similarity.vectors import feature_statistics
 from shelfkin.sources.store import Draft, Snapshot

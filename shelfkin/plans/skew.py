@@ -1,46 +1,16 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfkin.plans.sizing import BYTES_PER_TASK, estimated_bytes, fits_broadcast
 from shelfkin.plans.workspace import materialize_counted
 
 ROWS_PER_TASK = 500_000
-BYTES_PER_TASK = 32 << 20
 # Bounds the broadcast list of salted keys. Any further key holds under 1/10,000 of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the number of partitions for a stage that needs every core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition by `keys` ahead of work that costs far more than its input bytes suggest.
-
-    Adaptive execution sizes partitions by bytes and would give such work too few tasks.
-    """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's size estimate, which is true for a scan and errs far upwards after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a stream, or a scan too small to fill the cluster, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -66,7 +36,9 @@ def lookup(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     ways = F.coalesce("_ways", F.lit(1))
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+    # A recomputed task must salt its rows as before, and a floating-point sum might differ in its last digit.
+    stable = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    left = salted(rows, F.pmod(F.xxhash64(*stable), ways))
     right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

@@ -66,14 +66,14 @@ def content_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def content_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Tag neighbours from a cheaper search, which may miss some that score below 0.1."""
-    return entries(content_model(spark, folder).approximate_neighbors())
+    """Tag neighbours from a cheaper search, which leaves out those that score below 0.05."""
+    return entries(content_model(spark, folder).strong_neighbors())
 
 
 def explain_content_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """For each tag recommendation, how many terms the books share and which counts most."""
     model = content_model(spark, folder)
-    return explain_content(model, model.neighbors(pad=False))
+    return explain_content(model, materialize(model.neighbors(pad=False)))
 
 
 def content_groups(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:

@@ -48,8 +48,8 @@ def rating_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating neighbours from a search that spends less on heavy users, and may miss some beyond distance 0.9."""
-    return distance_entries(rating_model(spark, folder).approximate_neighbors())
+    """Rating neighbours from a search that spends less on heavy users, and leaves out those beyond distance 0.95."""
+    return distance_entries(rating_model(spark, folder).strong_neighbors())
 
 
 def rating_neighbors_centered(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding
 from shelfkin.plans.ordering import leading_rows, with_position
-from shelfkin.plans.skew import lookup, spread
+from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_counted, materialize_measured
 from shelfkin.similarity.crowds import Crowds
-from shelfkin.similarity.lists import best_lists, for_every, lowest_ids
+from shelfkin.similarity.lists import LOWEST_RELATED, best_lists, for_every, lowest_ids
 from shelfkin.similarity.votes import VOTES_PER_TASK, blank_ballots, busy_owners, pair_totals, tally
 
 
@@ -56,13 +57,13 @@ class Baskets:
         k: int,
         rounding: Rounding,
         min_shared: int | None = None,
-        certain_from: float = 0.0,
+        min_score: float = LOWEST_RELATED,
         fillers: list[int] | None = None,
     ) -> DataFrame:
         """List the `k` best of the vectors that share a feature with each one, and of the `fillers`.
 
-        All entries scoring above 0 are exact. `min_shared` demands that many shared features and counts them in
-        `n_votes`. `certain_from` above 0 makes the search approximate: neighbours scoring less may be missed.
+        A list is exact down to the positive `min_score`; below it, entries may be missing.
+        `min_shared` demands that many shared features and counts them in `n_votes`.
         """
         ballots = self._ordinary_ballots()
         if fillers:
@@ -79,7 +80,7 @@ class Baskets:
         crowds = Crowds.build(self.crowded, self.ordinary, self.sizes.chunk)
         members = crowds.profiles.select("id")
         partial = materialize(pair_totals(lookup(ballots, members, "id", "semi")))
-        completed = crowds.complete(partial, k, rounding, min_shared, certain_from)
+        completed = crowds.complete(partial, k, rounding, min_shared, min_score)
         return rank(lookup(ballots, members, "id", "anti")).unionByName(completed)
 
     def nearest_padded(self, k: int, rounding: Rounding) -> DataFrame:

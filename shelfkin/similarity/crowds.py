@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding
-from shelfkin.plans.skew import lookup, spread, top_per_key
+from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup, top_per_key
 from shelfkin.plans.workspace import materialize
 from shelfkin.similarity.lists import best_entries, best_lists
 from shelfkin.similarity.postings import Postings, may_reach
@@ -38,7 +39,7 @@ class Crowds:
         return cls(cells, materialize(profiles.join(signed, "id", "left").fillna(False, "signed")), chunk_size)
 
     def complete(
-        self, partial: DataFrame, k: int, rounding: Rounding, min_shared: int | None, certain_from: float
+        self, partial: DataFrame, k: int, rounding: Rounding, min_shared: int | None, min_score: float
     ) -> DataFrame:
         """Turn `partial`, the pair totals over ordinary features, into the lists of the vectors in crowds."""
         eligible = F.col("n_votes") >= (min_shared or 0)
@@ -62,7 +63,7 @@ class Crowds:
         hopeful = lookup(lookup(partial, floors, "id"), partners, "rec_id", "left").filter(
             may_reach(F.col("score") + F.col("length") * F.coalesce("rec_length", F.lit(0.0)), F.col("floor"))
         )
-        raised = floors.select("id", F.greatest("floor", F.lit(max(certain_from, 1 / rounding.scale))).alias("floor"))
+        raised = floors.select("id", F.greatest("floor", F.lit(min_score)).alias("floor"))
         final = scored(hopeful, strongest.unionByName(self._partners_in_reach(members, raised)))
         return best_lists(final.drop("n_votes") if min_shared is None else final, k)
 

@@ -6,9 +6,12 @@ Lists are bounded in length, so this form shuffles, joins and stores far fewer r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfkin.functions.numbers import round_score
 from shelfkin.plans.skew import top_per_key
 
 LISTS_SCHEMA = "id long, rec_ids array<long>, scores array<double>"
+# The lowest rounded score above 0.
+LOWEST_RELATED = 1 / round_score.scale
 # The name of each array column, and that of one of its entries.
 ENTRY_NAMES = {
     "rec_ids": "rec_id",
@@ -36,10 +39,10 @@ def related_entries(lists: DataFrame) -> DataFrame:
     return entries(lists).filter(F.col("score") > 0)
 
 
-def related_only(lists: DataFrame) -> DataFrame:
-    """Cut every list off before its first entry that does not score above 0."""
-    n_related = F.when(F.array_min("scores") > 0, F.size("scores")).otherwise(
-        F.size(F.filter("scores", lambda score: score > 0))
+def related_only(lists: DataFrame, min_score: float = LOWEST_RELATED) -> DataFrame:
+    """Cut every list off before its first entry that scores below `min_score`."""
+    n_related = F.when(F.array_min("scores") >= min_score, F.size("scores")).otherwise(
+        F.size(F.filter("scores", lambda score: score >= min_score))
     )
     cut = {name: F.slice(name, 1, "_n_related") for name in lists.columns if name in ENTRY_NAMES}
     return lists.withColumn("_n_related", n_related).withColumns(cut).drop("_n_related")

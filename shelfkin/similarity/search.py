@@ -10,9 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.functions.numbers import round_score
 from shelfkin.plans.workspace import materialize, materialize_counted
-from shelfkin.similarity.lists import entries, lowest_ids
+from shelfkin.similarity.lists import LOWEST_RELATED, entries, lowest_ids
 from shelfkin.similarity.postings import Postings
 from shelfkin.similarity.tiles import TileScorer
 from shelfkin.similarity.vectors import Vectors
@@ -22,17 +21,16 @@ from shelfkin.similarity.votes import blank_ballots, busy_owners, tally
 REPELLENT = -1e12
 
 
-def nearest(vectors: Vectors, k: int, fill_from: DataFrame | None = None, certain_from: float = 0.0) -> DataFrame:
-    """List each vector's `k` most similar others.
+def nearest(vectors: Vectors, k: int, fill_from: DataFrame | None = None) -> DataFrame:
+    """List each vector's `k` most similar others that reach its floor.
 
     With `fill_from`, a table of all ids, every id gets a list and unrelated ids fill it at score 0.
-    `certain_from` above 0 makes the search approximate: neighbours scoring less may be missed.
     """
     ballots = TileScorer.best(k, vectors.sizes).within(vectors.in_tiles())
     if fill_from is not None:
         ballots = ballots.unionByName(blank_ballots(fill_from, lowest_ids(fill_from, k + 1)))
     postings = vectors.crowd_postings(copies=k + 1) if vectors.has_crowds else None
-    return _complete(ballots, vectors, postings, k, certain_from, skip_self=True)
+    return _complete(ballots, vectors, postings, k, skip_self=True)
 
 
 def similar_pairs(vectors: Vectors, threshold: float) -> DataFrame:
@@ -72,12 +70,10 @@ class FrozenIndex:
         queries = replace(Vectors.gather(weights, self.vectors.sizes), n_packs=self.vectors.n_packs)
         scorer = TileScorer.best(self.k, queries.sizes, skip_self=False)
         ballots = scorer.across(queries.in_tiles(), self.vectors.in_tiles())
-        return _complete(ballots, queries, self.postings, self.k, certain_from=0.0, skip_self=False)
+        return _complete(ballots, queries, self.postings, self.k, skip_self=False)
 
 
-def _complete(
-    ballots: DataFrame, queries: Vectors, postings: Postings | None, k: int, certain_from: float, skip_self: bool
-) -> DataFrame:
+def _complete(ballots: DataFrame, queries: Vectors, postings: Postings | None, k: int, skip_self: bool) -> DataFrame:
     """Add the neighbours that share only crowded features to `ballots`, and rank them all."""
     budget, rank = queries.sizes.votes_per_task, partial(tally, k=k, combine="max", skip_self=skip_self)
     loads = queries.rows.select("id", ((F.size("entries") + 1).cast("long") * (k + 1)).alias("load"))
@@ -90,7 +86,7 @@ def _complete(
     provisional = materialize(rank(ballots.unionByName(first), busy=busy))
 
     last_scores = provisional.select("id", F.get("scores", k - 1).alias("last_score"))
-    floor = F.greatest("last_score", F.lit(max(certain_from, 1 / round_score.scale)))
+    floor = F.greatest("last_score", "floor", F.lit(LOWEST_RELATED))
     hopeful = queries.joined(last_scores).with_floor(floor).at_crowds()
     probes, n_probes = materialize_counted(postings.route(hopeful, from_chunk=1))
     if not n_probes:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import round_score
-from shelfkin.plans.skew import lookup, spread
+from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 from shelfkin.similarity import kernels
 from shelfkin.similarity.lists import LISTS_SCHEMA

@@ -14,7 +14,8 @@ from shelfkin.functions.delimited import QUOTE, SEPARATOR, is_blank, split_field
 from shelfkin.functions.evaluation import once
 from shelfkin.functions.numbers import parse_id, parse_rating
 from shelfkin.plans.ordering import running_sum, with_running
-from shelfkin.plans.skew import lookup, on_all_cores
+from shelfkin.plans.sizing import on_all_cores
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 
 CSV_OPTIONS = {"sep": SEPARATOR, "quote": QUOTE, "escape": QUOTE, "lineSep": "\n", "header": True, "encoding": "UTF-8"}

@@ -45,6 +45,6 @@ def nearest(askers: Vectors, k: int, offers: Vectors | None = None, half_up: boo
     return lists
 
 
-def related(lists: Lists) -> Lists:
-    cut = {key: [entry for entry in listed if entry[1] > 0] for key, listed in lists.items()}
+def related(lists: Lists, min_score: float = 1e-6) -> Lists:
+    cut = {key: [entry for entry in listed if entry[1] >= min_score] for key, listed in lists.items()}
     return {key: listed for key, listed in cut.items() if listed}

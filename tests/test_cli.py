@@ -42,6 +42,7 @@ def test_a_new_book_is_served_only_after_it_is_applied_and_the_models_rebuilt(sp
     assert shell("merge catalog /titles /data") == shell("merge ratings /marks /data") == "2 rows added.\n"
     shell("receive /frames /log")
     assert "activities" in shell("check-messages /log /report")
+    assert shell("check-conflicts /log /data") == "No conflicts.\n"
     shell("apply-updates /log /data --clean-up true")
     assert answers() == [None, [{"id": 2, "distance": 1.0}]]
     assert "knn_model" in shell("rebuild /data /models")

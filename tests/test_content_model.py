@@ -119,11 +119,10 @@ def test_a_threshold_of_zero_is_refused(skewed):
         skewed[0].similar_pairs(0)
 
 
-def test_the_approximate_search_has_true_scores_and_every_strong_neighbor(skewed):
+def test_strong_neighbors_are_the_exact_lists_down_to_their_minimum(skewed):
     model, _, vectors = skewed
-    found = as_lists(model.approximate_neighbors(10, certain_from=0.4, sizes=TINY))
-    for book, listed in brute_force.nearest(vectors, len(vectors)).items():
-        assert {entry for entry in listed[:10] if entry[1] >= 0.4} <= set(found.get(book, [])) <= set(listed)
+    found = as_lists(model.strong_neighbors(10, min_score=0.4, sizes=TINY))
+    assert found == brute_force.related(brute_force.nearest(vectors, 10), min_score=0.4)
 
 
 @pytest.mark.parametrize("sizes", [TileSizes(), TINY])

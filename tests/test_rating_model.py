@@ -105,11 +105,11 @@ def test_centered_neighbors_equal_brute_force(spark, sizes):
     assert tuples(found, "id", "rec_id", "score", "n_votes") == sorted(expected)
 
 
-def test_the_approximate_search_has_true_scores_and_every_strong_neighbor(spark):
+def test_strong_neighbors_are_the_exact_lists_down_to_their_minimum(spark):
     vectors = skewed_vectors(5, [-1, *range(1, 11)])
-    found = as_lists(fit(spark, vectors).approximate_neighbors(certain_from=0.7, sizes=TINY))
-    for book, listed in brute_force.nearest(vectors, len(vectors), half_up=False).items():
-        assert {entry for entry in listed[:9] if entry[1] >= 0.7} <= set(found.get(book, [])) <= set(listed)
+    found = as_lists(fit(spark, vectors).strong_neighbors(min_score=0.7, sizes=TINY))
+    expected = brute_force.related(brute_force.nearest(vectors, 9, half_up=False), min_score=0.7)
+    assert {book: listed for book, listed in found.items() if listed} == expected
 
 
 def test_repaired_lists_equal_a_fresh_search(spark):
