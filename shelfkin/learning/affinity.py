@@ -32,12 +32,10 @@ class AffinityModel:
         """
         readers = materialize(cells.groupBy("user_id").agg(F.count("*").alias("n_books")))
         books = materialize(cells.groupBy(F.col("book_id").alias("id")).agg(F.count("*").alias("n_cells")))
-        searched = books.withColumns({"asks": F.lit(True), "offered": F.lit(True)})
-        weight = F.pow("n_books", -0.25) / F.sqrt(F.col("n_cells") + shrinkage)
-        weighted = lookup(lookup(cells.withColumnRenamed("book_id", "id"), searched, "id"), readers, "user_id").select(
-            "id", F.col("user_id").alias("feature"), weight.alias("weight"), "asks", "offered"
-        )
-        affinities = materialize(Baskets.split(weighted, searched).nearest(k, round_score))
+        read = lookup(cells, readers, "user_id")
+        values = materialize(read.selectExpr("book_id as id", "user_id as feature", "pow(n_books, -0.25d) as value"))
+        shrunk = books.withColumn("norm", F.sqrt(F.col("n_cells") + shrinkage))
+        affinities = materialize(Baskets.prepare(values, shrunk).nearest(k, round_score))
         popularity = with_position(books, [F.desc("n_cells"), "id"]).select("position", F.col("id").alias("rec_id"))
         return cls(affinities, popularity)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfkin.learning.features import assign_slots, with_features
 from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
 from shelfkin.plans.sizing import spread
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_counted
 from shelfkin.sources.store import Draft, Snapshot
 
@@ -25,7 +26,7 @@ def learn_topics(
     words = materialize(count_terms(catalog, SINGLE_WORDS).withColumnRenamed("occurrences", "weight"))
     draft = Draft.open(catalog.sparkSession, folder)
     slots = draft.write("slots", assign_slots(words.groupBy("term").agg(F.count("*").alias("holders")), max_terms))
-    books = words.join(slots, "term", "semi").select("id").distinct()
+    books = lookup(words, slots, "term", "semi").select("id").distinct()
     counts, n_books = materialize_counted(spread(with_features(books, words, slots, slots.count()), "id"))
     if not n_books:
         draft.create(TOPIC_TERMS, "topic_id int, rank int, term string, weight double")

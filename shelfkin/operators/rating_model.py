@@ -58,20 +58,8 @@ class RatingModel:
         self, of: DataFrame | None = None, among: DataFrame | None = None, sizes: BasketSizes = BasketSizes()
     ) -> Baskets:
         """Prepare a search for the books `of` one table of distinct ids `among` another; all books by default."""
-        books = self.norms.select(F.col("book_id").alias("id"), F.col("n_raters").alias("n_cells"), "norm")
-        for role, chosen in (("asks", of), ("offered", among)):
-            if chosen is None:
-                books = books.withColumn(role, F.lit(True))
-            else:
-                marks = chosen.select("id", F.lit(True).alias(role))
-                books = materialize(books.join(marks, "id", "left").fillna(False, role))
-        rated = self.cells.filter(F.col("rating") != 0).select(
-            F.col("book_id").alias("id"), F.col("user_id").alias("feature"), "rating"
-        )
-        cells = lookup(rated, books.filter(F.col("norm") > 0), "id").select(
-            "id", "feature", (F.col("rating") / F.col("norm")).alias("weight"), "asks", "offered"
-        )
-        return Baskets.split(cells, books, sizes)
+        books = self.norms.selectExpr("book_id as id", "n_raters as n_cells", "norm")
+        return Baskets.prepare(self._values(), books, of, among, sizes)
 
     def neighbors(
         self,
@@ -132,22 +120,16 @@ class RatingModel:
         self, k: int = RATING_NEIGHBORS, min_common_raters: int = 3, sizes: BasketSizes = BasketSizes()
     ) -> DataFrame:
         """List books rated alike once each user's mean rating is subtracted; `n_votes` counts common raters."""
-        rated = self.cells.filter(F.col("rating") != 0).select("book_id", "user_id", "rating")
-        means = materialize(rated.groupBy("user_id").agg(F.avg("rating").alias("mean")))
-        centered = materialize(
-            lookup(rated, means, "user_id").select(
-                F.col("book_id").alias("id"),
-                F.col("user_id").alias("feature"),
-                (F.col("rating") - F.col("mean")).alias("value"),
-            )
-        )
+        values = self._values()
+        means = materialize(values.groupBy("feature").agg(F.avg("value").alias("mean")))
+        centered = materialize(lookup(values, means, "feature").selectExpr("id", "feature", "value - mean as value"))
         books = materialize(
             centered.groupBy("id")
             .agg(F.count("*").alias("n_cells"), F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
             .filter((F.col("norm") >= MIN_CENTERED_NORM) & (F.col("n_cells") >= min_common_raters))
-            .withColumns({"asks": F.lit(True), "offered": F.lit(True)})
-        )
-        cells = lookup(centered, books, "id").select(
-            "id", "feature", (F.col("value") / F.col("norm")).alias("weight"), "asks", "offered"
         )
-        return related_only(Baskets.split(cells, books, sizes).nearest(k, round_score, min_common_raters))
+        return related_only(Baskets.prepare(centered, books, sizes=sizes).nearest(k, round_score, min_common_raters))
+
+    def _values(self) -> DataFrame:
+        rated = self.cells.filter(F.col("rating") != 0)
+        return rated.selectExpr("book_id as id", "user_id as feature", "rating as value")

@@ -3,9 +3,6 @@
 A popular book's vector does not fit a row, so the work is turned around. The holders of one feature (the
 books of one user) form a *basket*, in which each holder votes for the others with the product of their
 weights. A pair's votes add up to its cosine. Features too crowded for a basket are handled by `crowds`.
-
-The input is `cells`: rows `(id, feature, weight, asks, offered)` of unit-length vectors.
-`asks` marks the vectors that want a list, and `offered` those that may appear in one.
 """
 
 from dataclasses import dataclass
@@ -22,6 +19,9 @@ from shelfkin.similarity.crowds import Crowds
 from shelfkin.similarity.lists import LOWEST_RELATED, best_lists, for_every, lowest_ids
 from shelfkin.similarity.votes import VOTES_PER_TASK, blank_ballots, busy_owners, pair_totals, tally
 
+# Below this share of all cells, it pays to look up which baskets a search needs.
+NARROW_SEARCH_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class BasketSizes:
@@ -35,22 +35,47 @@ class BasketSizes:
 
 @dataclass(frozen=True)
 class Baskets:
-    """The cells, split into those of `ordinary` features and those of `crowded` ones, if there are any."""
+    """A prepared search: cells `(id, feature, weight, asks, offered)` of `ordinary` and of any `crowded` features.
+
+    `asks` marks the vectors that want a list, and `offered` those that may appear in one.
+    """
 
+    values: DataFrame
+    vectors: DataFrame
     ordinary: DataFrame
     crowded: DataFrame | None
-    lengths: DataFrame
     sizes: BasketSizes
 
     @classmethod
-    def split(cls, cells: DataFrame, lengths: DataFrame, sizes: BasketSizes = BasketSizes()) -> "Baskets":
-        """`lengths` has `(id, n_cells, asks, offered)` for every vector, the empty ones too."""
-        holders = cells.groupBy("feature").agg(F.count("*").alias("holders"))
+    def prepare(
+        cls,
+        values: DataFrame,
+        vectors: DataFrame,
+        of: DataFrame | None = None,
+        among: DataFrame | None = None,
+        sizes: BasketSizes = BasketSizes(),
+    ) -> "Baskets":
+        """Prepare a search for the ids `of` one table of distinct ids `among` those of another; all by default.
+
+        `values` has rows `(id, feature, value)`. `vectors` has `(id, n_cells, norm)` for every id, the empty ones too.
+        Each value is divided by its `norm`, which must be no less than the vector's length.
+        """
+        for role, chosen in (("asks", of), ("offered", among)):
+            if chosen is None:
+                vectors = vectors.withColumn(role, F.lit(True))
+            else:
+                values, vectors = _restricted(values, vectors, chosen, role)
+
+        def weighted(rows: DataFrame) -> DataFrame:
+            scaled = lookup(rows, vectors.filter(F.col("norm") > 0).drop("n_cells"), "id")
+            return scaled.withColumn("weight", F.col("value") / F.col("norm")).drop("value", "norm")
+
+        holders = values.groupBy("feature").agg(F.count("*").alias("holders"))
         crowds, n_crowds = materialize_counted(holders.filter(F.col("holders") > sizes.basket))
         if not n_crowds:
-            return cls(cells, None, lengths, sizes)
-        crowded = materialize(spread(lookup(cells, crowds, "feature"), "id", "feature"))
-        return cls(lookup(cells, crowds, "feature", "anti"), crowded, lengths, sizes)
+            return cls(values, vectors, weighted(values), None, sizes)
+        crowded = materialize(spread(weighted(lookup(values, crowds, "feature")), "id", "feature"))
+        return cls(values, vectors, weighted(lookup(values, crowds, "feature", "anti")), crowded, sizes)
 
     def nearest(
         self,
@@ -67,9 +92,9 @@ class Baskets:
         """
         ballots = self._ordinary_ballots()
         if fillers:
-            blanks = blank_ballots(self.lengths.filter("asks"), fillers)
+            blanks = blank_ballots(self.vectors.filter("asks"), fillers)
             ballots = ballots.unionByName(blanks.withColumn("factor", F.lit(1.0)))
-        loads = self.lengths.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
+        loads = self.vectors.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
         busy = busy_owners(loads, self.sizes.votes_per_task)
 
         def rank(chosen: DataFrame) -> DataFrame:
@@ -85,12 +110,12 @@ class Baskets:
 
     def nearest_padded(self, k: int, rounding: Rounding) -> DataFrame:
         """List each vector's `k` best among all others; unrelated ones score 0, ahead of the negative ones."""
-        offered = self.lengths.filter("offered").select("id")
+        offered = self.vectors.filter("offered").select("id")
         n_fillers = k + 1 + self.sizes.spare_fillers
         fillers = lowest_ids(offered, n_fillers)
         lists = self.nearest(k, rounding, fillers=fillers)
         if len(fillers) < n_fillers:
-            return materialize(for_every(self.lengths.filter("asks"), lists))
+            return materialize(for_every(self.vectors.filter("asks"), lists))
 
         # If too many fillers score below 0, a list runs past them, where an unrelated vector might belong.
         last_score, last_id = F.get("scores", k - 1), F.get("rec_ids", k - 1)
@@ -136,14 +161,22 @@ class Baskets:
 
     def _padded_from_all(self, askers: DataFrame, offered: DataFrame, k: int, rounding: Rounding) -> DataFrame:
         """Score all partners of a few `askers`, and add as many low ids as their negative partners could displace."""
-
-        def restricted(cells: DataFrame) -> DataFrame:
-            marked = lookup(cells.drop("asks"), askers.withColumn("asks", F.lit(True)), "id", "left")
-            return marked.fillna(False, "asks")
-
-        crowded = None if self.crowded is None else restricted(self.crowded)
-        scored = materialize(Baskets(restricted(self.ordinary), crowded, self.lengths, self.sizes).pair_scores())
+        unmarked = self.vectors.drop("asks", "offered")
+        scored = materialize(Baskets.prepare(self.values, unmarked, askers, offered, self.sizes).pair_scores())
         wanted = scored.groupBy("id").agg((F.count_if(F.col("score") < 0) + k + 1).alias("n_leading"))
         fillers = leading_rows(wanted, with_position(offered.toDF("rec_id"), ["rec_id"])).filter("id != rec_id")
         candidates = scored.join(fillers, ["id", "rec_id"], "full").fillna(0.0, "score")
         return best_lists(candidates.select("id", "rec_id", rounding(F.col("score")).alias("score")), k)
+
+
+def _restricted(values: DataFrame, vectors: DataFrame, chosen: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
+    """Give the `chosen` vectors a role. If they are few, drop all baskets without one before anything is shuffled."""
+    marks = chosen.select("id", F.lit(True).alias(role))
+    vectors, measured = materialize_measured(
+        vectors.join(marks, "id", "left").fillna(False, role),
+        share=F.try_divide(F.sum(F.col("n_cells") * F.col(role).cast("int")), F.sum("n_cells")),
+    )
+    if (measured["share"] or 0) < NARROW_SEARCH_SHARE:
+        held = lookup(values, vectors.filter(role).select("id"), "id", "semi").select("feature").distinct()
+        values = materialize(lookup(values, materialize(held), "feature", "semi"))
+    return values, vectors

@@ -1,4 +1,4 @@
-"""Shuffling vectors into their tiles, where a task computes true dot products and keeps only what matters."""
+"""Shuffling vectors into their tiles, where a task computes their dot products and keeps only what matters."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

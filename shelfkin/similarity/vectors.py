@@ -83,7 +83,11 @@ class Vectors:
         return replace(self, rows=self.rows.join(table, "id", "left"))
 
     def in_tiles(self) -> DataFrame:
-        """Repeat each vector for the `tile` of every uncrowded feature at which it can still reach its floor."""
+        """Repeat each vector for the `tile` of every uncrowded feature at which it can still reach its floor.
+
+        A copy leaves out the features rarer than the one it is sent for. So a pair gets its true score
+        where it meets for its rarest shared feature, and no more than that anywhere else.
+        """
 
         def is_anchor(entry: Column) -> Column:
             return (entry.holders <= self.sizes.crowded) & may_reach(entry.reach, F.col("floor"))
@@ -91,19 +95,26 @@ class Vectors:
         def tile(entry: Column) -> Column:
             return F.when(entry.holders <= self.sizes.rare, F.pmod(entry.family, self.n_packs)).otherwise(entry.family)
 
-        tiles = F.array_distinct(F.transform(F.filter("entries", is_anchor), tile))
-        return self._unpacked(tiles.alias("tile")).withColumn("tile", F.explode("tile"))
+        # The anchors are a prefix of the entries, so a place among the tiles is a place in the vector.
+        start = F.array_position("tiles", F.col("tile")).cast("int")
+        return (
+            self.rows.withColumns(_arrays("entries") | {"tiles": F.transform(F.filter("entries", is_anchor), tile)})
+            .withColumn("tile", F.explode(F.array_distinct("tiles")))
+            .withColumns({name: F.slice(name, start, F.size(name)) for name in ("features", "weights")})
+            .drop("entries", "tiles")
+        )
 
     def at_crowds(self) -> DataFrame:
-        """Repeat each vector for every crowded `feature` whose `reach` can still attain its floor.
+        """Repeat the crowded part of each vector for every `feature` in it whose `reach` can still attain its floor.
 
-        `n_rarer` counts the vector's features before that one.
+        `n_rarer` counts the part's features before that one.
         """
-        repeated = self._unpacked(self._crowded().alias("crowded")).select("*", F.posexplode_outer("crowded"))
-        n_rarer = F.size("features") - F.size("crowded") + F.col("pos")
         return (
-            repeated.select("*", "col.feature", "col.reach", n_rarer.alias("n_rarer"))
-            .drop("crowded", "pos", "col")
+            self.rows.withColumn("crowded", self._crowded())
+            .withColumns(_arrays("crowded"))
+            .select("*", F.posexplode_outer("crowded").alias("n_rarer", "entry"))
+            .select("*", "entry.feature", "entry.reach")
+            .drop("entries", "crowded", "entry")
             .filter(may_reach(F.col("reach"), F.col("floor")))
         )
 
@@ -124,6 +135,6 @@ class Vectors:
     def _crowded(self) -> Column:
         return F.filter("entries", lambda entry: entry.holders > self.sizes.crowded)
 
-    def _unpacked(self, extra: Column) -> DataFrame:
-        arrays = [F.col("entries.feature").alias("features"), F.col("entries.weight").alias("weights")]
-        return self.rows.select("*", *arrays, extra).drop("entries")
+
+def _arrays(entries: str) -> dict[str, Column]:
+    return {"features": F.col(f"{entries}.feature"), "weights": F.col(f"{entries}.weight")}

@@ -98,12 +98,14 @@ def early_ratings(frames: DataFrame, books: DataFrame, folder: str) -> DataStrea
         figures = "announced_at timestamp, first_rated_at timestamp, n_before long, n_first_day long"
         draft.create(EARLY_RATINGS.name, f"book_id long, {figures}, version int")
 
-    def recount(messages: DataFrame, draft: Draft) -> None:
+    def recount(batch: DataFrame, draft: Draft) -> None:
+        messages = materialize(batch)
         rated = with_both_ids(rating_rows(messages, "received_at")).filter(F.col("rating") != 0)
         rated = lookup(rated.select("book_id", "user_id", "received_at"), stored, "book_id", "anti")
         rated = draft.append(UNCATALOGUED_RATINGS, rated)
         announced = catalog_rows(messages, "received_at").select("id", "received_at").toDF("book_id", "announced_at")
-        news = lookup(announced.dropna(), stored, "book_id", "anti").unionByName(rated.select("book_id"), True)
+        announced = lookup(announced.dropna(), stored, "book_id", "anti")
+        news = announced.unionByName(rated.select("book_id"), allowMissingColumns=True)
         touched = (
             news.withColumn("touched", F.lit(True))
             .unionByName(EARLY_RATINGS.read(draft).select(*news.columns), allowMissingColumns=True)
@@ -114,8 +116,8 @@ def early_ratings(frames: DataFrame, books: DataFrame, folder: str) -> DataStrea
         figures = _early_figures(materialize(touched.drop("touched")), draft.read(UNCATALOGUED_RATINGS))
         EARLY_RATINGS.upsert(draft, figures.withColumn("version", F.lit(draft.version)))
 
-    messages = good_messages(frames).select("seq", "queue", "fields", "received_at")
-    return publish_batches(messages, folder, recount, create)
+    decoded = good_messages(frames).select("seq", "queue", "fields", "received_at")
+    return publish_batches(decoded, folder, recount, create)
 
 
 def _early_figures(announced: DataFrame, ratings: DataFrame) -> DataFrame:

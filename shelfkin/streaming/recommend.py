@@ -33,7 +33,7 @@ def new_book_neighbors(
         draft.create(NEW_BOOK_LISTS, "seq long, id long, rank int, rec_id long, score double")
 
     def append_lists(batch: DataFrame, draft: Draft) -> None:
-        new = materialize(lookup(batch, model.catalog.select("id"), "id", "anti"))
+        new = materialize(lookup(materialize(batch), model.catalog.select("id"), "id", "anti"))
         # The same book may be announced many times, so the message is what gets a vector.
         texts = normalize_tags(new).select(F.col("seq").alias("id"), "tags")
         lists = index.nearest(model.vocabulary.weigh(texts))
@@ -50,7 +50,7 @@ def serve_requests(requests: DataFrame, content: ContentModel, rating: RatingMod
         draft.create(RESPONSES, RESPONSE_SCHEMA)
 
     def append_responses(batch: DataFrame, draft: Draft) -> None:
-        fresh = not_yet_in(rq.parse_requests(batch), draft, RESPONSES, ["request_id"])
+        fresh = not_yet_in(materialize(rq.parse_requests(batch)), draft, RESPONSES, ["request_id"])
         answers = rq.answer(fresh, lists).withColumn("error", rq.error())
         draft.append(RESPONSES, answers.select("request_id", "route", "rec_ids", "scores", "error"))
 

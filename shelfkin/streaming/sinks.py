@@ -6,12 +6,12 @@ Every streaming job returns a `DataStreamWriter` whose checkpoint lies in its ou
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfkin.plans.workspace import scratch_path, scratch_scope
+from shelfkin.plans.workspace import scratch_scope
 from shelfkin.sources import files
-from shelfkin.sources.store import Draft, Snapshot, no_rows
+from shelfkin.sources.store import Draft, no_rows
 
 CHECKPOINT = "_checkpoint"
 
@@ -42,6 +42,7 @@ def publish_batches(
 
     A batch that was published just before a stop is recognised by that number and skipped. A new folder is first
     filled by `start`, or else by handling an empty batch, so its tables exist before any input does.
+    A handler that reads its batch more than once should materialize it first.
     """
     spark = rows.sparkSession
     draft = Draft.open(spark, folder)
@@ -58,23 +59,13 @@ def publish_batches(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if draft.notes.setdefault("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"The tables in {folder} were written by a stream with another checkpoint.")
-        with scratch_scope(spark):
+        if batch_id <= draft.notes.get("batch_id", -1):
             # A replayed batch must still be computed, because that is what commits the stream's own state.
-            batch = _computed_once(spark, batch)
-            if batch_id > last_batch(draft):
-                draft.notes["batch_id"] = batch_id
-                handle(batch, draft)
-                draft.publish()
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(spark):
+            handle(batch, draft)
+        draft.notes["batch_id"] = batch_id
+        draft.publish()
 
     return rows.writeStream.foreachBatch(process).option("checkpointLocation", files.join(folder, CHECKPOINT))
-
-
-def last_batch(snapshot: Snapshot) -> int:
-    return snapshot.notes.get("batch_id", -1)
-
-
-def _computed_once(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Write a batch down and read it in the caller's session, where adaptive execution is always available."""
-    path = scratch_path(spark, "batch")
-    batch.write.parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)

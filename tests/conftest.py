@@ -12,7 +12,12 @@ from tests.support import data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "8g",
+        "spark.log.level": "ERROR",
+    }
     return get_session("local[*]", settings)
 
 
