@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.analytics.lists import explain_content
+from shelfkin.analytics.explanations import explain_content
 from shelfkin.operators import catalog
 from shelfkin.operators.requests import attach_titles
 from shelfkin.operators.tfidf import TermSettings, Vocabulary, count_terms

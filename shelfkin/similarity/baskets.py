@@ -6,6 +6,7 @@ weights. A pair's votes add up to its cosine. Features too crowded for a basket
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,15 @@ NARROW_SEARCH_SHARE = 0.1
 
 @dataclass(frozen=True)
 class BasketSizes:
-    """How the work is cut up. No result depends on these."""
+    """How the work is cut up. No result depends on these.
+
+    A feature with more than `basket` holders is a crowd. Crowds that together add up to `votes_per_cell` votes per
+    cell of the input simply vote in parts, which is still linear work. Beyond that they are pruned, in chunks
+    of about `chunk` holders.
+    """
 
     basket: int = 4096
+    votes_per_cell: int = 128
     chunk: int = 32
     spare_fillers: int = 24
     votes_per_task: int = VOTES_PER_TASK
@@ -90,22 +97,19 @@ class Baskets:
         A list is exact down to the positive `min_score`; below it, entries may be missing.
         `min_shared` demands that many shared features and counts them in `n_votes`.
         """
-        ballots = self._ordinary_ballots()
+        prune = self.crowded is not None and self._votes_per_cell() > self.sizes.votes_per_cell
+        ballots, busy = self._ballots(with_crowds=not prune)
         if fillers:
             blanks = blank_ballots(self.vectors.filter("asks"), fillers)
             ballots = ballots.unionByName(blanks.withColumn("factor", F.lit(1.0)))
-        loads = self.vectors.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
-        busy = busy_owners(loads, self.sizes.votes_per_task)
-
-        def rank(chosen: DataFrame) -> DataFrame:
-            return tally(chosen, k, busy, rounding=rounding, min_votes=min_shared)
-
-        if self.crowded is None:
+        rank = partial(tally, k=k, busy=busy, rounding=rounding, min_votes=min_shared)
+        if not prune:
             return rank(ballots)
+
         crowds = Crowds.build(self.crowded, self.ordinary, self.sizes.chunk)
         members = crowds.profiles.select("id")
-        partial = materialize(pair_totals(lookup(ballots, members, "id", "semi")))
-        completed = crowds.complete(partial, k, rounding, min_shared, min_score)
+        ordinary_parts = materialize(pair_totals(lookup(ballots, members, "id", "semi"), busy))
+        completed = crowds.complete(ordinary_parts, k, rounding, min_shared, min_score)
         return rank(lookup(ballots, members, "id", "anti")).unionByName(completed)
 
     def nearest_padded(self, k: int, rounding: Rounding) -> DataFrame:
@@ -128,10 +132,21 @@ class Baskets:
 
     def pair_scores(self) -> DataFrame:
         """Return `(id, rec_id, score, n_votes)`, unrounded, for all askers and offers that share a feature."""
+        return pair_totals(*self._ballots(with_crowds=True))
+
+    def _votes_per_cell(self) -> float:
+        """What it would cost to let the crowds vote like baskets, relative to the size of the whole input."""
+        (n_votes,) = self.crowded.filter("asks").agg(F.sum(F.col("holders").cast("double"))).first()
+        return (n_votes or 0) / self.values.count()
+
+    def _ballots(self, with_crowds: bool) -> tuple[DataFrame, DataFrame | None]:
+        """Return the ballots, and the vectors that get too many votes for one task."""
         ballots = self._ordinary_ballots()
-        if self.crowded is not None:
+        loads = self.vectors.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
+        if with_crowds and self.crowded is not None:
             ballots = ballots.unionByName(self._crowded_ballots())
-        return pair_totals(ballots)
+            loads = loads.union(self.crowded.select("id", "holders")).groupBy("id").agg(F.sum("load").alias("load"))
+        return ballots, busy_owners(loads, self.sizes.votes_per_task)
 
     def _ordinary_ballots(self) -> DataFrame:
         cell = F.struct("id", "weight")

@@ -39,12 +39,12 @@ class Crowds:
         return cls(cells, materialize(profiles.join(signed, "id", "left").fillna(False, "signed")), chunk_size)
 
     def complete(
-        self, partial: DataFrame, k: int, rounding: Rounding, min_shared: int | None, min_score: float
+        self, ordinary: DataFrame, k: int, rounding: Rounding, min_shared: int | None, min_score: float
     ) -> DataFrame:
-        """Turn `partial`, the pair totals over ordinary features, into the lists of the vectors in crowds."""
+        """Turn `ordinary`, the pair totals over ordinary features, into the lists of the vectors in crowds."""
         eligible = F.col("n_votes") >= (min_shared or 0)
         members = materialize(self._members(k, min_shared or 0))
-        opposed = materialize(partial.filter(F.col("score") <= 0))
+        opposed = materialize(ordinary.filter(F.col("score") <= 0))
 
         def scored(known: DataFrame, found: DataFrame) -> DataFrame:
             # A found pair's ordinary part counts only if it is in `known` or `opposed`; else the score is too low.
@@ -55,12 +55,12 @@ class Crowds:
             return exact.filter(eligible).withColumn("score", rounding(F.col("score")))
 
         strongest = materialize(self._strongest_partners(members, k))
-        provisional = best_entries(scored(best_entries(partial.filter(eligible), k), strongest), k)
+        provisional = best_entries(scored(best_entries(ordinary.filter(eligible), k), strongest), k)
         floors = provisional.filter(F.col("rank") == k).select("id", F.col("score").alias("floor"))
         floors = materialize(self.profiles.select("id", "length").join(floors, "id", "left").fillna(-2.0, "floor"))
 
         partners = self.profiles.select(F.col("id").alias("rec_id"), F.col("length").alias("rec_length"))
-        hopeful = lookup(lookup(partial, floors, "id"), partners, "rec_id", "left").filter(
+        hopeful = lookup(lookup(ordinary, floors, "id"), partners, "rec_id", "left").filter(
             may_reach(F.col("score") + F.col("length") * F.coalesce("rec_length", F.lit(0.0)), F.col("floor"))
         )
         raised = floors.select("id", F.greatest("floor", F.lit(min_score)).alias("floor"))

@@ -49,7 +49,6 @@ def tally(
     An ordinary owner's ballots meet in one task and are totalled as arrays. The `busy` owners' votes are
     totalled per candidate across all tasks instead, which is slower but has no limit.
     """
-    ordinary = ballots if busy is None else lookup(ballots, busy, "id", "anti")
     schema = LISTS_SCHEMA
     if min_votes is not None:
         schema += ", n_votes array<long>"
@@ -64,17 +63,34 @@ def tally(
         scale=rounding.scale,
         offset=rounding.offset,
     )
-    lists = spread(ordinary, "id").sortWithinPartitions("id").mapInArrow(kernel, schema)
+    lists = _by_owner(ballots, busy).sortWithinPartitions("id").mapInArrow(kernel, schema)
     if busy is None:
         return lists
 
-    totals = pair_totals(lookup(ballots, busy, "id", "semi"), combine, skip_self).filter(F.col("score") > VETO)
+    totals = _totals(lookup(ballots, busy, "id", "semi"), combine, skip_self).filter(F.col("score") > VETO)
     totals = totals.drop("n_votes") if min_votes is None else totals.filter(F.col("n_votes") >= min_votes)
     return lists.unionByName(best_lists(totals.withColumn("score", rounding(F.col("score"))), k))
 
 
-def pair_totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool = True) -> DataFrame:
-    """Return the unrounded total `score` and `n_votes` of every owner and candidate."""
+def pair_totals(ballots: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Return the unrounded sum `score` and the `n_votes` of every owner and other candidate."""
+    totals = _totals(_by_owner(ballots, busy))
+    return totals if busy is None else totals.unionByName(_totals(lookup(ballots, busy, "id", "semi")))
+
+
+def blank_ballots(owners: DataFrame, candidates: list[int]) -> DataFrame:
+    """Let every owner give the same few candidates a score of 0, so that they can fill its list."""
+    return owners.select(
+        "id", id_array(candidates).alias("rec_ids"), F.array_repeat(F.lit(0.0), len(candidates)).alias("scores")
+    )
+
+
+def _by_owner(ballots: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Bring each ordinary owner's ballots together while they are still packed."""
+    return spread(ballots if busy is None else lookup(ballots, busy, "id", "anti"), "id")
+
+
+def _totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool = True) -> DataFrame:
     votes = ballots.select("*", F.posexplode("rec_ids").alias("_index", "rec_id"))
     if skip_self:
         votes = votes.filter(F.col("rec_id") != F.col("id"))
@@ -83,10 +99,3 @@ def pair_totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool =
     if "source" in ballots.columns:
         totals.append(F.min(F.struct(-vote, "source"))["source"].alias("source"))
     return votes.groupBy("id", "rec_id").agg(*totals)
-
-
-def blank_ballots(owners: DataFrame, candidates: list[int]) -> DataFrame:
-    """Let every owner give the same few candidates a score of 0, so that they can fill its list."""
-    return owners.select(
-        "id", id_array(candidates).alias("rec_ids"), F.array_repeat(F.lit(0.0), len(candidates)).alias("scores")
-    )

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfkin.analytics.explanations import explain_content
 from shelfkin.operators.catalog import clean_catalog, first_rows, normalize_tags
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import count_terms
+from shelfkin.plans.workspace import materialize
 from shelfkin.similarity.postings import Postings
 from shelfkin.similarity.search import FrozenIndex
 from shelfkin.similarity.vectors import TileSizes, Vectors
@@ -134,6 +136,12 @@ def test_new_texts_find_their_neighbors_in_a_frozen_index(spark, skewed, sizes):
     assert as_lists(found) == brute_force.related(brute_force.nearest(brute_force.tfidf(new, texts), 7, vectors))
 
 
+def test_explanations_do_not_depend_on_how_long_vectors_are_cut(skewed):
+    model = skewed[0]
+    lists = materialize(model.neighbors(5))
+    assert tuples(explain_content(model, lists, terms_per_piece=2)) == tuples(explain_content(model, lists, 10**6))
+
+
 def test_a_probe_visits_only_the_chunks_that_can_reach_its_floor(spark):
     holders = spark.range(1, 10_001).select(F.lit(1).alias("feature"), "id", (F.col("id") / 10_000).alias("reach"))
     postings = Postings.build(holders, chunk_size=50)

@@ -13,7 +13,8 @@ from tests import brute_force
 from tests.support import as_lists, numbered, tuples
 
 # So small that ordinary users form crowds, books are busy, and fillers run out.
-TINY = BasketSizes(basket=12, chunk=3, spare_fillers=0, votes_per_task=60)
+TINY = BasketSizes(basket=12, votes_per_cell=0, chunk=3, spare_fillers=0, votes_per_task=60)
+UNPRUNED = BasketSizes(basket=12, votes_per_cell=10**6, votes_per_task=200)
 
 SHELF = [(1, 10, 5.0), (1, 11, 3.0), (2, 10, 4.0), (2, 11, 3.0), (2, 12, 1.0), (3, 12, 5.0), (4, 10, 10.0)]
 SHELF += [(4, 11, 6.0), (5, 13, 0.0), (1, 10, 5.0), (6, 14, None), (99, 12, 2.0)]
@@ -61,7 +62,7 @@ def test_a_distance_that_ends_in_a_half_rounds_up(spark):
     assert tuples(distance_entries(model.neighbors()), "distance") == [(0.923438,), (0.923438,)]
 
 
-@pytest.mark.parametrize("sizes", [BasketSizes(), TINY], ids=["default", "tiny"])
+@pytest.mark.parametrize("sizes", [BasketSizes(), TINY, UNPRUNED], ids=["default", "tiny", "unpruned"])
 @pytest.mark.parametrize("values", [[5], [0, -1, *range(1, 11)], [-3, -2, 2, 3]], ids=["equal", "usual", "opposed"])
 def test_neighbors_equal_brute_force(spark, values, sizes):
     vectors = skewed_vectors(1, values)
