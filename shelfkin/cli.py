@@ -7,11 +7,12 @@ and the others become options.
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfkin.analytics.history import rating_conflicts
+from shelfkin.analytics.history import RatingConflictError, rating_conflicts
 from shelfkin.jobs import deliveries, models, queues, serving, updates
 from shelfkin.jobs.deliveries import Delivery
 from shelfkin.jobs.library import read_library, stored_table
@@ -44,6 +45,24 @@ TABLE_JOBS = {
 CHOICES = {"dataset": LAYOUTS, "product": FRAME_JOBS, "table": TABLE_JOBS, "name": QUERIES}
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which files arrive, and the pace at which a streaming command takes them."""
+
+    folder: str
+    every: str | None
+    files_per_batch: int | None
+
+    def stream(self, spark: SparkSession, table: str = "broker_frames") -> DataFrame:
+        return stream_landing(spark, self.folder, table, self.files_per_batch)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        if self.every:
+            writer.trigger(processingTime=self.every).start().awaitTermination()
+        else:
+            drain(writer)
+
+
 def start_content(spark: SparkSession, catalog_files: str, model_folder: str, limit: int = 0) -> None:
     """Build or reuse the content model from a folder of catalog files."""
     delivery = Delivery.from_folder(spark, catalog_files, CATALOG)
@@ -66,9 +85,9 @@ def serve(spark: SparkSession, requests: str, model_folder: str, output_folder:
     print(f"{bodies.count()} requests answered.")
 
 
-def receive(spark: SparkSession, landing: str, log_folder: str, every: str = "") -> None:
+def receive(spark: SparkSession, landing: Landing, log_folder: str) -> None:
     """Decode the frames in a landing folder into one log per queue and an error log."""
-    _run(ingest.receive_messages(stream_landing(spark, landing, "broker_frames"), log_folder), every)
+    landing.run(ingest.receive_messages(landing.stream(spark), log_folder))
 
 
 def check_messages(spark: SparkSession, log_folder: str, output_folder: str, clean_up: str = "false") -> None:
@@ -117,32 +136,29 @@ def audit(spark: SparkSession, catalog_files: str, rating_files: str, output_fol
     deliveries.audit_lines(read_lines(spark, catalog_files), read_lines(spark, rating_files), output_folder).show()
 
 
-def derive(spark: SparkSession, product: str, landing: str, output_folder: str, every: str = "") -> None:
+def derive(spark: SparkSession, product: str, landing: Landing, output_folder: str) -> None:
     """Derive a table from the stream of frames."""
-    _run(FRAME_JOBS[product](stream_landing(spark, landing, "broker_frames"), output_folder), every)
+    landing.run(FRAME_JOBS[product](landing.stream(spark), output_folder))
 
 
-def maintain(
-    spark: SparkSession, table: str, landing: str, data_folder: str, output_folder: str, every: str = ""
-) -> None:
+def maintain(spark: SparkSession, table: str, landing: Landing, data_folder: str, output_folder: str) -> None:
     """Start from the stored data and keep a table current from the stream of frames."""
     job, layout = TABLE_JOBS[table]
     stored = stored_table(Snapshot.open(spark, data_folder), layout)
-    _run(job(stream_landing(spark, landing, "broker_frames"), stored, output_folder), every)
+    landing.run(job(landing.stream(spark), stored, output_folder))
 
 
-def place_new_books(spark: SparkSession, landing: str, model_folder: str, output_folder: str, every: str = "") -> None:
+def place_new_books(spark: SparkSession, landing: Landing, model_folder: str, output_folder: str) -> None:
     """Give newly announced books their tag neighbours from the saved content model."""
     model = models.load_content_model(Snapshot.open(spark, model_folder))
-    _run(recommend.new_book_neighbors(stream_landing(spark, landing, "broker_frames"), model, output_folder), every)
+    landing.run(recommend.new_book_neighbors(landing.stream(spark), model, output_folder))
 
 
-def serve_stream(spark: SparkSession, landing: str, model_folder: str, output_folder: str, every: str = "") -> None:
+def serve_stream(spark: SparkSession, landing: Landing, model_folder: str, output_folder: str) -> None:
     """Answer the requests in a landing folder from the saved models, each exactly once."""
     saved = Snapshot.open(spark, model_folder)
     content, rating = models.load_content_model(saved), models.load_rating_model(saved)
-    requests = stream_landing(spark, landing, "rec_requests")
-    _run(recommend.serve_requests(requests, content, rating, output_folder), every)
+    landing.run(recommend.serve_requests(landing.stream(spark, "rec_requests"), content, rating, output_folder))
 
 
 def query(spark: SparkSession, name: str, table_folder: str, output: str = "") -> None:
@@ -184,11 +200,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="shelfkin",
-        description="Item-to-item book recommendations as Spark jobs.",
-        epilog="A streaming command works off its backlog and ends, unless it is given, say, --every '1 minute'.",
-    )
+    parser = argparse.ArgumentParser(prog="shelfkin", description="Item-to-item book recommendations as Spark jobs.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
@@ -196,21 +208,27 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
-                subparser.add_argument(parameter.name, choices=CHOICES.get(parameter.name))
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                subparser.add_argument(option, type=parameter.annotation, default=parameter.default)
+            _add_argument(subparser, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    arguments.pop("command")(get_session(), **arguments)
-
-
-def _run(writer: DataStreamWriter, every: str) -> None:
-    if every:
-        writer.trigger(processingTime=every).start().awaitTermination()
+    if "every" in arguments:
+        arguments["landing"] = Landing(arguments["landing"], arguments.pop("every"), arguments.pop("files_per_batch"))
+    try:
+        arguments.pop("command")(get_session(), **arguments)
+    except (FileNotFoundError, FileExistsError, RatingConflictError) as error:
+        raise SystemExit(f"shelfkin: {error}") from error
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        choices = CHOICES.get(parameter.name)
+        parser.add_argument(parameter.name, choices=choices, metavar=parameter.name, help=choices and "%(choices)s")
     else:
-        drain(writer)
+        option = "--" + parameter.name.replace("_", "-")
+        parser.add_argument(option, type=parameter.annotation, default=parameter.default)
+    if parameter.annotation is Landing:
+        parser.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default, end")
+        parser.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.jobs.library import stored_table
+from shelfkin.jobs.library import has_table, stored_table
 from shelfkin.jobs.models import ContentSettings, RatingSettings, ensure_content_model, ensure_rating_model
 from shelfkin.operators.merge import merge_distinct
 from shelfkin.operators.ratings import sorted_by_user
@@ -54,11 +54,12 @@ def start_rating_model(delivery: Delivery, model_folder: str) -> str:
 
 
 def merge_delivery(delivery: Delivery, data_folder: str, initial_folder: str | None = None) -> DataFrame:
-    """Add a delivery's new rows after the stored ones and return the merged table. A second run adds nothing."""
+    """Add a delivery's new rows after any stored ones and return the merged table. A second run adds nothing."""
     spark, layout = delivery.rows.sparkSession, delivery.layout
     draft = Draft.open(spark, data_folder)
     with scratch_scope(spark):
-        stored = stored_table(draft, layout, initial_folder)
+        is_first = not has_table(draft, layout, initial_folder)
+        stored = delivery.rows.limit(0) if is_first else stored_table(draft, layout, initial_folder)
         draft.write(layout.table, merge_distinct(stored, delivery.rows, repeats_are_news=False))
         draft.write(layout.rejected, delivery.rejected)
         if layout.files in draft:

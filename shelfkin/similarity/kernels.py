@@ -1,13 +1,16 @@
 """The array routines that run inside tasks, each on a bounded piece that Spark has shuffled to it.
 
 They exist so that candidate pairs are summed and cut to the best few without ever becoming Spark rows.
+Scores are compared as whole *units*, `floor(score * scale + offset)`, which is how `Rounding` rounds.
 """
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The routines travel with their tasks, so executors need no copy of this package.
@@ -66,48 +69,6 @@ def link_tile(tile: pa.Table, scale: float, offset: float) -> pa.Table:
     return _lists(ids[linked], np.ones_like(linked), rec_ids=ids[root[linked]], scores=np.ones(len(linked)))
 
 
-def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield the dot products of askers and offers, a cache-sized strip of askers at a time."""
-    lengths, features = _flatten(tile["features"])
-    weights = _flatten(tile["weights"])[1].to_numpy()
-    encoded = features.dictionary_encode()
-    codes, n_features = encoded.indices.to_numpy(), len(encoded.dictionary)
-
-    def side(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries = np.repeat(chosen, lengths)
-        return np.repeat(np.arange(chosen.sum()), lengths[chosen]), codes[entries], weights[entries]
-
-    left, right = side(asks), side(offered)
-    n_rows, n_columns = int(asks.sum()), int(offered.sum())
-    holders = np.bincount(right[1], minlength=n_features)
-    touched = np.bincount(left[1], minlength=n_features) * holders
-    is_dense = touched > DENSE_SHARE * n_rows * n_columns
-    is_sparse = (touched > 0) & ~is_dense
-
-    def split(entries: tuple[np.ndarray, ...], n_vectors: int) -> tuple[np.ndarray, ...]:
-        vector, code, weight = entries
-        dense, sparse = is_dense[code], is_sparse[code]
-        matrix = np.zeros((n_vectors, is_dense.sum()))
-        matrix[vector[dense], (np.cumsum(is_dense) - 1)[code[dense]]] = weight[dense]
-        return matrix, vector[sparse], code[sparse], weight[sparse]
-
-    left_dense, left_row, left_code, left_weight = split(left, n_rows)
-    right_dense, right_column, right_code, right_weight = split(right, n_columns)
-    by_feature = _stable_order(right_code)
-    right_column, right_weight = right_column[by_feature], right_weight[by_feature]
-    first_holder = np.cumsum(holders * is_sparse) - holders
-
-    step = max(CELLS_PER_STRIP // max(n_columns, 1), 1)
-    for top in range(0, n_rows, step):
-        products = left_dense[top : top + step] @ right_dense.T
-        strip = slice(*np.searchsorted(left_row, [top, top + step]))
-        fan_out = holders[left_code[strip]]
-        partner = _ranges(first_holder[left_code[strip]], fan_out)
-        cell = np.repeat((left_row[strip] - top) * n_columns, fan_out) + right_column[partner]
-        np.add.at(products.reshape(-1), cell, np.repeat(left_weight[strip], fan_out) * right_weight[partner])
-        yield slice(top, top + step), products
-
-
 def rank_ballots(
     batches: Iterator[pa.RecordBatch],
     k: int,
@@ -119,37 +80,121 @@ def rank_ballots(
 ) -> Iterator[pa.RecordBatch]:
     """Total the votes of ballots sorted by owner, and keep each owner's `k` best candidates."""
     for ballots in _whole_owners(batches):
-        ids = ballots["id"].to_numpy()
-        lengths, rec_ids = _flatten(ballots["rec_ids"])
-        if not len(rec_ids):
-            continue
-        votes = _flatten(ballots["scores"])[1].to_numpy()
-        if "factor" in ballots.column_names:
-            votes = votes * np.repeat(ballots["factor"].to_numpy(), lengths)
-        new_owner = _changes(ids)
-        candidates, codes = _ordered_codes(rec_ids)
-        owners, bits = ids[new_owner], len(candidates).bit_length()
-        keys = np.repeat((np.cumsum(new_owner) - 1) << bits, lengths) | codes
-        order = _stable_order(keys)
-        keys, votes = keys[order], votes[order]
-        starts = np.flatnonzero(_changes(keys))
-        n_votes = np.diff(starts, append=len(keys))
-        units = np.floor((np.add if add else np.maximum).reduceat(votes, starts) * scale + offset)
-
-        owner, rec_id = keys[starts] >> bits, candidates[keys[starts] & ((1 << bits) - 1)]
+        votes = _votes_by_pair(ballots)
+        n_votes = np.diff(votes.starts, append=len(votes.scores))
+        units = np.floor((np.add if add else np.maximum).reduceat(votes.scores, votes.starts) * scale + offset)
         allowed = (units > -np.inf) & (n_votes >= (min_votes or 0))
-        standing = np.flatnonzero(allowed & (rec_id != owners[owner]) if skip_self else allowed)
-        winners = standing[_best(owner[standing], units[standing], k)]
-        starts, n_votes = starts[winners], n_votes[winners]
-        columns = {"rec_ids": rec_id[winners], "scores": units[winners] / scale}
+        if skip_self:
+            allowed &= votes.rec_ids != votes.owner_ids[votes.owners]
+        standing = np.flatnonzero(allowed)
+        winners = standing[_best(votes.owners[standing], units[standing], k)]
+
+        columns = {"rec_ids": votes.rec_ids[winners], "scores": units[winners] / scale}
         if min_votes is not None:
-            columns["n_votes"] = n_votes
+            columns["n_votes"] = n_votes[winners]
         if "source" in ballots.column_names:
-            cast = _ranges(starts, n_votes)
-            sources = np.repeat(ballots["source"].to_numpy(), lengths)[order[cast]]
-            strongest = np.lexsort((sources, -votes[cast], np.repeat(np.arange(len(winners)), n_votes)))
-            columns["sources"] = sources[strongest[np.cumsum(n_votes) - n_votes]]
-        yield from _lists(owners, np.bincount(owner[winners], minlength=len(owners)), **columns).to_batches()
+            cast = _ranges(votes.starts[winners], n_votes[winners])
+            sources = _per_vote(ballots, "source")[votes.places[cast]]
+            columns["sources"] = _strongest(sources, votes.scores[cast], n_votes[winners])
+        lengths = np.bincount(votes.owners[winners], minlength=len(votes.owner_ids))
+        yield from _lists(votes.owner_ids, lengths, **columns).to_batches()
+
+
+class _Entries(NamedTuple):
+    """The non-zero entries of a small sparse matrix."""
+
+    vectors: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+
+
+class _Votes(NamedTuple):
+    """Votes sorted by owner and candidate, so that those of one pair are adjacent.
+
+    Per vote there is its score and its place in the ballots. Per pair there is the start of
+    its votes, its owner as a position in `owner_ids`, and its candidate.
+    """
+
+    scores: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    rec_ids: np.ndarray
+    owner_ids: np.ndarray
+
+
+def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield the dot products of askers and offers, a cache-sized strip of askers at a time.
+
+    The tile's few common features go through a matrix product. Each other entry of an asker
+    is multiplied out with the offers that hold its feature.
+    """
+    lengths, features = _flatten(tile["features"])
+    encoded = features.dictionary_encode()
+    codes, weights = encoded.indices.to_numpy(), _flatten(tile["weights"])[1].to_numpy()
+
+    def entries_of(chosen: np.ndarray) -> _Entries:
+        kept = np.repeat(chosen, lengths)
+        return _Entries(np.repeat(np.arange(chosen.sum()), lengths[chosen]), codes[kept], weights[kept])
+
+    left, right, n_askers, n_offers = entries_of(asks), entries_of(offered), int(asks.sum()), int(offered.sum())
+    holders = np.bincount(right.features, minlength=len(encoded.dictionary))
+    touched = np.bincount(left.features, minlength=len(holders)) * holders
+    is_dense = touched > DENSE_SHARE * n_askers * n_offers
+    is_sparse = (touched > 0) & ~is_dense
+    left_matrix, right_matrix = _dense(left, is_dense, n_askers), _dense(right, is_dense, n_offers)
+    left, right = _take(left, is_sparse[left.features]), _take(right, is_sparse[right.features])
+    right = _take(right, _stable_order(right.features))
+    first_holder = np.cumsum(holders * is_sparse) - holders
+
+    step = max(CELLS_PER_STRIP // max(n_offers, 1), 1)
+    for top in range(0, n_askers, step):
+        products = left_matrix[top : top + step] @ right_matrix.T
+        strip = _take(left, slice(*np.searchsorted(left.vectors, [top, top + step])))
+        fan_out = holders[strip.features]
+        partners = _ranges(first_holder[strip.features], fan_out)
+        cells = np.repeat((strip.vectors - top) * n_offers, fan_out) + right.vectors[partners]
+        np.add.at(products.reshape(-1), cells, np.repeat(strip.weights, fan_out) * right.weights[partners])
+        yield slice(top, top + step), products
+
+
+def _take(entries: _Entries, which: np.ndarray | slice) -> _Entries:
+    return _Entries(*(column[which] for column in entries))
+
+
+def _dense(entries: _Entries, is_dense: np.ndarray, n_vectors: int) -> np.ndarray:
+    """Return the vectors as a matrix with one column per dense feature."""
+    vectors, features, weights = _take(entries, is_dense[entries.features])
+    matrix = np.zeros((n_vectors, is_dense.sum()))
+    matrix[vectors, (np.cumsum(is_dense) - 1)[features]] = weights
+    return matrix
+
+
+def _votes_by_pair(ballots: pa.Table) -> _Votes:
+    ids = ballots["id"].to_numpy()
+    lengths, rec_ids = _flatten(ballots["rec_ids"])
+    scores = _flatten(ballots["scores"])[1].to_numpy()
+    if "factor" in ballots.column_names:
+        scores = scores * _per_vote(ballots, "factor")
+    # A pair's key has the owner's position in its high bits and the candidate's in its low bits.
+    new_owner, (candidates, codes) = _changes(ids), _ordered_codes(rec_ids)
+    bits = len(candidates).bit_length()
+    keys = np.repeat((np.cumsum(new_owner) - 1) << bits, lengths) | codes
+    places = _stable_order(keys)
+    keys = keys[places]
+    starts = np.flatnonzero(_changes(keys))
+    pairs = keys[starts]
+    return _Votes(scores[places], places, starts, pairs >> bits, candidates[pairs & ((1 << bits) - 1)], ids[new_owner])
+
+
+def _per_vote(ballots: pa.Table, column: str) -> np.ndarray:
+    return np.repeat(ballots[column].to_numpy(), pc.list_value_length(ballots["rec_ids"]).to_numpy())
+
+
+def _strongest(sources: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Return the source of the highest score in each run of the given sizes, the lowest source on a tie."""
+    order = np.lexsort((sources, -scores, np.repeat(np.arange(len(sizes)), sizes)))
+    return sources[order[np.cumsum(sizes) - sizes]]
 
 
 def _whole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -194,7 +239,8 @@ def _ordered_codes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[True], values[1:] != values[:-1]])
+    """Mark the first value, and each that differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -47,7 +47,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
-        raise FileExistsError(path)
+        raise FileExistsError(f"Another job has already written {path}.")
 
 
 class OwnFolder:

@@ -19,7 +19,7 @@ from shelfkin.sources import files
 MANIFESTS = "_manifests"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Snapshot:
     """One version of a folder. Each table is a list of part folders; `notes` are the job's own records."""
 

@@ -19,14 +19,13 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(files.join(folder, f"{name}.parquet"))
+def table_path(folder: str, name: str) -> str:
+    return files.join(folder, f"{name}.parquet")
 
 
-def landing_path(folder: str, name: str) -> str:
-    """Return a table's location as a one-name glob, since a stream accepts a single file only in that form."""
-    return files.join(folder, f"{{{name}.parquet}}")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read `<folder>/<name>.parquet`, a file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def stream_landing(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,5 +37,5 @@ def stream_landing(spark: SparkSession, landing: str, name: str, files_per_batch
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream a table in place."""
-    return stream_landing(spark, landing_path(folder, name), name)
+    """Stream a table in place. It is named by a glob, since a stream accepts a single file only in that form."""
+    return stream_landing(spark, table_path(folder, f"{{{name}}}"), name)

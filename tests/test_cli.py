@@ -17,11 +17,11 @@ def shell(spark, tmp_path, capsys):
         "broker_frames": [element(1, 9, "New", "space"), activity(2, 9, 10, 4)],
         "rec_requests": [(1, "content_filter", "9", "1", at(0)), (2, "knn_recommender", "1", "1", at(0))],
     }
-    write_tables(tmp_path / "data", tables)
+    write_tables(tmp_path / "tables", tables)
     for name, text in {"titles": 'id\n1;Dune;space\n2;Emma;love\n3;"oops\n', "marks": "id\n1;10;5\n2;11;4\n"}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "part.csv").write_text(text)
-    aliases = {"/frames": "/data/broker_frames.parquet", "/requests": "/data/rec_requests.parquet"}
+    aliases = {"/frames": "/tables/broker_frames.parquet", "/requests": "/tables/rec_requests.parquet"}
 
     def run(line: str) -> str:
         main([f"{tmp_path}{aliases.get(word, word)}" if word.startswith("/") else word for word in line.split()])
@@ -40,7 +40,7 @@ def test_a_new_book_is_served_only_after_it_is_applied_and_the_models_rebuilt(sp
     assert shell("start-ratings /marks /models") == "Rating model built; 0 lines rejected.\n"
     assert shell("start-content /titles /models").startswith("Content model reused")
     assert shell("merge catalog /titles /data") == shell("merge ratings /marks /data") == "2 rows added.\n"
-    shell("receive /frames /log")
+    shell("receive /frames /log --files-per-batch 1")
     assert "activities" in shell("check-messages /log /report")
     assert shell("check-conflicts /log /data") == "No conflicts.\n"
     shell("apply-updates /log /data --clean-up true")
@@ -50,7 +50,7 @@ def test_a_new_book_is_served_only_after_it_is_applied_and_the_models_rebuilt(sp
 
 
 def test_the_other_commands_write_their_tables(spark, shell, tmp_path):
-    assert shell("cycle /frames /requests /data /service") == "2 requests answered.\n"
+    assert shell("cycle /frames /requests /tables /service") == "2 requests answered.\n"
     commands = {
         "export catalog /service/data": "catalog_files",
         "audit /titles /marks": "quarantine",
@@ -62,10 +62,15 @@ def test_the_other_commands_write_their_tables(spark, shell, tmp_path):
     for command, table in commands.items():
         shell(f"{command} /{table}")
         assert f"{table}\t" in shell(f"tables /{table}")
-    shell("query decode_messages /data --output /decoded")
+    shell("query decode_messages /tables --output /decoded")
     assert spark.read.parquet(str(tmp_path / "decoded")).count() == 2
 
 
 def test_an_unknown_query_is_refused(shell):
     with pytest.raises(SystemExit):
-        shell("query nonsense /data")
+        shell("query nonsense /tables")
+
+
+def test_a_missing_model_ends_with_a_plain_message(shell):
+    with pytest.raises(SystemExit, match="No table 'catalog' is published"):
+        shell("serve /requests /models /out")

@@ -15,7 +15,7 @@ from tests.support import tuples
 
 IDS = st.sampled_from([-(2**63), -1, 0, 1, 2, 3, 4, 2**40, 2**63 - 1])
 VOTES = st.sampled_from([VETO, -2.5, 0.0, 0.25, 1.0, 3.0, 2.0**45])
-BALLOTS = st.lists(st.tuples(IDS, IDS, st.dictionaries(IDS, VOTES, min_size=1)), max_size=30)
+BALLOTS = st.lists(st.tuples(IDS, IDS, st.dictionaries(IDS, VOTES)), max_size=30)
 VECTORS = st.dictionaries(st.integers(0, 40), st.sampled_from([0.125, 0.25, 0.5]), max_size=4)
 MEMBERS = st.dictionaries(st.integers(-30, 30), st.tuples(VECTORS, st.booleans(), st.booleans()), min_size=1)
 LONGS, DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
@@ -31,7 +31,7 @@ def test_ballots_rank_the_same_however_they_are_batched(ballots, k, add, min_vot
     ranked = rank_ballots(batches, k, add, min_votes, skip_self=True, scale=4, offset=0.5)
     found = {row.pop("id"): list(zip(*row.values())) for batch in ranked for row in batch.to_pylist()}
 
-    cast = defaultdict(lambda: defaultdict(list))
+    cast = {owner: defaultdict(list) for owner, _, _ in ballots}
     for owner, source, votes in ballots:
         for candidate, vote in votes.items():
             cast[owner][candidate].append((vote, -source))
