@@ -88,7 +88,7 @@ def export_files(rows: DataFrame, layout: Layout, output_folder: str) -> str:
 def export_ratings_by_user(ratings: DataFrame, output_folder: str) -> DataFrame:
     """Publish the distinct ratings so that the files, read in name order, follow `position`."""
     with scratch_scope(ratings.sparkSession):
-        return publish_table(materialize(sorted_by_user(ratings)).orderBy("position"), output_folder, "ratings_by_user")
+        return publish_table(sorted_by_user(ratings).orderBy("position"), output_folder, "ratings_by_user")
 
 
 def _classified_once(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -44,7 +44,7 @@ class TagRegression:
     ) -> "TagRegression":
         """Learn from `(id, mean_rating)` rows, of which there must be at least one."""
         slots = assign_slots(model.vocabulary.terms, max_terms)
-        weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")))
+        weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")), fitted=True)
         examples = materialize(with_features(labels, weights, slots, max(slots.count(), 1)))
         learner = LinearRegression(
             labelCol="mean_rating",

@@ -30,7 +30,7 @@ class ContentModel:
     ) -> "ContentModel":
         catalog = write("catalog", clean_catalog(books))
         vocabulary = Vocabulary.fit(catalog, settings, write)
-        return cls(catalog, vocabulary, vocabulary.weigh(catalog))
+        return cls(catalog, vocabulary, vocabulary.weigh(catalog, fitted=True))
 
     def shared_vectors(self, sizes: TileSizes = TileSizes()) -> Vectors:
         """Return the vectors without the terms that only one book holds, which add nothing to any score."""

@@ -62,8 +62,11 @@ class Vocabulary:
         numbered = terms.withColumns({"idf": idf, "feature": F.monotonically_increasing_id()})
         return cls(write("vocabulary", numbered), settings)
 
-    def weigh(self, texts: DataFrame) -> DataFrame:
-        """Give each cleaned text `(id, tags)` a unit-length vector of count times idf. Unknown terms are dropped."""
+    def weigh(self, texts: DataFrame, fitted: bool = False) -> DataFrame:
+        """Give each cleaned text `(id, tags)` a unit-length vector of count times idf. Unknown terms are dropped.
+
+        `fitted` says that the vocabulary was made from these texts, so that it knows their hot terms.
+        """
         raw = F.col("occurrences") * F.col("idf")
         # A fixed order of summation gives equal texts bit-for-bit equal weights.
         text = (
@@ -72,9 +75,8 @@ class Vocabulary:
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
         weight = raw / F.sqrt(F.sum(raw * raw).over(text))
-        return lookup(count_terms(texts, self.settings), self.terms, "term").select(
-            "id", "term", "n_words", weight.alias("weight"), "feature", "holders", "family"
-        )
+        known = lookup(count_terms(texts, self.settings), self.terms, "term", counted_in="holders" if fitted else None)
+        return known.select("id", "term", "n_words", weight.alias("weight"), "feature", "holders", "family")
 
     def save(self, draft: Draft) -> None:
         draft.write("vocabulary", self.terms)

@@ -2,7 +2,8 @@
 
 A plain window sends each key, or the whole table if there is no key, to a single task. Here the rows
 are cut into ordered segments of equal size. Each segment runs its own window, and a summary with one
-row per segment and key carries the totals of the earlier segments forward.
+row per segment and key carries the totals of the earlier segments forward. Spark's warning about
+a window without partitions refers to that summary.
 """
 
 from collections.abc import Callable, Sequence
@@ -75,9 +76,14 @@ def with_running(
     return segments.join(F.broadcast(carried), [SEGMENT, *keys], "left").select(*rows.columns, *merged)
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1, without gaps, in the given order."""
-    return with_running(rows, order, {name: running_sum(F.lit(1))})
+def with_position(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Number all rows from 1, without gaps, in the given order. Unlike a running count, this shuffles them once."""
+    places = {SEGMENT: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    segments = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sizes = segments.groupBy(SEGMENT).agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    shift = F.sum("size").over(Window.orderBy(SEGMENT)) - F.col("last_place")
+    shifted = segments.join(F.broadcast(sizes.select(SEGMENT, shift.alias("_shift"))), SEGMENT)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("position"))
 
 
 def leading_rows(wanted: DataFrame, ranked: DataFrame, page_size: int = 32) -> DataFrame:

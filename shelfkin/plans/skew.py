@@ -3,33 +3,63 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfkin.plans.sizing import BYTES_PER_TASK, estimated_bytes, fits_broadcast
+from shelfkin.plans.sizing import estimated_bytes, fits_broadcast
 from shelfkin.plans.workspace import materialize_counted
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
+# The typical size of a row, which turns a size estimate into a rough row count.
+BYTES_PER_ROW = 64
 # Bounds the broadcast list of salted keys. Any further key holds under 1/10,000 of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
+# Enough salts to spread a key evenly over all partitions; more would only copy its table rows further.
+WAYS_PER_PARTITION = 8
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    counted_in: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
+    """Join `rows`, whose keys may be hot, to a `table` that has few rows per key. `how` is inner, left, semi or anti.
 
     A small table is broadcast, and rows that would all fit one task are joined plainly. Otherwise the rows of
     each hot key are salted over as many tasks as they need, and only the table rows of those keys are copied.
-    `how` is inner, left, semi or anti.
+    Finding those keys takes a pass over `rows`, unless `counted_in` names a column of `table` with their counts.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if estimated_bytes(rows) <= BYTES_PER_TASK * rows_per_task // ROWS_PER_TASK:
+    if estimated_bytes(rows) <= rows_per_task * BYTES_PER_ROW:
         return rows.join(table, keys, how)
 
-    shares = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+    # Equal numbers of different widths hash differently, so both sides must agree on the key types.
+    table = table.withColumns({key: F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys})
+    if counted_in:
+        counted, n_rows = table.filter(F.col(counted_in) > rows_per_task), F.sum(counted_in)
+    else:
+        counted, n_rows = rows, F.count("*")
+    most_ways = WAYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.least(F.ceil(n_rows / rows_per_task), F.lit(most_ways))
+    shares = counted.groupBy(F.xxhash64(*keys).alias("_key")).agg(ways.alias("_ways"))
     hot, n_hot = materialize_counted(shares.filter("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SALTED_KEYS))
-    if not n_hot:
-        return rows.join(table, keys, how)
+    return _salted_join(rows, table, keys, how, hot) if n_hot else rows.join(table, keys, how)
+
+
+def top_per_key(rows: DataFrame, keys: str | list[str], order: list[str | Column], k: int) -> DataFrame:
+    """Keep the first `k` rows of each key, numbered from 1 in a `rank` column.
+
+    The literal bound lets Spark cut every group to `k` rows before the shuffle (`WindowGroupLimit`),
+    so a hot key never gathers in one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
+    return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
+    """Join with each `hot` key, given by its hash in `_key`, split `_ways` ways."""
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
@@ -41,13 +71,3 @@ def lookup(
     left = salted(rows, F.pmod(F.xxhash64(*stable), ways))
     right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def top_per_key(rows: DataFrame, keys: str | list[str], order: list[str | Column], k: int) -> DataFrame:
-    """Keep the first `k` rows of each key, numbered from 1 in a `rank` column.
-
-    The literal bound lets Spark cut every group to `k` rows before the shuffle (`WindowGroupLimit`),
-    so a hot key never gathers in one task.
-    """
-    rank = F.row_number().over(Window.partitionBy(keys).orderBy(*order))
-    return rows.withColumn("rank", rank).filter(F.col("rank") <= k)

@@ -74,15 +74,15 @@ class Baskets:
                 values, vectors = _restricted(values, vectors, chosen, role)
 
         def weighted(rows: DataFrame) -> DataFrame:
-            scaled = lookup(rows, vectors.filter(F.col("norm") > 0).drop("n_cells"), "id")
-            return scaled.withColumn("weight", F.col("value") / F.col("norm")).drop("value", "norm")
+            scaled = lookup(rows, vectors.filter(F.col("norm") > 0), "id", counted_in="n_cells")
+            return scaled.withColumn("weight", F.col("value") / F.col("norm")).drop("value", "norm", "n_cells")
 
         holders = values.groupBy("feature").agg(F.count("*").alias("holders"))
         crowds, n_crowds = materialize_counted(holders.filter(F.col("holders") > sizes.basket))
         if not n_crowds:
             return cls(values, vectors, weighted(values), None, sizes)
-        crowded = materialize(spread(weighted(lookup(values, crowds, "feature")), "id", "feature"))
-        return cls(values, vectors, weighted(lookup(values, crowds, "feature", "anti")), crowded, sizes)
+        ordinary, crowded = (weighted(lookup(values, crowds, "feature", how, "holders")) for how in ("anti", "inner"))
+        return cls(values, vectors, ordinary, materialize(spread(crowded, "id", "feature")), sizes)
 
     def nearest(
         self,

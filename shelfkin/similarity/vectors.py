@@ -126,9 +126,11 @@ class Vectors:
         """
         chosen = self
         if copies is not None:
-            shaped = self.rows.withColumn("shape", self._crowded()).filter(F.size("shape") > 0)
-            first = top_per_key(shaped, ["shape", *unless_differing], ["id"], copies)
-            chosen = replace(self, rows=first.drop("shape", "rank"))
+            crowded = self.rows.withColumn("entries", self._crowded()).filter(F.size("entries") > 0)
+            # Leading with a hash spares the sort from comparing arrays, except among true copies.
+            hashed = crowded.withColumn("hash", F.xxhash64("entries"))
+            first = top_per_key(hashed, ["hash", "entries", *unless_differing], ["id"], copies)
+            chosen = replace(self, rows=first.drop("hash", "rank"))
         holders = chosen.at_crowds().select("feature", "reach", "id", "features", "weights")
         return Postings.build(materialize(holders), self.sizes.chunk)
 

@@ -22,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Return the path of the last name in a folder that matches a glob, without fetching the other names."""
+    system, location = _locate(spark, join(folder, pattern))
+    matches = system.globStatus(location)
+    return join(folder, matches[-1].getPath().getName()) if matches else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -1,4 +1,4 @@
-"""Tables that are updated by key without being rewritten for every batch."""
+"""Tables that take batch after batch without being rewritten each time, or ending up in countless parts."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -41,3 +41,18 @@ class KeyedTable:
         if len(draft.parts[self.name]) > self.max_batches:
             draft.write(self.name, self.read(draft))
         return written
+
+
+def append_batch(draft: Draft, name: str, rows: DataFrame, fan_in: int = 32) -> DataFrame:
+    """Append a batch to a table and return a scan of it.
+
+    Every `fan_in` parts of one generation are merged into one, so the number of parts stays logarithmic.
+    """
+    written = draft.append(name, rows)
+    n_batches = draft.notes[f"{name}_batches"] = draft.notes.get(f"{name}_batches", 0) + 1
+    while n_batches % fan_in == 0:
+        newest = draft.read(name, slice(-fan_in, None))
+        del draft.parts[name][-fan_in:]
+        draft.append(name, newest)
+        n_batches //= fan_in
+    return written

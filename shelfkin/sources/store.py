@@ -33,9 +33,8 @@ class Snapshot:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """Open the newest published version; a folder with none is empty, at version 0."""
-        manifests = files.join(folder, MANIFESTS)
-        names = [name for name in files.list_names(spark, manifests) if name.endswith(".json")]
-        content = json.loads(files.read_text(spark, files.join(manifests, names[-1]))) if names else {}
+        manifest = files.last_match(spark, files.join(folder, MANIFESTS), "*.json")
+        content = json.loads(files.read_text(spark, manifest)) if manifest else {}
         return cls(spark, str(folder), **content)
 
     def __contains__(self, name: str) -> bool:

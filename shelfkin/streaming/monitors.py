@@ -8,7 +8,7 @@ from shelfkin.operators.messages import catalog_rows, decode_frames, good_messag
 from shelfkin.operators.ratings import with_both_ids
 from shelfkin.plans.skew import lookup, top_per_key
 from shelfkin.plans.workspace import materialize
-from shelfkin.sources.keyed import KeyedTable
+from shelfkin.sources.incremental import KeyedTable, append_batch
 from shelfkin.sources.store import Draft
 from shelfkin.streaming.sinks import publish_batches
 
@@ -102,7 +102,7 @@ def early_ratings(frames: DataFrame, books: DataFrame, folder: str) -> DataStrea
         messages = materialize(batch)
         rated = with_both_ids(rating_rows(messages, "received_at")).filter(F.col("rating") != 0)
         rated = lookup(rated.select("book_id", "user_id", "received_at"), stored, "book_id", "anti")
-        rated = draft.append(UNCATALOGUED_RATINGS, rated)
+        rated = append_batch(draft, UNCATALOGUED_RATINGS, rated)
         announced = catalog_rows(messages, "received_at").select("id", "received_at").toDF("book_id", "announced_at")
         announced = lookup(announced.dropna(), stored, "book_id", "anti")
         news = announced.unionByName(rated.select("book_id"), allowMissingColumns=True)

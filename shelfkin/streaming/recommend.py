@@ -14,6 +14,7 @@ from shelfkin.plans.workspace import materialize
 from shelfkin.similarity.lists import entries
 from shelfkin.similarity.search import FrozenIndex
 from shelfkin.similarity.vectors import TileSizes, Vectors
+from shelfkin.sources.incremental import append_batch
 from shelfkin.sources.store import Draft
 from shelfkin.streaming.ingest import not_yet_in
 from shelfkin.streaming.sinks import publish_batches
@@ -36,8 +37,8 @@ def new_book_neighbors(
         new = materialize(lookup(materialize(batch), model.catalog.select("id"), "id", "anti"))
         # The same book may be announced many times, so the message is what gets a vector.
         texts = normalize_tags(new).select(F.col("seq").alias("id"), "tags")
-        lists = index.nearest(model.vocabulary.weigh(texts))
-        draft.append(NEW_BOOK_LISTS, entries(new.select("seq", "id").join(lists.withColumnRenamed("id", "seq"), "seq")))
+        lists = index.nearest(model.vocabulary.weigh(texts)).withColumnRenamed("id", "seq")
+        append_batch(draft, NEW_BOOK_LISTS, entries(new.select("seq", "id").join(lists, "seq")))
 
     return publish_batches(drop_incomplete(catalog_rows(good_messages(frames))), folder, append_lists, create)
 
@@ -52,6 +53,6 @@ def serve_requests(requests: DataFrame, content: ContentModel, rating: RatingMod
     def append_responses(batch: DataFrame, draft: Draft) -> None:
         fresh = not_yet_in(materialize(rq.parse_requests(batch)), draft, RESPONSES, ["request_id"])
         answers = rq.answer(fresh, lists).withColumn("error", rq.error())
-        draft.append(RESPONSES, answers.select("request_id", "route", "rec_ids", "scores", "error"))
+        append_batch(draft, RESPONSES, answers.select("request_id", "route", "rec_ids", "scores", "error"))
 
     return publish_batches(requests.drop("requested_at"), folder, append_responses, create)

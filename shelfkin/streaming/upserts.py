@@ -11,7 +11,7 @@ from shelfkin.operators.rating_model import RATING_NEIGHBORS, RatingModel
 from shelfkin.operators.ratings import book_norms, rating_cells
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
-from shelfkin.sources.keyed import KeyedTable
+from shelfkin.sources.incremental import KeyedTable
 from shelfkin.sources.store import Draft
 from shelfkin.streaming.sinks import publish_batches
 

@@ -38,6 +38,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, no_broadcast):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 9_000 / 5
 
 
+def test_a_lookup_can_take_the_hot_keys_from_the_table(skewed, no_broadcast):
+    counts = materialize(skewed.groupBy(F.col("key").cast("int").alias("key")).count())
+    joined = lookup(skewed, counts, "key", counted_in="count", rows_per_task=50)
+    assert "_salt" in plan_of(joined)
+    assert tuples(joined) == tuples(skewed.join(counts, "key"))
+
+
 def test_a_lookup_broadcasts_only_a_table_of_known_small_size(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, spark.range(500).toDF("key"), "key", "left"))
     assert "BroadcastHashJoin" not in plan_of(lookup(skewed, spark.range(10**9).toDF("key"), "key", "left"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfkin.sources.keyed import KeyedTable
+from shelfkin.sources.incremental import KeyedTable, append_batch
 from shelfkin.sources.store import Draft, Snapshot, publish_table
 from tests.support import tuples
 
@@ -42,3 +42,13 @@ def test_the_most_recent_row_wins_before_and_after_compaction(spark, tmp_path):
         expected |= {key: max(time, expected.get(key, 0)) for key, time in batch}
         assert tuples(table.read(draft)) == sorted(expected.items())
         assert len(draft.parts["t"]) <= 2
+
+
+def test_appended_batches_are_merged_into_few_parts(spark, tmp_path):
+    for batch in range(11):
+        draft = Draft.open(spark, tmp_path)
+        append_batch(draft, "t", spark.range(batch, batch + 1), fan_in=3)
+        draft.publish()
+    written = Snapshot.open(spark, tmp_path)
+    assert (written.version, len(written.parts["t"])) == (11, 3)
+    assert tuples(written.read("t")) == [(batch,) for batch in range(11)]
