@@ -23,6 +23,7 @@ def daily_report(requests: DataFrame, known: DataFrame) -> DataFrame:
     Every list of a model has the same length, so this needs the models' sizes but no neighbours.
     """
     k = F.when(F.col("route") == rq.CONTENT_ROUTE, CONTENT_NEIGHBORS).otherwise(RATING_NEIGHBORS)
+    # One row per route, which bounds the broadcast below.
     list_lengths = known.groupBy("route").agg(F.least(k, F.count("*") - 1).alias("list_length"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / DAY_SECONDS).cast("int"))
     verdict = F.col("verdict")

@@ -38,7 +38,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         return F.transform("_fields", lambda field: strip_white_space(F.substring_index(field, "=", which)))
 
     return (
-        on_all_cores(frames)
+        on_all_cores(frames, "seq")
         .withColumn("outcome", outcome)
         .withColumn("_fields", F.when(is_ok, F.split(F.regexp_extract(body, BRACES_PATTERN, 1), ", ")))
         .withColumns({"_names": sides(1), "_values": sides(-1)})

@@ -85,6 +85,11 @@ def rating_matrix(cells: DataFrame, users_per_block: int = 65_536) -> DataFrame:
     )
 
 
+def ratings_by_users(cells: DataFrame, user_ids: list[int]) -> DataFrame:
+    """Return a wide view of the matrix: a row per book and a column per chosen user, with 0 for a missing cell."""
+    return cells.groupBy("book_id").pivot("user_id", user_ids).max("rating").fillna(0.0)
+
+
 def most_rated(cells: DataFrame, n: int) -> list[int]:
     """Return the `n` books with the most positive cells, most first and then by id."""
     counts = cells.filter(F.col("rating") > 0).groupBy("book_id").count()

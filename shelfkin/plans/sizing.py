@@ -27,10 +27,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal out a stream, or a scan too small to fill the cluster, ahead of costly work per row."""
+    if rows.isStreaming:
+        # Without a fixed count, Spark fits the number of tasks to each batch.
+        return rows.repartition(unique_key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or input_bytes(rows) < cores * BYTES_PER_TASK else rows
+    return rows.repartition(cores, unique_key) if input_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read twice, or that ends one step of a loop, is written as Parquet. That cuts its
-lineage, survives the loss of any executor, and gives the optimizer a true size to plan joins with.
+lineage, survives the loss of any executor, and gives the optimizer a measured size to plan joins with.
 """
 
 import tempfile
@@ -71,7 +71,8 @@ def write_scratch(name: str, rows: DataFrame) -> DataFrame:
     """The `TableWriter` for results that need not outlive the application."""
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and a table of copies does not look far smaller than it is.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -79,7 +79,7 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     typed = [parse(F.get("fields", index)).alias(name) for index, (name, parse) in enumerate(layout.parsers.items())]
     classified = F.struct(verdict.alias("verdict"), F.array_size("fields").alias("n_fields"), *typed)
     return (
-        on_all_cores(lines)
+        on_all_cores(lines, "seq")
         .withColumn("fields", once(split_fields(F.col("raw_line"))))
         .withColumn("classified", once(classified))
         .select(*lines.columns, "classified.*")

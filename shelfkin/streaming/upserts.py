@@ -66,7 +66,8 @@ def _load_ratings(ratings: DataFrame, draft: Draft) -> RatingModel:
 
 def _apply_ratings(batch: DataFrame, draft: Draft) -> DataFrame:
     """Upsert a batch of rating rows and return the `id` of the books it touches."""
-    touched = CELLS.upsert(draft, with_origin(rating_cells(batch), "message")).select("book_id").distinct()
+    changes = CELLS.upsert(draft, with_origin(rating_cells(batch), "message"))
+    touched = materialize(changes.select("book_id").distinct())
     # Norms are summed afresh and not adjusted, so no rounding error builds up.
     norms = _upsert_norms(lookup(CELLS.read(draft), touched, "book_id", "semi"), draft)
     return norms.select(F.col("book_id").alias("id"))

@@ -142,6 +142,12 @@ def test_explanations_do_not_depend_on_how_long_vectors_are_cut(skewed):
     assert tuples(explain_content(model, lists, terms_per_piece=2)) == tuples(explain_content(model, lists, 10**6))
 
 
+def test_only_the_lowest_ids_of_a_large_group_of_near_copies_are_indexed(spark):
+    model = fit(spark, {book: f"one long saga {word(book)}" for book in range(300)})
+    holders = model.shared_vectors(TINY).crowd_postings(copies=4).holders
+    assert set(tuples(holders, "id")) == {(0,), (1,), (2,), (3,)}
+
+
 def test_a_probe_visits_only_the_chunks_that_can_reach_its_floor(spark):
     holders = spark.range(1, 10_001).select(F.lit(1).alias("feature"), "id", (F.col("id") / 10_000).alias("reach"))
     postings = Postings.build(holders, chunk_size=50)

@@ -167,3 +167,15 @@ def test_synonyms_are_words_that_stand_in_for_each_other(spark):
     found = tag_synonyms(planted_catalog(spark), no_rows(spark, "id long, rec_ids array<long>"))
     best = dict(tuples(found.filter("rank = 1 and n_together = 0"), "term", "synonym"))
     assert best == {genre + a: genre + b for genre in "abcd" for a, b in (("one", "two"), ("two", "one"))}
+
+
+def test_topics_and_synonyms_are_well_formed_on_awkward_tables(spark, folders):
+    words = exact("tag_terms", folders["awkward"]).query("n_words == 1")
+    shares = run(learned.tag_topics, spark, folders["awkward"])
+    assert set(shares.id) == set(words[words.duplicated("term", keep=False)].id)
+    assert shares.groupby("id").share.sum().between(0, 1 + 1e-9).all()
+    assert set(shares.topic_terms.explode()) <= set(words.term)
+
+    synonyms = run(learned.learned_tag_synonyms, spark, folders["awkward"])
+    assert len(synonyms) and set(synonyms.term) | set(synonyms.synonym) <= set(words.term)
+    assert (synonyms.term != synonyms.synonym).all() and synonyms.similarity.between(0, 1).all()

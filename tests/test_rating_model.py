@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 
 from shelfkin.operators.rating_model import RatingModel, distance_entries
-from shelfkin.operators.ratings import rating_cells
+from shelfkin.operators.ratings import rating_cells, ratings_by_users
 from shelfkin.similarity.baskets import BasketSizes
 from shelfkin.similarity.lists import entries
 from tests import brute_force
@@ -48,6 +48,11 @@ def test_a_later_zero_keeps_a_rating_but_a_later_null_retracts_it(spark):
     assert tuples(rating_cells(ratings_of(spark, rows))) == [(1, 1, 5.0, 1), (2, 1, 0.0, 4), (3, 1, 0.0, 5)]
 
 
+def test_the_wide_view_has_every_book_and_only_the_chosen_users(spark):
+    wide = ratings_by_users(rating_cells(ratings_of(spark, SHELF)), [12, 10])
+    assert tuples(wide) == [(1, 0, 5), (2, 1, 4), (3, 5, 0), (4, 0, 10), (6, 0, 0), (99, 2, 0)]
+
+
 def test_a_worked_example(spark):
     listed = distance_entries(RatingModel.fit(ratings_of(spark, SHELF)).neighbors())
     assert {book for (book,) in tuples(listed, "book_id")} == {1, 2, 3, 4, 6, 99}

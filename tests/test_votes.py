@@ -1,14 +1,17 @@
 """The array routines against plain Python, and the two ways of tallying against each other."""
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from shelfkin.similarity.kernels import rank_ballots, score_tile
+from shelfkin.similarity.kernels import link_tile, rank_ballots, score_tile
 from shelfkin.similarity.lists import entries
 from shelfkin.similarity.votes import VETO, tally
 from tests.support import tuples
@@ -74,3 +77,9 @@ def test_busy_owners_get_the_same_lists_as_ordinary_ones(spark, combine):
     ballots = spark.createDataFrame(rows, schema)
     ordinary, busy = (entries(tally(ballots, 5, owners, combine, min_votes=2)) for owners in (None, spark.range(15)))
     assert tuples(ordinary) == tuples(busy)
+
+
+def test_the_array_routines_load_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['shelfkin'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((score_tile, link_tile, rank_ballots))
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True, timeout=60)
