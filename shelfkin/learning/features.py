@@ -1,26 +1,38 @@
 """From term tables to the sparse vectors of MLlib, whose models are broadcast and so must be bounded in width."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfkin.plans.ordering import with_position
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 
 
 def assign_slots(vocabulary: DataFrame, max_slots: int) -> DataFrame:
-    """Number the most widely held terms from 0 in `slot`. A term that only one book holds teaches nothing."""
-    order = [F.desc("holders"), "term"]
-    chosen = vocabulary.filter(F.col("holders") > 1).orderBy(*order).limit(max_slots)
-    slot = (F.row_number().over(Window.orderBy(*order)) - 1).alias("slot")
-    return materialize(chosen.select("term", slot))
+    """Give every term that several books hold a `slot`, counted from 0; other terms teach nothing.
+
+    The most widely held terms each have their own and are its `namesake`. If the slots
+    run out, the remaining terms share those of the rarer half, so that none is lost.
+    """
+    shared = vocabulary.filter(F.col("holders") > 1).select("term", "holders")
+    ranked = with_position(shared, [F.desc("holders"), "term"])
+    place, half = F.col("position") - 1, max_slots // 2
+    slot = F.when(place < max_slots, place).otherwise(half + place % (max_slots - half))
+    return materialize(ranked.select("term", slot.cast("int").alias("slot"), (place < max_slots).alias("namesake")))
+
+
+def slot_count(slots: DataFrame) -> int:
+    return max(slots.filter("namesake").count(), 1)
 
 
 def with_features(books: DataFrame, weights: DataFrame, slots: DataFrame, width: int) -> DataFrame:
     """Add a `features` vector to every row of `books`, from its rows of `(id, term, weight)` that have a slot."""
     entries = (
         lookup(weights.select("id", "term", "weight"), slots, "term")
+        .groupBy("id", "slot")
+        .agg(F.max("weight").alias("weight"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
     )

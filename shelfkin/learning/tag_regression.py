@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.learning.features import assign_slots, with_features
+from shelfkin.learning.features import assign_slots, slot_count, with_features
 from shelfkin.learning.holdout import positive_cells
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import Vocabulary
@@ -40,12 +40,12 @@ class TagRegression:
 
     @classmethod
     def fit(
-        cls, model: ContentModel, labels: DataFrame, penalty: float = 0.5, max_terms: int = 2**18
+        cls, model: ContentModel, labels: DataFrame, penalty: float = 0.5, max_slots: int = 2**18
     ) -> "TagRegression":
         """Learn from `(id, mean_rating)` rows, of which there must be at least one."""
-        slots = assign_slots(model.vocabulary.terms, max_terms)
+        slots = assign_slots(model.vocabulary.terms, max_slots)
         weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")), fitted=True)
-        examples = materialize(with_features(labels, weights, slots, max(slots.count(), 1)))
+        examples = materialize(with_features(labels, weights, slots, slot_count(slots)))
         learner = LinearRegression(
             labelCol="mean_rating",
             predictionCol="predicted",

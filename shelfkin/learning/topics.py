@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.learning.features import assign_slots, with_features
+from shelfkin.learning.features import assign_slots, slot_count, with_features
 from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
 from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import lookup
@@ -17,7 +17,7 @@ BOOK_TOPICS = "book_topics"
 
 
 def learn_topics(
-    catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, max_terms: int = 2**15
+    catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, max_slots: int = 2**15
 ) -> Snapshot:
     """Publish the model, each topic's heaviest words (`TOPIC_TERMS`) and each book's mix of topics (`BOOK_TOPICS`).
 
@@ -25,9 +25,9 @@ def learn_topics(
     """
     words = materialize(count_terms(catalog, SINGLE_WORDS).withColumnRenamed("occurrences", "weight"))
     draft = Draft.open(catalog.sparkSession, folder)
-    slots = draft.write("slots", assign_slots(words.groupBy("term").agg(F.count("*").alias("holders")), max_terms))
+    slots = draft.write("slots", assign_slots(words.groupBy("term").agg(F.count("*").alias("holders")), max_slots))
     books = lookup(words, slots, "term", "semi").select("id").distinct()
-    counts, n_books = materialize_counted(spread(with_features(books, words, slots, slots.count()), "id"))
+    counts, n_books = materialize_counted(spread(with_features(books, words, slots, slot_count(slots)), "id"))
     if not n_books:
         draft.create(TOPIC_TERMS, "topic_id int, rank int, term string, weight double")
         draft.create(BOOK_TOPICS, "id long, mix array<double>")
@@ -42,7 +42,7 @@ def learn_topics(
     )
     draft.write(
         TOPIC_TERMS,
-        described.join(slots, "slot").select(
+        described.join(slots.filter("namesake"), "slot").select(
             "topic_id", (F.col("index") + 1).alias("rank"), "term", F.get("termWeights", "index").alias("weight")
         ),
     )

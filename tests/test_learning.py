@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfkin.learning import topics
 from shelfkin.learning.clusters import Themes
 from shelfkin.learning.factors import FactorModel, FactorSettings
+from shelfkin.learning.features import assign_slots, slot_count, with_features
 from shelfkin.learning.holdout import split_latest
 from shelfkin.learning.synonyms import tag_synonyms
 from shelfkin.operators.content_model import ContentModel
@@ -154,6 +155,16 @@ def test_saved_themes_assign_new_books(spark, tmp_path):
     assert tuples(assigned, "id", "cluster_id") == tuples(members.filter("id < 8"), "id", "cluster_id")
 
 
+def test_no_shared_term_is_lost_when_the_slots_run_out(spark):
+    vocabulary = spark.range(1, 21).selectExpr("string(id) as term", "id as holders")
+    slots = assign_slots(vocabulary, max_slots=6)
+    assert (slots.count(), slot_count(slots)) == (19, 6)
+    assert tuples(slots.filter("slot < 3"), "slot", "term") == [(0, "20"), (1, "19"), (2, "18")]
+    weights = vocabulary.selectExpr("0L as id", "term", "1d as weight")
+    vectors = with_features(spark.range(2), weights, slots, 6).orderBy("id").collect()
+    assert [list(row.features) for row in vectors] == [[1] * 6, [0] * 6]
+
+
 def test_topics_recover_planted_genres(spark, tmp_path):
     learned_topics = topics.learn_topics(planted_catalog(spark), tmp_path, k=12, terms_per_topic=4)
     mixes = learned_topics.read(topics.BOOK_TOPICS).collect()
