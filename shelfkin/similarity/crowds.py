@@ -18,6 +18,7 @@ from shelfkin.similarity.lists import best_entries, best_lists
 from shelfkin.similarity.postings import Postings, may_reach
 
 PAIR = ["id", "rec_id"]
+TIERS_PER_DOUBLING = 256
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,10 @@ class Crowds:
         marks = lookup(self.profiles.filter(F.col("n_crowds") >= min_shared), cutoffs, "shape", "left").select(
             "id", "signed", F.coalesce(F.col("id") > F.col("cutoff"), F.lit(False)).alias("spare")
         )
-        # Features of about the same frequency form a tier, so a vector has a few dozen reaches at most.
-        tiered = self.cells.withColumn("tier", F.floor(F.log2("holders") * 4))
+        # Tiers order the features roughly by frequency and bound a vector's window at a few thousand rows.
+        # The hash parts equally crowded features, which would otherwise all get the same loose reach.
+        tier = F.floor(F.log2("holders")) * TIERS_PER_DOUBLING + F.pmod(F.xxhash64("feature"), TIERS_PER_DOUBLING)
+        tiered = self.cells.withColumn("tier", tier)
         commoner = Window.partitionBy("id").orderBy(F.desc("tier"))
         reaches = (
             tiered.groupBy("id", "tier")
