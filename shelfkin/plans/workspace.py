@@ -69,11 +69,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_scratch(name: str, rows: DataFrame) -> DataFrame:
     """The `TableWriter` for results that need not outlive the application."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
+    return _write(rows, scratch_path(rows.sparkSession, name))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     # Without dictionaries the write is faster, and a table of copies does not look far smaller than it is.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -81,6 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_scratch("table", rows)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the intermediate tables that it wrote on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return _write(compute(), path)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates during the same write."""
     observation = Observation()

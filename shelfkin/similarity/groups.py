@@ -41,7 +41,15 @@ def similar_groups(ids: DataFrame, vectors: Vectors, threshold: float) -> DataFr
 
 
 def connected_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every id its `group_id`, the lowest id that chains of `(id, rec_id)` links reach, and `group_size`.
+    """Give every id its `group_id`, the lowest id that chains of `(id, rec_id)` links reach, and `group_size`."""
+    reached = ids.join(lowest_reachable(links), "id", "left")
+    members = materialize(reached.select("id", F.coalesce("group_id", "id").alias("group_id")))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, "group_id").select("id", "group_id", "group_size")
+
+
+def lowest_reachable(links: DataFrame) -> DataFrame:
+    """Return `(id, group_id)` for each id from which chains of `(id, rec_id)` links reach a lower one: the lowest.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (SoCC 2014), which need few steps even for very long chains.
@@ -53,13 +61,8 @@ def connected_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
             edges.filter("high != low").distinct(), n_edges=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
         )
         if checksum == before:
-            break
+            return edges.toDF("id", "group_id")
         before, edges = checksum, _small_star(materialize(_large_star(edges)))
-    members = materialize(
-        ids.join(edges, F.col("id") == F.col("high"), "left").select("id", F.coalesce("low", "id").alias("group_id"))
-    )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, "group_id").select("id", "group_id", "group_size")
 
 
 def _lowest_neighbor(edges: DataFrame, key: str) -> DataFrame:
