@@ -13,7 +13,10 @@ from shelfkin.llm.bpe import Tokenizer, encode_documents
 from shelfkin.llm.exact_dedup import duplicate_groups
 from shelfkin.llm.language import LanguageModel
 from shelfkin.llm.mixing import Mix, cycling_weights
+from shelfkin.llm.page_diff import extract_main_text
+from shelfkin.llm.passage_dedup import dedup_passages
 from shelfkin.llm.secret_scan import BASE_RULES, find_secrets
+from shelfkin.llm.simhash import simhash_components
 from shelfkin.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -58,6 +61,12 @@ def token_digests(docs: DataFrame, tokenizer: Tokenizer, with_ids: bool = False)
     )
 
 
+def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the component of close fingerprints that it belongs to."""
+    components = simhash_components(read_documents(spark, sf_dir))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that learned from the documents that are not held out."""
     docs = read_documents(spark, sf_dir)
@@ -71,6 +80,18 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicate_groups(read_documents(spark, sf_dir)).withColumnRenamed("digest", "text_sha256")
 
 
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's main text, and the page that it was differenced against."""
+    texts = extract_main_text(spark.read.parquet(table_path(sf_dir, "pages")))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "partner_url", "n_shared_lines", "n_marked_lines")
+
+
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's passages of 50 or more words that others have too, and its text without the later copies."""
+    return dedup_passages(read_documents(spark, sf_dir)).withColumn("has_repeats", F.col("repeated_words") > 0)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     plan = Mix(read_documents(spark, sf_dir), cycling_weights(SOURCE_WEIGHTS)).plan()
