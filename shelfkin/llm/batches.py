@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from shelfkin.llm.workers import ship_library
+
 SLICE_BYTES = 1 << 20
 
 
@@ -21,6 +23,12 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES)
             yield batch
 
 
+def map_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for a function that needs this library."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def map_columns(
     rows: DataFrame,
     keep: Sequence[str | Column],
@@ -43,7 +51,7 @@ def map_columns(
             yield pa.RecordBatch.from_arrays(batch.columns[:n_kept] + arrays, result.names)
 
     selected = rows.select(*keep, *inputs)
-    return selected.toDF(*[f"c{place}" for place in range(len(selected.columns))]).mapInArrow(run, result)
+    return map_batches(selected.toDF(*[f"c{place}" for place in range(len(selected.columns))]), run, result)
 
 
 def map_groups(
@@ -58,7 +66,7 @@ def map_groups(
         for table in _whole_groups(batches, keys):
             yield from compute(table)
 
-    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return map_batches(rows.sortWithinPartitions(*keys), run, schema)
 
 
 def group_bounds(table: pa.Table, keys: Sequence[str]) -> list[int]:

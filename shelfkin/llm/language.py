@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.llm.batches import bounded_slices, map_columns
+from shelfkin.llm.batches import bounded_slices, map_batches, map_columns
 from shelfkin.llm.documents import text_bytes
+from shelfkin.llm.workers import ship_library
 from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import top_per_key
 from shelfkin.plans.workspace import materialize, scratch_scope
@@ -87,6 +88,7 @@ class LanguageModel:
         A text that is null or has no letter is `und` with score 0, as is every text if no language was learned.
         Tied languages are ambiguous, and the first by name is given.
         """
+        ship_library(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("struct<lang_pred:string,score:double,ambiguous:boolean>")
@@ -163,7 +165,7 @@ def _ngram_counts(examples: DataFrame, n_languages: int) -> np.ndarray:
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"cell": seen + (language << SLOT_BITS), "n": counts[seen]})
 
-    cells = examples.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = map_batches(examples, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_languages << SLOT_BITS, np.float32)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts.reshape(n_languages, -1)

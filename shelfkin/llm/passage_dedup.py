@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.llm.batches import bounded_slices, map_columns, map_groups
+from shelfkin.llm.batches import bounded_slices, map_batches, map_columns, map_groups
 from shelfkin.llm.documents import KEY, document_key, text_bytes
 from shelfkin.llm.joins import annotate, likely_in
 from shelfkin.llm.sparse_suffixes import Anchors, Minimisers, match_suffixes, run_hashes
@@ -65,7 +65,7 @@ def _matches(texts: DataFrame, minimisers: Minimisers, suffixes_per_anchor: int)
         held = lookup(likely_in(anchors, anchors_wanted, ["anchor"]), anchors_wanted, "anchor", counted_in="count")
         wanted = materialize(held.groupBy(*KEY).agg(F.collect_set("anchor").alias("wanted")))
         holders = likely_in(texts, wanted, KEY).select(*KEY, "text").dropDuplicates(KEY).join(wanted, KEY)
-        return holders.mapInArrow(partial(_describe_anchors, describe=describe, minimisers=minimisers), schema)
+        return map_batches(holders, partial(_describe_anchors, describe=describe, minimisers=minimisers), schema)
 
     is_crowded = F.col("count") > suffixes_per_anchor
     suffixes = around(shared.filter(~is_crowded), _suffixes, _SUFFIXES).repartition("anchor")
