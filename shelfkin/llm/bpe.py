@@ -8,28 +8,35 @@ remembers a bounded number of resolved pre-tokens, and nothing is shuffled.
 from base64 import b64decode
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import filterfalse, islice
+from itertools import islice, pairwise
 from pathlib import Path
 from struct import pack
+from typing import NamedTuple
 
 import numpy as np
-import regex
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from shelfkin.llm.batches import map_columns
 from shelfkin.llm.documents import text_bytes
 from shelfkin.llm.perfect_hash import PerfectHash
+from shelfkin.llm.pre_tokens import SAFE_CUT, character_classes, pre_token_bounds
 
-# The split pattern that the public byte-level vocabularies were made with.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# No pre-token runs from other characters into white space, so a long text can be cut there.
-_SAFE_CUT = regex.compile(r"\S(?=\s)")
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 20
 ID_BYTES = 4
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 1_300_000
+MAX_REMEMBERED_BYTES = 48
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
+class Encoding(NamedTuple):
+    """A text's token ids, and the characters and the tokens in each of its pre-tokens."""
+
+    ids: np.ndarray
+    piece_chars: np.ndarray
+    piece_tokens: np.ndarray
+
+
 class Tokenizer:
     """Encodes by `ranks`, which give each token's id and include all 256 single bytes. There are no special tokens."""
 
@@ -41,9 +48,10 @@ class Tokenizer:
         self._hash = PerfectHash(tokens)
         by_slot = [tokens[place] for place in self._hash.slots(tokens).argsort()]
         self._slots = [(token, pack("=i", ranks[token])) for token in by_slot]
-        self._tokens = np.full(max(ranks.values()) + 2, _REPLACEMENT, object)
-        self._tokens[list(ranks.values())] = np.array(tokens, object)
-        self._remembered: dict[str, bytes] = {}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_rank.get(rank, _REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.binary())
+        self._classes = character_classes()
+        self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
@@ -51,25 +59,50 @@ class Tokenizer:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([b"".join(self.packed_ids(pieces)) for pieces in pre_tokens(text)]), np.int32)
+    def encode(self, texts: Sequence[str]) -> list[Encoding]:
+        """Encode several texts at once, so that a pre-token is looked up once however often it occurs."""
+        joined, text_bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        blocks, start = [Encoding(*np.zeros((3, 0), np.int32))], 0
+        while start < len(joined):
+            cut = SAFE_CUT.search(joined, start + BLOCK_CHARS)
+            end = cut.end() if cut else len(joined)
+            inner_starts = text_bounds[(text_bounds > start) & (text_bounds < end)] - start
+            blocks.append(self._encode_block(joined[start:end], inner_starts))
+            start = end
+        ids, chars, tokens = map(np.concatenate, zip(*blocks))
+        piece_bounds = np.append(0, chars.cumsum()).searchsorted(text_bounds)
+        id_bounds = np.append(0, tokens.cumsum())
+        return [Encoding(ids[id_bounds[a] : id_bounds[b]], chars[a:b], tokens[a:b]) for a, b in pairwise(piece_bounds)]
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """Return the bytes of the tokens. An id outside the vocabulary gives U+FFFD."""
-        return b"".join(self._tokens[np.asarray(ids, np.int64).clip(-1, len(self._tokens) - 1)].tolist())
+        known = np.minimum(np.asarray(ids, np.int32).view(np.uint32), len(self._tokens) - 1)
+        return _content(self._tokens.take(known))[1].to_pybytes()
 
-    def packed_ids(self, pieces: Sequence[str]) -> list[bytes]:
+    def packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
         """Return the ids of each pre-token, `ID_BYTES` bytes apiece."""
         if len(self._remembered) > MAX_REMEMBERED:
             # Frequent pre-tokens are met early, so the older half is the one worth keeping.
             self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED // 2))
-        known = self._remembered
-        if fresh := list(set(filterfalse(known.__contains__, pieces))):
-            encoded = [piece.encode() for piece in fresh]
-            for piece, data, slot in zip(fresh, encoded, self._hash.slots(encoded).tolist()):
-                token, packed = self._slots[slot]
-                known[piece] = packed if token == data else self._merge(data)
-        return list(map(known.__getitem__, pieces))
+        found = list(map(self._remembered.get, pieces))
+        if fresh := [place for place, packed in enumerate(found) if packed is None]:
+            for place, slot in zip(fresh, self._hash.slots([pieces[place] for place in fresh]).tolist()):
+                piece, (token, packed) = pieces[place], self._slots[slot]
+                found[place] = packed if token == piece else self._merge(piece)
+                if len(piece) <= MAX_REMEMBERED_BYTES:
+                    self._remembered[piece] = found[place]
+        return found
+
+    def _encode_block(self, text: str, text_starts: np.ndarray) -> Encoding:
+        data = text.encode()
+        bounds = pre_token_bounds(np.frombuffer(text.encode("utf-32-le"), "<u4"), text_starts, self._classes)
+        # The bytes that continue a UTF-8 character are those below -64.
+        char_starts = np.flatnonzero(np.frombuffer(data + b" ", np.int8) >= -64)
+        buffers = [None, pa.py_buffer(char_starts[bounds]), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        resolved = pa.array(self.packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        sizes, packed = _content(resolved.take(pieces.indices))
+        return Encoding(np.frombuffer(packed, np.int32), np.diff(bounds).astype(np.int32), sizes // ID_BYTES)
 
     def _merge(self, data: bytes) -> bytes:
         """Join adjacent parts, lowest rank and then leftmost first. Parts are linked by their start offsets."""
@@ -94,16 +127,6 @@ class Tokenizer:
         return pack(f"={len(ids)}i", *ids)
 
 
-def pre_tokens(text: str) -> Iterator[list[str]]:
-    """Yield all pre-tokens in order, a block of text at a time."""
-    start = 0
-    while start < len(text):
-        cut = _SAFE_CUT.search(text, start + BLOCK_CHARS)
-        end = cut.end() if cut else len(text)
-        yield SPLIT_PATTERN.findall(text, start, end, concurrent=False)
-        start = end
-
-
 def encode_documents(
     docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str | Column] = ("doc_id",), round_trip: bool = False
 ) -> DataFrame:
@@ -115,8 +138,7 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: list[bytes]) -> Iterator[tuple]:
-        for text in texts:
-            ids = shared.value.encode(text.decode(errors="replace"))
+        for ids, *_ in shared.value.encode([text.decode(errors="replace") for text in texts]):
             yield (ids, shared.value.decode(ids)) if round_trip else (ids,)
 
     schema = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
@@ -132,3 +154,10 @@ def decode_documents(rows: DataFrame, tokenizer: Tokenizer, keep: Sequence[str |
             yield (shared.value.decode([-1 if token is None else token for token in ids or ()]),)
 
     return map_columns(rows, keep, ["ids"], "decoded binary", decode)
+
+
+def _content(values: pa.BinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """Return the sizes of a fresh array's values, and all of them end to end."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1)
+    return np.diff(bounds), data[: bounds[-1]]

@@ -5,18 +5,19 @@ the tokens below it. An edit finds its leaf by the character sums, splits the te
 until a pre-token ends where an old leaf did, and updates the sums above the leaves that it replaced.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.llm.batches import map_columns
-from shelfkin.llm.bpe import ID_BYTES, SPLIT_PATTERN, Tokenizer, pre_tokens
+from shelfkin.llm.bpe import ID_BYTES, Encoding, Tokenizer
 from shelfkin.llm.documents import text_bytes
 from shelfkin.llm.joins import annotate
+from shelfkin.llm.pre_tokens import SPLIT_PATTERN
 from shelfkin.plans.workspace import materialize
 
 LEAF_PIECES = 16
@@ -35,8 +36,8 @@ class SegmentTree:
     tokens: list[int]
 
     @classmethod
-    def of_text(cls, text: str, tokenizer: Tokenizer) -> "SegmentTree":
-        chars, tokens = _leaves(pre_tokens(text), LEAF_PIECES, tokenizer)
+    def of(cls, encoding: Encoding) -> "SegmentTree":
+        chars, tokens = _leaves(encoding.piece_chars, LEAF_PIECES), _leaves(encoding.piece_tokens, LEAF_PIECES)
         return cls(_with_sums(chars), _with_sums(tokens))
 
     @property
@@ -72,8 +73,9 @@ class SegmentTree:
     def _replace_leaves(self, low: int, high: int, pieces: list[str], tokenizer: Tokenizer) -> None:
         """Deal `pieces` over the leaves from `low` up to `high`. The tree is widened if they would overfill them."""
         per_leaf = max(-(-len(pieces) // (high - low)), 1)
-        leaves = _leaves([pieces], per_leaf if per_leaf <= MAX_LEAF_PIECES else LEAF_PIECES, tokenizer)
-        for sums, values in zip((self.chars, self.tokens), leaves):
+        tokens = [len(packed) // ID_BYTES for packed in tokenizer.packed_ids([piece.encode() for piece in pieces])]
+        for sums, sizes in ((self.chars, [len(piece) for piece in pieces]), (self.tokens, tokens)):
+            values = _leaves(sizes, per_leaf if per_leaf <= MAX_LEAF_PIECES else LEAF_PIECES)
             if len(values) > high - low:
                 sums[:] = _with_sums(list(filter(None, sums[len(sums) // 2 : low] + values + sums[high:])))
             else:
@@ -102,7 +104,7 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     inputs = [text_bytes(), tree or F.lit(None).cast(TREE), edits or F.lit(None).cast(EDITS)]
     schema = f"text string, tree {TREE}, n_tokens_before long, n_tokens long, n_reencoded_chars long"
-    return map_columns(docs, keep, inputs, schema, lambda *columns: map(_count, *columns, repeat(shared.value)))
+    return map_columns(docs, keep, inputs, schema, lambda *columns: _count(*columns, shared.value))
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -117,9 +119,14 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: Tokenizer) -> D
     return count_tokens(rows, tokenizer, edits="edits", tree="tree")
 
 
-def _count(data: bytes, stored: dict | None, edits: list[dict | None] | None, tokenizer: Tokenizer) -> tuple:
-    text = data.decode(errors="replace")
-    tree = SegmentTree(**stored) if stored else SegmentTree.of_text(text, tokenizer)
+def _count(data: list[bytes], trees: list[dict | None], edits: list, tokenizer: Tokenizer) -> Iterator[tuple]:
+    texts = [text.decode(errors="replace") for text in data]
+    encodings = iter(tokenizer.encode([text for text, stored in zip(texts, trees) if not stored]))
+    for text, stored, own_edits in zip(texts, trees, edits):
+        yield _edited(text, SegmentTree(**stored) if stored else SegmentTree.of(next(encodings)), own_edits, tokenizer)
+
+
+def _edited(text: str, tree: SegmentTree, edits: list[dict | None] | None, tokenizer: Tokenizer) -> tuple:
     before, reencoded = tree.n_tokens, 0
     for edit in edits or ():
         if edit and edit["start"] is not None and edit["end"] is not None:
@@ -130,14 +137,9 @@ def _count(data: bytes, stored: dict | None, edits: list[dict | None] | None, to
     return text, (tree.chars, tree.tokens), before, tree.n_tokens, reencoded
 
 
-def _leaves(blocks: Iterable[list[str]], per_leaf: int, tokenizer: Tokenizer) -> tuple[list[int], list[int]]:
-    """Return the characters and the tokens in each run of `per_leaf` pre-tokens."""
-    chars, tokens = [], []
-    for pieces in blocks:
-        ids, starts = tokenizer.packed_ids(pieces), range(0, len(pieces), per_leaf)
-        chars += [len("".join(pieces[start : start + per_leaf])) for start in starts]
-        tokens += [len(b"".join(ids[start : start + per_leaf])) // ID_BYTES for start in starts]
-    return chars, tokens
+def _leaves(sizes: Sequence[int], per_leaf: int) -> list[int]:
+    """Add up each run of `per_leaf` pre-tokens."""
+    return np.add.reduceat(np.asarray(sizes, np.int64), np.arange(0, len(sizes), per_leaf)).tolist()
 
 
 def _with_sums(leaves: list[int]) -> list[int]:

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from shelfkin.llm.bpe import SPLIT_PATTERN, Tokenizer
+from shelfkin.llm.bpe import Tokenizer
+from shelfkin.llm.pre_tokens import SPLIT_PATTERN
 from shelfkin.llm.queries import RANK_FILE, default_tokenizer
 
 

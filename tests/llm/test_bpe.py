@@ -11,10 +11,12 @@ from hypothesis import strategies as st
 from shelfkin.llm import bpe, queries
 from shelfkin.llm.bpe import Tokenizer, decode_documents, encode_documents
 from shelfkin.llm.perfect_hash import PerfectHash
+from shelfkin.llm.pre_tokens import SPLIT_PATTERN
 from tests.llm.corpus import bag, documents, odd_rows, sample, with_clashes
 from tests.support import data_folder
 
 TRICKY = list("al'sre 1²!\n\t\x1c\x85 　é中😀") + ["  ", "'ll", "<|endoftext|>", " the"]
+TEXTS = st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.lists(st.sampled_from(TRICKY)).map("".join)
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 3, 64, 5000])
@@ -31,18 +33,20 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.lists(st.sampled_from(TRICKY)).map("".join))
-def test_any_text_is_encoded_like_tiktoken(tokenizer, public_encoder, text):
-    ids = tokenizer.encode(text)
-    assert ids.tolist() == public_encoder.encode_ordinary(text)
-    assert tokenizer.decode(ids) == text.encode()
+@given(st.lists(TEXTS, max_size=5))
+def test_any_texts_are_encoded_like_tiktoken(tokenizer, public_encoder, texts):
+    for text, encoding in zip(texts, tokenizer.encode(texts), strict=True):
+        assert encoding.piece_chars.tolist() == [len(piece) for piece in SPLIT_PATTERN.findall(text)]
+        assert encoding.ids.tolist() == public_encoder.encode_ordinary(text)
+        assert tokenizer.decode(encoding.ids) == text.encode()
 
 
 def test_blocks_and_forgetting_change_nothing(monkeypatch, tokenizer, public_encoder):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 7)
     monkeypatch.setattr(bpe, "MAX_REMEMBERED", 10)
-    text = "".join(random.Random(1).choices(TRICKY, k=5000)) + "ab" * 20_000
-    assert tokenizer.encode(text).tolist() == public_encoder.encode_ordinary(text)
+    choose = random.Random(1)
+    texts = ["".join(choose.choices(TRICKY, k=choose.randint(0, 12))) for _ in range(3000)] + ["ab" * 20_000]
+    assert [ids.tolist() for ids, *_ in tokenizer.encode(texts)] == list(map(public_encoder.encode_ordinary, texts))
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

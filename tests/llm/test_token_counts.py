@@ -21,7 +21,7 @@ def test_random_edits_keep_every_sum_right(monkeypatch, tokenizer, public_encode
     choose = random.Random(leaf_pieces)
     for _ in range(60):
         text = "".join(choose.choices(PIECES, k=choose.choice([0, 1, 5, 150])))
-        tree = SegmentTree.of_text(text, tokenizer)
+        tree = SegmentTree.of(*tokenizer.encode([text]))
         for _ in range(40):
             start = choose.choice([0, len(text), *choose.choices(range(len(text) + 1), k=6)])
             end = min(start + choose.choice([0, 0, 1, 2, 10, 200]), len(text))
