@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfkin.analytics.history import RatingConflictError, rating_conflicts
-from shelfkin.jobs import deliveries, models, queues, serving, updates
+from shelfkin.jobs import deliveries, models, queues, serving, storage, updates
 from shelfkin.jobs.deliveries import Delivery
 from shelfkin.jobs.library import read_library, stored_table
 from shelfkin.operators.messages import catalog_rows, good_messages, rating_rows
@@ -177,6 +177,12 @@ def tables(spark: SparkSession, folder: str) -> None:
         print(name, *snapshot.paths(name), sep="\t")
 
 
+def superseded(spark: SparkSession, folder: str) -> None:
+    """Print the part folders that hold only replaced tables or cleared messages, and so can be deleted."""
+    for path in storage.superseded_parts(spark, folder).values():
+        print(path)
+
+
 COMMANDS: tuple[Callable[..., None], ...] = (
     start_content,
     start_ratings,
@@ -196,6 +202,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     serve_stream,
     query,
     tables,
+    superseded,
 )
 
 

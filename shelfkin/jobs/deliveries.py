@@ -30,11 +30,19 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, layout: Layout) -> "Delivery":
-        """Read a folder of delivered files, or the newest export if the folder is one that jobs publish to."""
+        """Read a folder of delivered files, or the newest export if the folder is one that jobs publish to.
+
+        A table published with the files is read in their place. It also knows when a repeated row first arrived, and
+        such a row is delivered at both its first and its last arrival.
+        """
         published = Snapshot.open(spark, folder)
         if not published.version:
             return cls.from_lines(delimited.read_lines(spark, folder), layout)
-        rows = delimited.read_written_files(spark, layout, published.paths(layout.files)[0])
+        if layout.table in published:
+            arrivals = F.explode(F.array_distinct(F.array("first_seq", "seq")))
+            rows = published.read(layout.table).select(arrivals.alias("seq"), *layout.columns)
+        else:
+            rows = delimited.read_written_files(spark, layout, published.paths(layout.files)[0])
         return cls(layout, rows, no_rows(spark, delimited.REJECTED_SCHEMA))
 
     def report_rejected(self, folder: str) -> None:

@@ -3,6 +3,7 @@
 The centres are a table with a row per term, so no part of the vocabulary has to be left out or broadcast.
 """
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ class Themes:
     ) -> tuple["Themes", DataFrame]:
         """Return the themes and their members `(id, cluster_id, similarity)`.
 
-        Books move to their nearest centre until the `settled` share of them is there already.
+        Books move to their nearest centre until the `settled` share of them is there already. If that takes
+        more than `max_steps`, a warning says how far they came.
         """
         weights = materialize(model.weights.select("id", "feature", "weight", F.xxhash64("term").alias("label")))
         members = materialize(_first_guess(weights, k))
@@ -47,6 +49,8 @@ class Themes:
             if measured["at_home"] is None or measured["at_home"] >= settled:
                 break
             members = compared.select("id", F.col("nearest").alias("cluster_id"))
+        else:
+            warnings.warn(f"After {max_steps} steps only {measured['at_home']:.1%} of the books have settled.")
         return themes, compared.select("id", "cluster_id", F.get("similarities", "cluster_id").alias("similarity"))
 
     def assign(self, books: DataFrame) -> DataFrame:

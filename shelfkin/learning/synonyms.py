@@ -1,20 +1,21 @@
 """Tag words that mean nearly the same: they keep the same company, yet stand in for each other.
 
-A word's company is the words near it in the tags, and the books that are rated like the books it describes. Each
-word becomes a vector of positive pointwise mutual information over that company, and the exact cosine search
-of the content model finds the closest ones.
+A word's company is the other words of its books, and the books that are rated like its books. Each word becomes a
+vector of positive pointwise mutual information over all of that company, and the exact cosine search of the rating
+model, which takes vectors of any length, finds the closest ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.functions.text import tokenize
+from shelfkin.functions.numbers import round_score
+from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
+from shelfkin.plans.ordering import with_position
 from shelfkin.plans.sizing import spread
-from shelfkin.plans.skew import lookup, top_per_key
+from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_measured
-from shelfkin.similarity.lists import entries
-from shelfkin.similarity.search import nearest
-from shelfkin.similarity.vectors import Vectors, feature_statistics
+from shelfkin.similarity.baskets import Baskets
+from shelfkin.similarity.lists import related_entries
 
 # Raising context counts to this power keeps rare contexts from dominating (Levy, Goldberg and Dagan, 2015).
 CONTEXT_SMOOTHING = 0.75
@@ -22,64 +23,47 @@ CONTEXT_SMOOTHING = 0.75
 MAX_SHARE_TOGETHER = 0.5
 
 
-def tag_synonyms(
-    catalog: DataFrame,
-    rating_lists: DataFrame,
-    k: int = 5,
-    shortlist: int = 25,
-    window: int = 5,
-    min_books: int = 3,
-    contexts_per_word: int = 32,
-) -> DataFrame:
-    """Return `(term, rank, synonym, similarity, n_together)`: up to `k` substitutes among a word's closest words."""
-    texts = materialize(spread(catalog, "id").select("id", F.array_distinct(tokenize(F.col("tags"))).alias("words")))
-    usages = texts.select("id", "words", F.posexplode("words").alias("place", "term"))
-    words = materialize(
-        usages.groupBy("term")
-        .agg(F.count("*").alias("n_books"))
-        .filter(F.col("n_books") >= min_books)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    nearby = materialize(
-        usages.withColumn("step", F.explode(F.array_remove(F.sequence(F.lit(-window), F.lit(window)), 0)))
-        .groupBy("term", F.get("words", F.col("place") + F.col("step")).alias("synonym"))
-        .agg(F.count("*").alias("n_together"))
-        .dropna()
+def tag_synonyms(catalog: DataFrame, rating_lists: DataFrame, k: int = 5) -> DataFrame:
+    """Return `(term, rank, synonym, similarity, n_together)`: each word's `k` closest words that are no companions.
+
+    Every word takes part, however rare. `n_together` counts the books that hold both words.
+    """
+    usages = materialize(count_terms(catalog, SINGLE_WORDS).select(F.col("id").alias("book"), "term"))
+    words = with_position(usages.groupBy("term").agg(F.count("*").alias("n_books")), ["term"])
+    words = materialize(words.withColumnRenamed("position", "id"))
+    numbered = spread(lookup(usages, words, "term", counted_in="n_books"), "book")
+    books = materialize(numbered.groupBy("book").agg(F.collect_list(F.struct("id", "n_books")).alias("words")))
+    together = materialize(
+        books.select(F.inline("words"), "words")
+        .select("id", "n_books", F.inline("words").alias("rec_id", "rec_books"))
+        .filter("id != rec_id")
+        .groupBy("id", "rec_id")
+        .agg(F.count("*").alias("n_together"), F.min(F.least("n_books", "rec_books")).alias("n_rarer"))
     )
     rated_alike = (
-        texts.join(rating_lists, "id")
-        .select(F.explode("words").alias("term"), "rec_ids")
-        .select("term", F.explode("rec_ids").alias("rec_id"))
-        .groupBy("term", F.xxhash64("rec_id").alias("feature"))
+        books.join(rating_lists.select(F.col("id").alias("book"), "rec_ids"), "book")
+        .select(F.explode("words.id").alias("id"), "rec_ids")
+        .select("id", F.explode("rec_ids").alias("book"))
+        .groupBy("id", F.xxhash64("book").alias("feature"))
         .count()
     )
-    company = rated_alike.union(nearby.select("term", F.xxhash64("synonym"), "n_together"))
-    vectors = _context_vectors(lookup(company.filter(F.col("count") > 1), words, "term"), contexts_per_word)
+    values = _information(materialize(rated_alike.union(together.drop("n_rarer"))))
+    vectors = values.groupBy("id").agg(F.count("*").alias("n_cells"), F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    companions = together.filter(F.col("n_together") > MAX_SHARE_TOGETHER * F.col("n_rarer"))
+    lists = Baskets.prepare(values, materialize(vectors)).nearest(k, round_score, excluded=companions)
 
-    close = entries(nearest(vectors, shortlist).join(words, "id")).drop("rank")
-    substitutes = (
-        lookup(materialize(close), words.toDF("synonym", "synonym_books", "rec_id"), "rec_id")
-        .join(nearby, ["term", "synonym"], "left")
-        .fillna(0, "n_together")
-        .filter(F.col("n_together") <= MAX_SHARE_TOGETHER * F.least("n_books", "synonym_books"))
-    )
-    return top_per_key(substitutes, "term", [F.desc("score"), "synonym"], k).select(
-        "term", "rank", "synonym", F.col("score").alias("similarity"), "n_together"
-    )
+    found = materialize(related_entries(lists)).join(together, ["id", "rec_id"], "left").fillna(0, "n_together")
+    named = lookup(found.join(words, "id"), words.selectExpr("id as rec_id", "term as synonym"), "rec_id")
+    return named.select("term", "rank", "synonym", F.col("score").alias("similarity"), "n_together")
 
 
-def _context_vectors(company: DataFrame, contexts_per_word: int) -> Vectors:
-    """Turn counts per `(id, feature)` into unit-length vectors over each word's most telling contexts."""
-    company = materialize(company.select("id", "feature", "count"))
+def _information(company: DataFrame) -> DataFrame:
+    """Turn counts per `(id, feature)` into the `value` of each context that a word has more often than by chance."""
     word_totals = materialize(company.groupBy("id").agg(F.sum("count").alias("word_total")))
     context_totals, measured = materialize_measured(
         company.groupBy("feature").agg(F.pow(F.sum("count"), CONTEXT_SMOOTHING).alias("context_total")),
         total=F.sum("context_total"),
     )
     information = F.log(F.col("count") * (measured["total"] or 0.0) / (F.col("word_total") * F.col("context_total")))
-    scored = lookup(lookup(company, word_totals, "id"), context_totals, "feature").withColumn("value", information)
-    evidence = F.col("count") * F.col("value")
-    telling = top_per_key(scored.filter(evidence > 0), "id", [evidence.desc(), "feature"], contexts_per_word)
-    length = F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("id")))
-    weights = materialize(telling.select("id", "feature", (F.col("value") / length).alias("weight")))
-    return Vectors.gather(lookup(weights, weights.groupBy("feature").agg(*feature_statistics()), "feature"))
+    scored = lookup(lookup(company, word_totals, "id"), context_totals, "feature")
+    return materialize(scored.select("id", "feature", information.alias("value")).filter("value > 0"))

@@ -1,16 +1,18 @@
-"""Predicting a book's mean rating from its tags alone, by ridge regression on its TF-IDF weights."""
+"""Predicting a book's mean rating from its tags alone, by ridge regression on its TF-IDF weights.
+
+The coefficients are a table with a row per term, so no term has to be left out, share a slot or be broadcast.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.learning.features import assign_slots, slot_count, with_features
 from shelfkin.learning.holdout import positive_cells
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import Vocabulary
-from shelfkin.plans.workspace import materialize
+from shelfkin.plans.skew import lookup
+from shelfkin.plans.workspace import materialize, materialize_measured
 from shelfkin.sources.store import Draft, Snapshot
 
 # Books whose id is a multiple of this are predicted like all others, but their labels are kept for testing.
@@ -34,42 +36,70 @@ def label_books(catalog: DataFrame, ratings: DataFrame, min_raters: int = 5) ->
 
 @dataclass(frozen=True)
 class TagRegression:
+    """`coefficients` has `(feature, holders, coefficient)` for every term of a book that was learned from."""
+
     vocabulary: Vocabulary
-    slots: DataFrame
-    regression: LinearRegressionModel
+    coefficients: DataFrame
+    intercept: float
 
     @classmethod
-    def fit(
-        cls, model: ContentModel, labels: DataFrame, penalty: float = 0.5, max_slots: int = 2**18
-    ) -> "TagRegression":
-        """Learn from `(id, mean_rating)` rows, of which there must be at least one."""
-        slots = assign_slots(model.vocabulary.terms, max_slots)
+    def fit(cls, model: ContentModel, labels: DataFrame, penalty: float = 0.5, steps: int = 10) -> "TagRegression":
+        """Learn from `(id, mean_rating)` rows, of which there must be at least one.
+
+        Takes `steps` of conjugate gradients on the dual problem, whose unknown is the `pull` of each book on its terms.
+        """
         weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")), fitted=True)
-        examples = materialize(with_features(labels, weights, slots, slot_count(slots)))
-        learner = LinearRegression(
-            labelCol="mean_rating",
-            predictionCol="predicted",
-            regParam=penalty / examples.count(),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=15,
-        )
-        return cls(model.vocabulary, slots, learner.fit(examples))
+        weights = materialize(weights.select("id", "feature", "holders", "weight"))
+        (intercept,) = labels.agg(F.avg("mean_rating")).first()
+        error = F.col("mean_rating") - intercept
+        books = labels.select("id", F.lit(0.0).alias("pull"), error.alias("error"), error.alias("direction"))
+        for _ in range(steps):
+            books = _descend(books, weights, penalty)
+        return cls(model.vocabulary, _onto_terms(books, "pull", weights), intercept)
 
     def predict(self, books: DataFrame) -> DataFrame:
         """Add `predicted` to rows of `(id, tags)` with cleaned tags; the books need not have been seen before."""
-        examples = with_features(books, self.vocabulary.weigh(books), self.slots, self.regression.numFeatures)
-        return self.regression.transform(examples).drop("features")
+        scored = books.join(_onto_books(self.coefficients, self.vocabulary.weigh(books)), "id", "left")
+        return scored.select(*books.columns, (self.intercept + F.coalesce("effect", F.lit(0.0))).alias("predicted"))
 
     def save(self, folder: str) -> None:
-        draft = Draft.open(self.slots.sparkSession, folder)
+        draft = Draft.open(self.coefficients.sparkSession, folder)
         self.vocabulary.save(draft)
-        draft.write("slots", self.slots)
-        self.regression.save(draft.reserve("regression"))
+        draft.write("coefficients", self.coefficients)
+        draft.notes["intercept"] = self.intercept
         draft.publish()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TagRegression":
         saved = Snapshot.open(spark, folder)
-        regression = LinearRegressionModel.load(saved.paths("regression")[0])
-        return cls(Vocabulary.load(saved), saved.read("slots"), regression)
+        return cls(Vocabulary.load(saved), saved.read("coefficients"), saved.notes["intercept"])
+
+
+def _descend(books: DataFrame, weights: DataFrame, penalty: float) -> DataFrame:
+    """One step of conjugate gradients. All its inner products are taken while its one table of books is written."""
+    error, direction, change = F.col("error"), F.col("direction"), F.col("change")
+    effects = _onto_books(materialize(_onto_terms(books, "direction", weights)), weights)
+    books, dots = materialize_measured(
+        books.join(effects, "id", "left").withColumn("change", F.coalesce("effect", F.lit(0.0)) + penalty * direction),
+        error=F.sum(error * error),
+        curvature=F.sum(direction * change),
+        change=F.sum(change * change),
+    )
+    length = dots["error"] / dots["curvature"] if dots["curvature"] else 0.0
+    momentum = max(length * length * dots["change"] / dots["error"] - 1, 0.0) if dots["error"] else 0.0
+    error = error - length * change
+    stepped = books.select("id", F.col("pull") + length * direction, error, error + momentum * direction)
+    return stepped.toDF("id", "pull", "error", "direction")
+
+
+def _onto_terms(books: DataFrame, value: str, weights: DataFrame) -> DataFrame:
+    coefficient = F.sum(F.col("weight") * F.col(value)).alias("coefficient")
+    return weights.join(books, "id").groupBy("feature").agg(F.max("holders").alias("holders"), coefficient)
+
+
+def _onto_books(coefficients: DataFrame, weights: DataFrame) -> DataFrame:
+    # Adding in sorted order gives equal vectors bit-for-bit equal sums.
+    parts = F.sort_array(F.collect_list(F.col("weight") * F.col("coefficient")))
+    effect = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+    known = lookup(weights.select("id", "feature", "weight"), coefficients, "feature", counted_in="holders")
+    return known.groupBy("id").agg(effect.alias("effect"))

@@ -1,57 +1,54 @@
-"""Topics of the tag words, by MLlib's online latent Dirichlet allocation."""
+"""Topics of the tag words, by probabilistic latent semantic analysis (Hofmann, SIGIR 1999).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+The topics are a table with a row per word, so every word keeps its own weights and nothing is broadcast. Each step
+reads every book: it fits the book's mix to the current topics, and then shares the book's words out among them.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.learning.features import assign_slots, slot_count, with_features
+from shelfkin.learning.dense import weighted_sum
 from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
-from shelfkin.plans.sizing import spread
-from shelfkin.plans.skew import lookup
-from shelfkin.plans.workspace import materialize, materialize_counted
+from shelfkin.plans.skew import lookup, top_per_key
+from shelfkin.plans.workspace import materialize, materialize_measured, scratch_scope
 from shelfkin.sources.store import Draft, Snapshot
 
+WORD_WEIGHTS = "word_weights"
 TOPIC_TERMS = "topic_terms"
 BOOK_TOPICS = "book_topics"
+STEPS_PER_MIX = 20
+# Keeps every word possible in every topic.
+PSEUDO_COUNT = 1e-4
 
 
-def learn_topics(
-    catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, max_slots: int = 2**15
-) -> Snapshot:
-    """Publish the model, each topic's heaviest words (`TOPIC_TERMS`) and each book's mix of topics (`BOOK_TOPICS`).
+def learn_topics(catalog: DataFrame, folder: str, k: int = 20, terms_per_topic: int = 10, steps: int = 12) -> Snapshot:
+    """Publish every word's weight in each topic, each topic's heaviest words, and each book's mix of topics.
 
-    A book that shares no word with another has no mix.
+    Every book that has a word gets a mix, and its `k` shares add up to 1.
     """
-    words = materialize(count_terms(catalog, SINGLE_WORDS).withColumnRenamed("occurrences", "weight"))
     draft = Draft.open(catalog.sparkSession, folder)
-    slots = draft.write("slots", assign_slots(words.groupBy("term").agg(F.count("*").alias("holders")), max_slots))
-    books = lookup(words, slots, "term", "semi").select("id").distinct()
-    counts, n_books = materialize_counted(spread(with_features(books, words, slots, slot_count(slots)), "id"))
-    if not n_books:
-        draft.create(TOPIC_TERMS, "topic_id int, rank int, term string, weight double")
-        draft.create(BOOK_TOPICS, "id long, mix array<double>")
-        return draft.publish()
-
-    # Tag lists are short and have few topics each, hence the low concentration. Training sees each book about 5 times.
-    learner = LDA(k=k, maxIter=20, subsamplingRate=0.25, learningOffset=4.0, docConcentration=[0.05], seed=1)
-    model = learner.setOptimizeDocConcentration(False).fit(counts)
-    model.save(draft.reserve("lda"))
-    described = model.describeTopics(terms_per_topic).select(
-        F.col("topic").alias("topic_id"), "termWeights", F.posexplode("termIndices").alias("index", "slot")
-    )
-    draft.write(
-        TOPIC_TERMS,
-        described.join(slots.filter("namesake"), "slot").select(
-            "topic_id", (F.col("index") + 1).alias("rank"), "term", F.get("termWeights", "index").alias("weight")
-        ),
-    )
-    draft.write(BOOK_TOPICS, model.transform(counts).select("id", vector_to_array("topicDistribution").alias("mix")))
+    with scratch_scope(catalog.sparkSession):
+        words = materialize(count_terms(catalog, SINGLE_WORDS).select("id", "term", "occurrences"))
+        noise = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda topic: 1 + F.xxhash64("term", topic) / 2.0**63)
+        topics = _topics(words.withColumn("shares", noise), k)
+        for _ in range(steps):
+            uses = _fitted_books(words, topics, k).select(F.posexplode("words").alias("place", "word"), "shares")
+            topics = _topics(uses.select("word.*", F.slice("shares", F.col("place") * k + 1, k).alias("shares")), k)
+
+        topics = draft.write(WORD_WEIGHTS, topics)
+        weights = topics.select("term", F.posexplode("weights").alias("topic_id", "weight"))
+        heaviest = top_per_key(weights, "topic_id", [F.desc("weight"), "term"], terms_per_topic)
+        draft.write(TOPIC_TERMS, heaviest.select("topic_id", "rank", "term", "weight"))
+        draft.write(BOOK_TOPICS, _fitted_books(words, topics, k).select("id", "mix"))
     return draft.publish()
 
 
-def describe(topics: Snapshot, min_share: float = 0.05) -> DataFrame:
-    """Return each book's main topics as `(id, rank, topic_id, share, topic_terms)`; its first is always listed."""
+def describe(topics: Snapshot) -> DataFrame:
+    """Return every book's whole mix as `(id, rank, topic_id, share, topic_terms)`, the largest share first."""
     names = (
         topics.read(TOPIC_TERMS)
         .groupBy("topic_id")
@@ -62,7 +59,43 @@ def describe(topics: Snapshot, min_share: float = 0.05) -> DataFrame:
         topics.read(BOOK_TOPICS)
         .select("id", F.posexplode(F.sort_array(shares, asc=False)).alias("index", "topic"))
         .select("id", (F.col("index") + 1).alias("rank"), "topic.*")
-        .filter((F.col("share") >= min_share) | (F.col("rank") == 1))
         .join(F.broadcast(names), "topic_id")
         .select("id", "rank", "topic_id", "share", "topic_terms")
     )
+
+
+def _topics(uses: DataFrame, k: int) -> DataFrame:
+    """Add up the words' `shares` into `(term, holders, weights)`, where each topic's weights add up to 1."""
+    counts, totals = materialize_measured(
+        uses.groupBy("term").agg(F.count("*").alias("holders"), weighted_sum("shares", "occurrences", k).alias("n")),
+        **{f"topic_{topic}": F.expr(f"sum(n[{topic}] + {PSEUDO_COUNT})") for topic in range(k)},
+    )
+    divisors = F.lit([totals[f"topic_{topic}"] or 1.0 for topic in range(k)])
+    weights = F.zip_with("n", divisors, lambda count, total: (count + PSEUDO_COUNT) / total)
+    return counts.select("term", "holders", weights.alias("weights"))
+
+
+def _fitted_books(words: DataFrame, topics: DataFrame, k: int) -> DataFrame:
+    """Return each book's `words`, its `mix`, and in `shares` how each of the words in turn divides among the topics."""
+
+    def as_lists(values: np.ndarray, row_bounds: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(row_bounds * k, pa.int32()), values.ravel())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["weights"].value_lengths().to_numpy()
+            bounds, weights = np.append(0, sizes.cumsum()), batch["weights"].flatten(True).to_numpy().reshape(-1, k)
+            occurrences = batch["words"].flatten().field("occurrences").to_numpy()[:, None]
+            mixes = np.ones((len(sizes), k))
+            for _ in range(STEPS_PER_MIX):
+                shares = weights * mixes.repeat(sizes, axis=0)
+                shares /= shares.sum(axis=1, keepdims=True)
+                mixes = np.add.reduceat(shares * occurrences, bounds[:-1])
+            mixes = as_lists(mixes / mixes.sum(axis=1, keepdims=True), np.arange(len(bounds)))
+            columns = [batch["id"], batch["words"], mixes, as_lists(shares, bounds)]
+            yield pa.record_batch(columns, ["id", "words", "mix", "shares"])
+
+    entries = F.collect_list(F.struct(F.struct("term", "occurrences").alias("word"), "weights"))
+    books = lookup(words, topics, "term", counted_in="holders").groupBy("id").agg(entries.alias("entries"))
+    schema = "id long, words array<struct<term:string,occurrences:long>>, mix array<double>, shares array<double>"
+    return books.selectExpr("id", "entries.word as words", "entries.weights as weights").mapInArrow(fit, schema)

@@ -55,7 +55,10 @@ def map_columns(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[pa.Table], Iterable[pa.RecordBatch]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: StructType | str,
+    compute: Callable[[pa.Table], Iterable[pa.RecordBatch]],
 ) -> DataFrame:
     """Call `compute` on tables of whole groups, many small groups at a time.
 

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from shelfkin.llm.forest import find, unite
+
 FAN_OUT = 4
 FRONTIER_ROWS = 1 << 15
 
@@ -53,12 +55,8 @@ class GrayIndex:
         """Return, for each of `fingerprints`, the same one member of its group of chained close fingerprints."""
         parents = np.arange(len(self.fingerprints))
         for left, right in self.close_pairs(max_distance):
-            while len(left):
-                left, right = _find(parents, left), _find(parents, right)
-                apart = left != right
-                left, right = left[apart], right[apart]
-                np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        return self.fingerprints[_find(parents, np.arange(len(parents)))]
+            unite(parents, left, right)
+        return self.fingerprints[find(parents, np.arange(len(parents)))]
 
     def _descend(
         self, level: int, askers: np.ndarray, parents: np.ndarray, spent: np.ndarray, max_distance: int
@@ -71,11 +69,3 @@ class GrayIndex:
         spent = spent[rows] + np.bitwise_count(differing)
         alive = (spent <= max_distance) & (differing & self.equal_mask == 0)
         return askers[alive], nodes[alive], spent[alive]
-
-
-def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Follow `parents` to the roots, and point the nodes straight at them."""
-    found = parents[nodes]
-    while ((above := parents[found]) != found).any():
-        parents[nodes] = found = above
-    return found

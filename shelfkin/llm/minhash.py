@@ -11,10 +11,11 @@ from xxhash import xxh32_intdigest
 
 from shelfkin.llm.batches import map_columns
 from shelfkin.llm.documents import text_bytes
-from shelfkin.llm.words import shingle_hashes
+from shelfkin.llm.words import run_hashes, word_hashes
 
 # A fingerprint keeps the low 16 bits of each minimum (Li and König, WWW 2010).
 VALUE = np.dtype("<u2")
+SHINGLES_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,17 @@ class MinHasher:
     def fingerprint(self, text: bytes) -> bytes:
         factors, offsets = self._coefficients
         minima = np.full(self.n_permutations, 2**32 - 1, np.uint32)
-        for hashes in shingle_hashes(text, self.shingle_words):
-            permuted = factors * hashes.astype(np.uint32)
+        hashes = (self._shingles(text) >> 32).astype(np.uint32)
+        for start in range(0, len(hashes), SHINGLES_PER_BLOCK):
+            permuted = factors * hashes[start : start + SHINGLES_PER_BLOCK]
             permuted += offsets
             np.minimum(minima, permuted.min(axis=1), out=minima)
         return minima.astype(VALUE).tobytes()
 
     def shingle_set(self, text: bytes) -> np.ndarray:
         """Return the distinct 64-bit shingle hashes in order."""
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *shingle_hashes(text, self.shingle_words)]))
+        hashes = np.sort(self._shingles(text))
+        return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
     def likeness(self, left: str | Column, right: str | Column) -> Column:
         """The share of permutations on which two fingerprints agree, which estimates the Jaccard similarity."""
@@ -45,6 +48,10 @@ class MinHasher:
         equal = F.filter(starts, lambda start: F.substring(left, start, size) == F.substring(right, start, size))
         return F.size(equal) / self.n_permutations
 
+    def _shingles(self, text: bytes) -> np.ndarray:
+        words = word_hashes(text.lower())
+        return run_hashes(words, min(self.shingle_words, max(len(words), 1)))
+
     @cached_property
     def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         drawn = [xxh32_intdigest(str(number).encode(), self.seed) for number in range(2 * self.n_permutations)]

@@ -1,57 +1,27 @@
 """Classes of near duplicates: MinHash bands propose links, and the Jaccard similarity of the texts decides.
 
-Equal texts become one node, and nodes that agree on a band of their fingerprints share a bucket. Pairs within a bucket
-are never listed. First each node is tried against its buckets' pivots, which unites a large group of near copies with
-one comparison per member. Then, in buckets that still hold several classes, everyone outside the largest class is
-screened against all members by fingerprint, in tiles of bounded size. Only the texts of plausible pairs are fetched.
+Equal texts become one node, and nodes that agree on a band of their fingerprints share a bucket. Buckets are cut into
+tiles of bounded size. A tile is screened by fingerprints, the texts of its remaining rows are fetched and compared,
+and it returns one link per row at most. Pairs never become rows.
+
+The members of a bucket that needs several tiles first meet only its pivot. That unites a large group of near copies
+with one comparison each, after which only those outside the bucket's largest group need to meet all the others.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, partial
-from itertools import pairwise
-from math import sqrt
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.llm.batches import group_bounds, map_columns, map_groups
+from shelfkin.llm.batches import map_groups
 from shelfkin.llm.documents import text_bytes
 from shelfkin.llm.joins import likely_in
-from shelfkin.llm.minhash import VALUE, MinHasher, fingerprint_texts
+from shelfkin.llm.minhash import VALUE, fingerprint_texts
+from shelfkin.llm.minhash_tiles import TILE, Banding, link_tiles, screen_tiles
 from shelfkin.plans.skew import lookup
-from shelfkin.plans.workspace import materialize, materialize_counted
+from shelfkin.plans.workspace import materialize, materialize_measured
 from shelfkin.similarity.groups import lowest_reachable
 
-# A pivot that shares fewer bands is seldom a link, and is left to the screening.
-MIN_PIVOT_BANDS = 3
-# The screening passes fingerprints that agree up to this many standard deviations less than the threshold implies.
-SCREEN_DEVIATIONS = 4.5
-PAIRS_PER_TASK = 5_000
-CELLS_PER_STRIP = 1 << 14
-_TILE = ["bucket", "asking_part", "offered_part"]
-
-
-@dataclass(frozen=True)
-class Banding:
-    """By default a pair at the threshold shares no band 5 times in 100,000, and a pair at 0.9 twice in 10^10."""
-
-    hasher: MinHasher = MinHasher()
-    threshold: float = 0.8
-    band_values: int = 5
-    tile_rows: int = 1024
-
-    @property
-    def n_bands(self) -> int:
-        return self.hasher.n_permutations // self.band_values
-
-    @property
-    def min_agreement(self) -> float:
-        expected = self.hasher.n_permutations * self.threshold
-        return expected - SCREEN_DEVIATIONS * sqrt(expected * (1 - self.threshold))
-
 
 def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Return `(doc_id, digest, class_id, class_size)` for every row; `digest` is that of `text_digest`.
@@ -60,24 +30,16 @@ def near_duplicate_classes(docs: DataFrame, banding: Banding = Banding()) -> Dat
     links connect, and is named by its smallest id. Texts without words, null included, form one class. A null id names
     a class only if it has no other. Rows with one id are placed each by its own text. An empty table gives no rows.
     """
-    texts = docs.select("doc_id", text_digest(), "text")
-    rows = materialize(fingerprint_texts(texts, {"fingerprint": "text"}, banding.hasher, ["doc_id", "digest"]))
+    weight = F.greatest(F.ceil(F.length(text_bytes()) / banding.row_bytes), F.lit(1)).alias("weight")
+    texts = docs.select("doc_id", text_digest(), weight, "text")
+    rows = fingerprint_texts(texts, {"fingerprint": "text"}, banding.hasher, ["doc_id", "digest", "weight"])
+    rows = materialize(rows)
     nodes = materialize(
-        rows.groupBy("digest", "fingerprint")
+        rows.groupBy("digest", "fingerprint", "weight")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    verified = partial(_verified, nodes=nodes, texts=texts, banding=banding)
-    members = _bucket_members(nodes, banding)
-
-    shared_bands = members.filter("id != pivot").groupBy("id", F.col("pivot").alias("rec_id")).count()
-    tried = materialize(shared_bands.filter(F.col("count") >= MIN_PIVOT_BANDS).drop("count"))
-    groups = lowest_reachable(verified(tried))
-    rest, n_rest = materialize_counted(_screened(members, groups, nodes, banding).join(tried, ["id", "rec_id"], "anti"))
-    if n_rest:
-        groups = lowest_reachable(verified(rest).union(groups))
-
-    grouped = materialize(_with_group(nodes.drop("fingerprint"), groups))
+    grouped = materialize(_with_group(nodes.drop("fingerprint"), _groups(nodes, texts, banding)))
     classes = grouped.groupBy("group_id").agg(F.min("first_id").alias("class_id"), F.sum("n_rows").alias("class_size"))
     labelled = lookup(rows, materialize(lookup(grouped, classes, "group_id")), "digest", counted_in="n_rows")
     return labelled.select("doc_id", "digest", "class_id", "class_size")
@@ -92,87 +54,72 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
 
 
-def _bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """Return `(bucket, band, id, pivot)` for the buckets with several nodes. The pivot is the lowest of them."""
+def _groups(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """Return `(id, group_id)` for the nodes from which verified links lead to a lower one."""
     width = banding.band_values * VALUE.itemsize
-    bands = nodes.select("id", "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(banding.n_bands - 1))).alias("band"))
+    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(banding.n_bands - 1))))
     bucket = F.xxhash64("band", F.substring("fingerprint", F.col("band") * width + 1, width))
-    postings = bands.select(bucket.alias("bucket"), "band", "id")
-    buckets = postings.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("id").alias("pivot"))
-    shared = materialize(buckets.filter("n_nodes > 1"))
-    members = lookup(likely_in(postings, shared, ["bucket"]), shared, "bucket", counted_in="n_nodes")
-    return materialize(members.drop("n_nodes"))
-
-
-def _screened(members: DataFrame, groups: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
-    """Return, once each, the pairs of different groups that share a bucket and have similar fingerprints."""
-    grouped = materialize(_with_group(members.drop("pivot"), groups))
-    mixed = materialize(
-        grouped.groupBy("bucket", "group_id")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("group_id", "count").alias("largest"),
-            F.sum("count").alias("n_offered"),
-            (F.sum("count") - F.max("count")).alias("n_asking"),
-        )
-        .filter("n_asking > 0")
+    postings = bands.select(bucket.alias("bucket"), "band", "id", "weight")
+    shared, measured = materialize_measured(
+        postings.groupBy("bucket")
+        .agg(F.count("*").alias("n_nodes"), F.sum("weight").alias("load"), F.min("id").alias("pivot"))
+        .filter("n_nodes > 1"),
+        heaviest=F.max("load"),
     )
-    rows = lookup(grouped, mixed, "bucket", counted_in="n_offered").join(nodes.select("id", "fingerprint"), "id")
-
-    n_asking, n_offered = (F.ceil(F.col(name) / banding.tile_rows) for name in ("n_asking", "n_offered"))
+    members = lookup(likely_in(postings, shared, ["bucket"]), shared, "bucket", counted_in="n_nodes")
+    linked = partial(_links, nodes=nodes, texts=texts, banding=banding)
+    everyone, load = F.lit(True), F.col("load")
+    alone = members.withColumn("group_id", F.col("id"))
+    if (measured["heaviest"] or 0) <= banding.tile_rows:
+        return lowest_reachable(linked(alone, (everyone, load), (everyone, load)))
+
+    is_pivot = F.col("id") == F.col("pivot")
+    groups = lowest_reachable(linked(alone.filter(load > banding.tile_rows), (~is_pivot, load), (is_pivot, F.lit(1))))
+    grouped = materialize(_with_group(members, groups))
+    shares = grouped.groupBy("bucket", "group_id").agg(F.sum("weight").alias("share"))
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("share", "group_id")).alias("largest"))
+    mixed = lookup(grouped, materialize(largest), "bucket").filter(F.col("largest.share") < load)
+    outsiders = F.col("group_id") != F.col("largest.group_id"), load - F.col("largest.share")
+    return lowest_reachable(linked(mixed, outsiders, (everyone, load)).union(groups))
+
+
+def _links(
+    members: DataFrame,
+    asking: tuple[Column, Column],
+    offered: tuple[Column, Column],
+    nodes: DataFrame,
+    texts: DataFrame,
+    banding: Banding,
+) -> DataFrame:
+    """Link the groups of askers and offers. Each side is given by a condition and its total weight in the bucket."""
+    tiled = _tiled(members.join(nodes.select("id", "digest", "fingerprint"), "id"), asking, offered, banding.tile_rows)
+    schema = tiled.drop("band", "fingerprint").schema
+    suspects = materialize(map_groups(tiled.repartition(*TILE), TILE, schema, partial(screen_tiles, banding=banding)))
+    bodies = likely_in(texts, suspects, ["digest"]).select("digest", text_bytes().alias("text")).distinct()
+    filled = suspects.join(bodies, "digest").repartition(*TILE)
+    return map_groups(filled, TILE, "id long, rec_id long", partial(link_tiles, banding=banding))
+
+
+def _tiled(rows: DataFrame, asking: tuple[Column, Column], offered: tuple[Column, Column], tile_rows: int) -> DataFrame:
+    """Cut both sides of each bucket into parts, and send each row to meet every part of the other side."""
+    (asks, asking_load), (is_offered, offered_load) = asking, offered
+    n_asking, n_offered = F.ceil(asking_load / tile_rows), F.ceil(offered_load / tile_rows)
     own_asking, own_offered = (F.pmod(F.xxhash64("id"), n_parts) for n_parts in (n_asking, n_offered))
-    is_outsider = F.col("group_id") != F.col("largest")
-
-    def tile(asking: Column, offered: Column) -> Column:
-        return F.struct(asking.alias("asking_part"), offered.alias("offered_part"))
-
-    as_offer = F.transform(F.sequence(F.lit(0), n_asking - 1), lambda part: tile(part, own_offered))
-    as_asker = F.transform(F.sequence(F.lit(0), n_offered - 1), lambda part: tile(own_asking, part))
-    tiled = rows.select("*", F.inline(F.when(is_outsider, F.array_union(as_offer, as_asker)).otherwise(as_offer)))
-    asks, offered = is_outsider & (F.col("asking_part") == own_asking), F.col("offered_part") == own_offered
-    tiled = tiled.select(*_TILE, "band", "id", "group_id", "fingerprint", asks.alias("asks"), offered.alias("offered"))
-    pairs = map_groups(tiled.repartition(*_TILE), _TILE, "id long, rec_id long", partial(_screen, banding=banding))
-    return pairs.distinct()
-
-
-def _screen(table: pa.Table, banding: Banding) -> Iterator[pa.RecordBatch]:
-    bands, ids, groups = (table[name].to_numpy() for name in ("band", "id", "group_id"))
-    asks, offered = table["asks"].to_numpy(), table["offered"].to_numpy()
-    values = np.frombuffer(b"".join(table["fingerprint"].to_pylist()), VALUE).reshape(len(ids), -1)
-    found, n_found = [], 0
-    for start, end in pairwise(group_bounds(table, _TILE)):
-        askers, offers = (start + np.flatnonzero(role[start:end]) for role in (asks, offered))
-        step, band = CELLS_PER_STRIP // (len(offers) + 1) + 1, bands[start]
-        for strip in np.split(askers, range(step, len(askers), step)):
-            equal = values[strip, None] == values[offers]
-            is_plausible = equal.sum(axis=2, dtype=np.uint16) >= banding.min_agreement
-            rows, columns = np.nonzero(is_plausible & (groups[strip, None] != groups[offers]))
-            # A pair is reported only from the first band that it shares.
-            earlier = equal[rows, columns, : band * banding.band_values].reshape(len(rows), band, banding.band_values)
-            is_first = ~earlier.all(axis=2).any(axis=1)
-            found.append(np.stack([ids[strip[rows[is_first]]], ids[offers[columns[is_first]]]]))
-            n_found += is_first.sum()
-        if found and (n_found > CELLS_PER_STRIP or end == len(ids)):
-            pairs, found, n_found = np.concatenate(found, axis=1), [], 0
-            yield pa.record_batch({"id": pairs.max(axis=0), "rec_id": pairs.min(axis=0)})
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """Keep the pairs `(id, rec_id)` whose texts reach the threshold."""
-    ends = pairs.select(F.explode(F.array("id", "rec_id")).alias("id")).distinct()
-    wanted = materialize(nodes.join(ends, "id").select("digest", "id"))
-    fetched = likely_in(texts, wanted, ["digest"]).select("digest", text_bytes().alias("text")).distinct()
-    bodies = materialize(fetched.join(wanted, "digest").select("id", "text"))
-    with_left = lookup(pairs, bodies, "id", rows_per_task=PAIRS_PER_TASK)
-    with_both = lookup(with_left, bodies.toDF("rec_id", "other"), "rec_id", rows_per_task=PAIRS_PER_TASK)
-
-    def jaccard(lefts: list[bytes], rights: list[bytes]) -> Iterator[tuple]:
-        shingles = cache(banding.hasher.shingle_set)
-        for left, right in zip(map(shingles, lefts), map(shingles, rights)):
-            n_shared = len(np.intersect1d(left, right, assume_unique=True))
-            n_either = len(left) + len(right) - n_shared
-            yield (n_shared / n_either if n_either else 1.0,)
-
-    scored = map_columns(with_both, ["id", "rec_id"], ["text", "other"], "jaccard double", jaccard)
-    return scored.filter(F.col("jaccard") >= banding.threshold).drop("jaccard")
+
+    def tiles(takes_part: Column, n_parts: Column, asking_part: Column | None, offered_part: Column | None) -> Column:
+        def tile(part: Column) -> Column:
+            sides = {"asking_part": asking_part, "offered_part": offered_part}
+            return F.struct(*[(part if own is None else own).alias(name) for name, own in sides.items()])
+
+        return F.when(takes_part, F.transform(F.sequence(F.lit(0), n_parts - 1), tile)).otherwise(F.array())
+
+    visits = F.array_union(tiles(asks, n_offered, own_asking, None), tiles(is_offered, n_asking, None, own_offered))
+    return rows.select("*", F.inline(visits)).select(
+        *TILE,
+        "band",
+        "fingerprint",
+        "digest",
+        "group_id",
+        (asks & (F.col("asking_part") == own_asking)).alias("asks"),
+        (is_offered & (F.col("offered_part") == own_offered)).alias("offered"),
+    )

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfkin.llm.batches import bounded_slices, map_batches, map_columns, map_groups
 from shelfkin.llm.documents import KEY, document_key, text_bytes
 from shelfkin.llm.joins import annotate, likely_in
-from shelfkin.llm.sparse_suffixes import Anchors, Minimisers, match_suffixes, run_hashes
-from shelfkin.llm.words import word_bounds, word_hashes
+from shelfkin.llm.sparse_suffixes import Anchors, Minimisers, match_suffixes
+from shelfkin.llm.words import run_hashes, word_bounds, word_hashes
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_measured, materialize_result
 

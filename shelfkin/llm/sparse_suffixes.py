@@ -9,9 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Odd, so that it has an inverse modulo 2^64.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+from shelfkin.llm.words import run_hashes
 
 
 class Anchors(NamedTuple):
@@ -46,16 +44,6 @@ class Minimisers:
         return Anchors(lowest[firsts], chosen[firsts], firsts, np.append(firsts, len(chosen))[1:] - 1)
 
 
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Return a signed polynomial hash of every run of `length` word hashes."""
-    if len(words) < length:
-        return np.empty(0, np.int64)
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * np.full(len(words), _BASE, np.uint64).cumprod(), out=sums[1:])
-    shifted = sums[length:] - sums[:-length]
-    return (shifted * np.full(len(shifted), _INVERSE, np.uint64).cumprod()).view(np.int64)
-
-
 def match_suffixes(words: np.ndarray, reach: int, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tell which windows around each anchor another owner has too, and which a lower owner has.
 

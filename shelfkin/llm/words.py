@@ -2,29 +2,44 @@
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import repeat
 
 import numpy as np
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 BLOCK_BYTES = 1 << 15
 SHINGLE_SEED = 42
 _SPACE = re.compile(rb"\s")
+# Odd, so that it has an inverse modulo 2^64.
+_BASE = 0x9E3779B97F4A7C15
 
 
-def word_blocks(text: bytes) -> Iterator[list[bytes]]:
-    """Yield all words in order, some thousands at a time."""
+def blocks(text: bytes) -> Iterator[bytes]:
+    """Cut a text at white space into pieces of some thousand words."""
     start = 0
     while start < len(text):
         space = _SPACE.search(text, start + BLOCK_BYTES)
         end = space.end() if space else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    blocks = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in word_blocks(text)]
-    return np.concatenate(blocks) if blocks else np.empty(0, np.uint64)
+    """Return a well-mixed 64-bit hash of every word."""
+    found = [np.empty(0, np.uint64)]
+    for block in blocks(text):
+        codes = np.frombuffer(block, np.uint8)
+        found.append(_span_hashes(codes + np.uint8(1), *word_bounds(codes)))
+    hashes = np.concatenate(found)
+    hashes ^= hashes >> 32
+    hashes *= _BASE
+    return hashes ^ (hashes >> 29)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Return a signed hash of every run of `length` word hashes."""
+    return _span_hashes(words, slice(max(len(words) - length + 1, 0)), slice(length, None)).view(np.int64)
 
 
 def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,11 +57,28 @@ def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
     """
     words: list[bytes] = []
     is_short = True
-    for block in word_blocks(text.lower()):
-        words = words[max(len(words) - length + 1, 0) :] + block
+    for block in blocks(text.lower()):
+        words = words[max(len(words) - length + 1, 0) :] + block.split()
         if len(words) >= length:
             is_short = False
             shingles = map(b" ".join, zip(*[words[offset:] for offset in range(length)]))
             yield np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64, len(words) - length + 1)
     if is_short and words:
         yield np.array([xxh64_intdigest(b" ".join(words), SHINGLE_SEED)], np.uint64)
+
+
+def _span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Polynomial hashes of spans, as differences of one running sum."""
+    powers, inverses = _usual_powers() if len(values) < 2 * BLOCK_BYTES else _powers(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    return [np.full(count, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64))]
+
+
+@cache
+def _usual_powers() -> list[np.ndarray]:
+    return _powers(2 * BLOCK_BYTES)

@@ -14,11 +14,11 @@ from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import TableWriter, materialize, write_scratch
 from shelfkin.similarity.baskets import Baskets, BasketSizes
 from shelfkin.similarity.lists import entries, related_only
-from shelfkin.similarity.votes import tally
+from shelfkin.similarity.shards import Shortcut
 
 RATING_NEIGHBORS = 9
-# Once this share of the books has changed, searching afresh is cheaper than repairing the lists.
-REFRESH_ALL_SHARE = 0.2
+# The approximate search answers for the entries from this score up.
+STRONG_SCORE = 0.1
 # Below this length a centred vector is rounding noise.
 MIN_CENTERED_NORM = 1e-9
 
@@ -58,8 +58,7 @@ class RatingModel:
         self, of: DataFrame | None = None, among: DataFrame | None = None, sizes: BasketSizes = BasketSizes()
     ) -> Baskets:
         """Prepare a search for the books `of` one table of distinct ids `among` another; all books by default."""
-        books = self.norms.selectExpr("book_id as id", "n_raters as n_cells", "norm")
-        return Baskets.prepare(self._values(), books, of, among, sizes)
+        return Baskets.prepare(self.values(), self.vectors(), of, among, sizes)
 
     def neighbors(
         self,
@@ -82,27 +81,15 @@ class RatingModel:
     def strong_neighbors(
         self, k: int = RATING_NEIGHBORS, min_score: float = 0.05, sizes: BasketSizes = BasketSizes()
     ) -> DataFrame:
-        """Approximate the lists by their entries of at least `min_score`.
+        """Find most entries of at least `min_score`, with their true scores, at less cost where users are heavy.
 
-        A book that owes too little of its vector to heavy users is then not searched through them at all.
+        A heavy user proposes only the books that owe most to that user, and each book's best proposals are then scored
+        in full. Every shard checks this against the exact search of some of its books, and proposes more if need be.
         """
-        lists = self.baskets(sizes=sizes).nearest(k, round_rating_cosine, min_score=min_score)
+        shortcut = Shortcut(strong_score=max(min_score, STRONG_SCORE), shortlist=11 * k)
+        lists = self.baskets(sizes=sizes).nearest(k, round_rating_cosine, min_score=min_score, shortcut=shortcut)
         return related_only(lists, min_score)
 
-    def refreshed_neighbors(self, old_lists: DataFrame, changed: DataFrame, k: int = RATING_NEIGHBORS) -> DataFrame:
-        """Bring padded lists up to date after the cells of the `changed` ids, and no others, were set.
-
-        A score can only move if one of its two books changed. So a list that holds no changed book is still
-        the best among the unchanged ones, and need only be merged with the best of the changed.
-        """
-        if changed.count() > REFRESH_ALL_SHARE * self.norms.count():
-            return self.neighbors(k)
-        listing = lookup(entries(old_lists), changed.toDF("rec_id"), "rec_id", "semi")
-        stale = materialize(listing.select("id").union(changed).distinct())
-        sound = materialize(old_lists.join(stale, "id", "anti"))
-        merged = tally(sound.unionByName(self.neighbors(k, of=sound, among=changed)), k, None, "max")
-        return merged.unionByName(self.neighbors(k, of=stale))
-
     def distances(self, of: DataFrame, sizes: BasketSizes = BasketSizes()) -> DataFrame:
         """Return the distance from each book `of` a table of distinct ids to every book that shares a rater."""
         return (
@@ -120,7 +107,7 @@ class RatingModel:
         self, k: int = RATING_NEIGHBORS, min_common_raters: int = 3, sizes: BasketSizes = BasketSizes()
     ) -> DataFrame:
         """List books rated alike once each user's mean rating is subtracted; `n_votes` counts common raters."""
-        values = self._values()
+        values = self.values()
         means = materialize(values.groupBy("feature").agg(F.avg("value").alias("mean")))
         centered = materialize(lookup(values, means, "feature").selectExpr("id", "feature", "value - mean as value"))
         books = materialize(
@@ -130,6 +117,11 @@ class RatingModel:
         )
         return related_only(Baskets.prepare(centered, books, sizes=sizes).nearest(k, round_score, min_common_raters))
 
-    def _values(self) -> DataFrame:
+    def vectors(self) -> DataFrame:
+        """The books as the searches know them."""
+        return self.norms.selectExpr("book_id as id", "n_raters as n_cells", "norm")
+
+    def values(self) -> DataFrame:
+        """The non-zero cells as the searches know them."""
         rated = self.cells.filter(F.col("rating") != 0)
         return rated.selectExpr("book_id as id", "user_id as feature", "rating as value")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 BYTES_PER_TASK = 32 << 20
 # Compressed input per task, where the work multiplies that input many times over.
 BYTES_PER_HEAVY_TASK = 8 << 20
-MIN_WAVES_ALLOWED = 8
+# More tasks in one stage would strain the scheduler.
+MAX_TASKS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,14 +40,11 @@ def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of work that costs far more than its input bytes suggest.
 
-    Adaptive execution would give such work too few tasks. It gets at least one per core, and more as the
-    input grows, up to `spark.sql.shuffle.partitions` or a few waves of the cluster, whichever is more.
+    Adaptive execution would give such work too few tasks. It gets at least one per core, and more as the input grows.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = max(ceil(input_bytes(rows) / BYTES_PER_HEAVY_TASK / cores), 1)
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_WAVES_ALLOWED * cores)
-    return rows.repartition(min(waves * cores, most), *keys)
+    return rows.repartition(min(waves * cores, MAX_TASKS), *keys)
 
 
 def _plan(rows: DataFrame):

@@ -1,12 +1,18 @@
 """Queries that decode, log, inspect and apply broker messages."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkin.jobs import queues, updates
-from shelfkin.operators.calls import message_fates
+from shelfkin.functions.numbers import nan_to_null
+from shelfkin.jobs import queues, storage, updates
+from shelfkin.jobs.library import read_library, seed_library, stored_table
+from shelfkin.operators.calls import CLEAR, message_fates
+from shelfkin.operators.catalog import clean_catalog
 from shelfkin.operators.merge import merge_distinct
 from shelfkin.operators.messages import QUEUES, catalog_rows, decode_frames, rating_rows
+from shelfkin.operators.rating_model import RatingModel
 from shelfkin.plans.workspace import materialize, scratch_path
 from shelfkin.queries.inputs import messages
 from shelfkin.sources.delimited import CATALOG, RATINGS
@@ -15,6 +21,8 @@ from shelfkin.sources.tables import read_table, stream_table
 from shelfkin.streaming import ingest
 from shelfkin.streaming.sinks import drain
 
+WEEKLY_CUTS = [datetime(2024, 3, day, tzinfo=UTC) for day in (11, 18, 25)]
+
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every frame's title and fields, or why it has none."""
@@ -68,12 +76,30 @@ def pending_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored catalog and ratings, stacked, after all messages are folded in."""
-    data = updates.apply_updates(spark, _received(spark, folder), scratch_path(spark, "data"), "true", folder)
+    data = updates.apply_updates(spark, _received(spark, folder), scratch_path(spark, "data"), CLEAR, folder)
     catalog, ratings = (
-        data.read(layout.table).select(F.lit(layout.dataset).alias("dataset"), *layout.columns)
+        stored_table(data, layout, folder).select(F.lit(layout.dataset).alias("dataset"), *layout.columns)
         for layout in (CATALOG, RATINGS)
     )
-    return catalog.withColumnRenamed("id", "book_id").unionByName(ratings, allowMissingColumns=True)
+    rows = catalog.withColumnRenamed("id", "book_id").unionByName(ratings, allowMissingColumns=True)
+    # Without messages nothing was written, so the tables still have their repeats.
+    return rows if data.version else rows.withColumn("rating", nan_to_null(F.col("rating"))).distinct()
+
+
+def update_and_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Every book's title, tags and rating figures, as a start from the updated data folder alone finds them."""
+    data_folder = scratch_path(spark, "data")
+    updates.apply_updates(spark, _received(spark, folder), data_folder, CLEAR, folder)
+    seed_library(spark, folder, data_folder)
+    books, ratings = read_library(spark, data_folder)
+    catalog = clean_catalog(books).withColumnRenamed("id", "book_id")
+    return catalog.join(RatingModel.fit(ratings).norms, "book_id", "full")
+
+
+def rolling_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting messages, stored rows and stored versions at each of a month's weekly updates, and at two idle ones."""
+    frames = read_table(spark, folder, "broker_frames")
+    return storage.roll_updates(frames, WEEKLY_CUTS, folder, scratch_path(spark, "service"))
 
 
 def message_fate(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def rating_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating neighbours from a search that spends less on heavy users, and leaves out those beyond distance 0.95."""
+    """Most rating neighbours within distance 0.95, from a search that spends less on heavy users."""
     return distance_entries(rating_model(spark, folder).strong_neighbors())
 
 

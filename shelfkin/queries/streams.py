@@ -54,7 +54,7 @@ def stream_rating_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The current nine rating neighbours of every book."""
     ratings = read_table(spark, folder, "ratings")
     current = _drained(upserts.maintain_rating_neighbors, _frames(spark, folder), ratings)
-    return distance_entries(current.read(upserts.LISTS))
+    return distance_entries(upserts.current_neighbors(current))
 
 
 def stream_new_book_neighbors(spark: SparkSession, folder: str) -> DataFrame:

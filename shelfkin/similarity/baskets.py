@@ -5,23 +5,25 @@ books of one user) form a *basket*, in which each holder votes for the others wi
 weights. A pair's votes add up to its cosine. Features too crowded for a basket are handled by `crowds`.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding
 from shelfkin.plans.ordering import leading_rows, with_position
 from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import lookup
-from shelfkin.plans.workspace import materialize, materialize_counted, materialize_measured
+from shelfkin.plans.workspace import materialize, materialize_measured
+from shelfkin.similarity import votes
 from shelfkin.similarity.crowds import Crowds
 from shelfkin.similarity.lists import LOWEST_RELATED, best_lists, for_every, lowest_ids
-from shelfkin.similarity.votes import VOTES_PER_TASK, blank_ballots, busy_owners, pair_totals, tally
+from shelfkin.similarity.shards import Shortcut
 
 # Below this share of all cells, it pays to look up which baskets a search needs.
 NARROW_SEARCH_SHARE = 0.1
+# A vote that sinks any cosine below 0.
+OBJECTION = -2.0
 
 
 @dataclass(frozen=True)
@@ -37,14 +39,15 @@ class BasketSizes:
     votes_per_cell: int = 128
     chunk: int = 32
     spare_fillers: int = 24
-    votes_per_task: int = VOTES_PER_TASK
+    votes_per_task: int = votes.VOTES_PER_TASK
 
 
 @dataclass(frozen=True)
 class Baskets:
     """A prepared search: cells `(id, feature, weight, asks, offered)` of `ordinary` and of any `crowded` features.
 
-    `asks` marks the vectors that want a list, and `offered` those that may appear in one.
+    `asks` marks the vectors that want a list, and `offered` those that may appear in one. `n_cells` counts the
+    values, and `n_votes` bounds the votes of all ordinary baskets.
     """
 
     values: DataFrame
@@ -52,6 +55,8 @@ class Baskets:
     ordinary: DataFrame
     crowded: DataFrame | None
     sizes: BasketSizes
+    n_cells: int
+    n_votes: float
 
     @classmethod
     def prepare(
@@ -65,24 +70,35 @@ class Baskets:
         """Prepare a search for the ids `of` one table of distinct ids `among` those of another; all by default.
 
         `values` has rows `(id, feature, value)`. `vectors` has `(id, n_cells, norm)` for every id, the empty ones too.
-        Each value is divided by its `norm`, which must be no less than the vector's length.
+        Each value is divided by its `norm`, which must be no less than the vector's length. If `vectors` has a column
+        `asks` or `offered`, that stands in for `of` or `among`.
         """
         for role, chosen in (("asks", of), ("offered", among)):
-            if chosen is None:
-                vectors = vectors.withColumn(role, F.lit(True))
-            else:
+            if chosen is not None:
                 values, vectors = _restricted(values, vectors, chosen, role)
+            elif role not in vectors.columns:
+                vectors = vectors.withColumn(role, F.lit(True))
 
         def weighted(rows: DataFrame) -> DataFrame:
             scaled = lookup(rows, vectors.filter(F.col("norm") > 0), "id", counted_in="n_cells")
             return scaled.withColumn("weight", F.col("value") / F.col("norm")).drop("value", "norm", "n_cells")
 
-        holders = values.groupBy("feature").agg(F.count("*").alias("holders"))
-        crowds, n_crowds = materialize_counted(holders.filter(F.col("holders") > sizes.basket))
-        if not n_crowds:
-            return cls(values, vectors, weighted(values), None, sizes)
+        holders, is_crowd = F.col("holders"), F.col("holders") > sizes.basket
+        # Each crowd keeps its own row, and all baskets add up in one more.
+        census, measured = materialize_measured(
+            _holders(values)
+            .groupBy(F.when(is_crowd, F.col("feature")).alias("feature"))
+            .agg(F.sum(holders).alias("holders"), F.sum(F.when(~is_crowd, holders**2)).alias("n_votes")),
+            n_crowds=F.count("feature"),
+            n_cells=F.sum(holders),
+            n_votes=F.sum("n_votes"),
+        )
+        totals = measured["n_cells"] or 0, measured["n_votes"] or 0
+        if not measured["n_crowds"]:
+            return cls(values, vectors, weighted(values), None, sizes, *totals)
+        crowds = census.drop("n_votes").dropna()
         ordinary, crowded = (weighted(lookup(values, crowds, "feature", how, "holders")) for how in ("anti", "inner"))
-        return cls(values, vectors, ordinary, materialize(spread(crowded, "id", "feature")), sizes)
+        return cls(values, vectors, ordinary, materialize(spread(crowded, "id", "feature")), sizes, *totals)
 
     def nearest(
         self,
@@ -91,26 +107,28 @@ class Baskets:
         min_shared: int | None = None,
         min_score: float = LOWEST_RELATED,
         fillers: list[int] | None = None,
+        excluded: DataFrame | None = None,
+        shortcut: Shortcut | None = None,
     ) -> DataFrame:
         """List the `k` best of the vectors that share a feature with each one, and of the `fillers`.
 
-        A list is exact down to the positive `min_score`; below it, entries may be missing.
-        `min_shared` demands that many shared features and counts them in `n_votes`.
+        Without a `shortcut`, a list is exact down to the positive `min_score`; below it, entries may be missing.
+        `min_shared` demands that many shared features and counts them in `n_votes`. The pairs `(id, rec_id)` that
+        are `excluded` score below 0.
         """
-        prune = self.crowded is not None and self._votes_per_cell() > self.sizes.votes_per_cell
-        ballots, busy = self._ballots(with_crowds=not prune)
-        if fillers:
-            blanks = blank_ballots(self.vectors.filter("asks"), fillers)
-            ballots = ballots.unionByName(blanks.withColumn("factor", F.lit(1.0)))
-        rank = partial(tally, k=k, busy=busy, rounding=rounding, min_votes=min_shared)
+        crowd_votes = self._crowd_votes()
+        prune = crowd_votes > self.sizes.votes_per_cell * self.n_cells
+        poll = _Poll(self, 0 if prune else crowd_votes, fillers, excluded)
         if not prune:
-            return rank(ballots)
+            return poll.lists(k, rounding, min_shared, shortcut)
 
-        crowds = Crowds.build(self.crowded, self.ordinary, self.sizes.chunk)
-        members = crowds.profiles.select("id")
-        ordinary_parts = materialize(pair_totals(lookup(ballots, members, "id", "semi"), busy))
-        completed = crowds.complete(ordinary_parts, k, rounding, min_shared, min_score)
-        return rank(lookup(ballots, members, "id", "anti")).unionByName(completed)
+        weights = self.ordinary.select("id", "weight")
+        if excluded is not None:
+            weights = weights.union(excluded.select("id", F.lit(OBJECTION)))
+        crowds = Crowds.build(self.crowded, weights, self.sizes.chunk)
+        members, others = poll.split(crowds.profiles)
+        completed = crowds.complete(materialize(members.totals()), k, rounding, min_shared, min_score)
+        return others.lists(k, rounding, min_shared, shortcut).unionByName(completed)
 
     def nearest_padded(self, k: int, rounding: Rounding) -> DataFrame:
         """List each vector's `k` best among all others; unrelated ones score 0, ahead of the negative ones."""
@@ -132,47 +150,13 @@ class Baskets:
 
     def pair_scores(self) -> DataFrame:
         """Return `(id, rec_id, score, n_votes)`, unrounded, for all askers and offers that share a feature."""
-        return pair_totals(*self._ballots(with_crowds=True))
-
-    def _votes_per_cell(self) -> float:
-        """What it would cost to let the crowds vote like baskets, relative to the size of the whole input."""
-        (n_votes,) = self.crowded.filter("asks").agg(F.sum(F.col("holders").cast("double"))).first()
-        return (n_votes or 0) / self.values.count()
-
-    def _ballots(self, with_crowds: bool) -> tuple[DataFrame, DataFrame | None]:
-        """Return the ballots, and the vectors that get too many votes for one task."""
-        ballots = self._ordinary_ballots()
-        loads = self.vectors.select("id", (F.col("n_cells") * self.sizes.basket).alias("load"))
-        if with_crowds and self.crowded is not None:
-            ballots = ballots.unionByName(self._crowded_ballots())
-            loads = loads.union(self.crowded.select("id", "holders")).groupBy("id").agg(F.sum("load").alias("load"))
-        return ballots, busy_owners(loads, self.sizes.votes_per_task)
-
-    def _ordinary_ballots(self) -> DataFrame:
-        cell = F.struct("id", "weight")
-        return (
-            spread(self.ordinary.filter("asks or offered"), "feature")
-            .groupBy("feature")
-            .agg(*[F.collect_list(F.when(F.col(role), cell)).alias(role) for role in ("asks", "offered")])
-            .select("asks", F.col("offered.id").alias("rec_ids"), F.col("offered.weight").alias("scores"))
-            .filter(F.size("rec_ids") > 0)
-            .select(F.inline("asks").alias("id", "factor"), "rec_ids", "scores")
-        )
+        return _Poll(self, self._crowd_votes()).totals()
 
-    def _crowded_ballots(self) -> DataFrame:
-        """Cut each crowd into basket-sized parts, and give every asker a ballot for each part."""
-        n_parts = F.ceil(F.col("holders") / self.sizes.basket)
-        parts = materialize(
-            self.crowded.filter("offered")
-            .groupBy("feature", F.pmod(F.xxhash64("id"), n_parts).alias("part"))
-            .agg(F.collect_list(F.struct("id", "weight")).alias("cells"))
-            .select("feature", "part", F.col("cells.id").alias("rec_ids"), F.col("cells.weight").alias("scores"))
-        )
-        askers = spread(self.crowded.filter("asks"), "id", "feature").select(
-            "id", "feature", F.col("weight").alias("factor"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
-        )
-        rows_per_task = max(self.sizes.votes_per_task // self.sizes.basket, 1)
-        return lookup(askers, parts, ["feature", "part"], rows_per_task=rows_per_task).drop("feature", "part")
+    def _crowd_votes(self) -> float:
+        """What it would cost to let the crowds vote like baskets."""
+        if self.crowded is None:
+            return 0
+        return self.crowded.filter("asks").agg(F.sum(F.col("holders").cast("double"))).first()[0] or 0
 
     def _padded_from_all(self, askers: DataFrame, offered: DataFrame, k: int, rounding: Rounding) -> DataFrame:
         """Score all partners of a few `askers`, and add as many low ids as their negative partners could displace."""
@@ -184,6 +168,102 @@ class Baskets:
         return best_lists(candidates.select("id", "rec_id", rounding(F.col("score")).alias("score")), k)
 
 
+@dataclass(frozen=True)
+class _Poll:
+    """The votes of a search: those of its baskets, of its crowds unless `crowd_votes` is 0, and any fixed ones."""
+
+    search: Baskets
+    crowd_votes: float
+    fillers: list[int] | None = None
+    excluded: DataFrame | None = None
+
+    def lists(self, k: int, rounding: Rounding, min_shared: int | None, shortcut: Shortcut | None) -> DataFrame:
+        sharded, busy = self._dealt()
+        lists = votes.tally_shared(sharded, k, rounding, min_shared, shortcut)
+        return lists if busy is None else lists.unionByName(votes.tally_busy(busy, k, "sum", rounding, min_shared))
+
+    def totals(self) -> DataFrame:
+        sharded, busy = self._dealt()
+        totals = votes.pair_totals(votes.copied(sharded))
+        return totals if busy is None else totals.unionByName(votes.pair_totals(busy))
+
+    def split(self, ids: DataFrame) -> tuple["_Poll", "_Poll"]:
+        """Return the poll of the askers in a table of distinct ids, and that of the others."""
+        return self._asked_by(ids, inside=True), self._asked_by(ids, inside=False)
+
+    def _asked_by(self, ids: DataFrame, inside: bool) -> "_Poll":
+        marks = ids.select("id", F.lit(True).alias("marked"))
+        asks = F.col("asks") & (F.col("marked").isNotNull() == inside)
+        tables = {
+            name: lookup(rows, marks, "id", "left").withColumn("asks", asks).drop("marked")
+            for name in ("vectors", "ordinary", "crowded")
+            if (rows := getattr(self.search, name)) is not None
+        }
+        excluded = self.excluded and lookup(self.excluded, marks, "id", "semi" if inside else "anti")
+        return replace(self, search=replace(self.search, **tables), excluded=excluded)
+
+    def _dealt(self) -> tuple[DataFrame, DataFrame | None]:
+        """Return the shared ballots in shards, and the plain ballots of any askers that are too busy for a shard."""
+        owners = self._busy_owners()
+        busy, calm = (None, self) if owners is None else self.split(owners)
+        n_votes = self.search.n_votes + self.crowd_votes + self.search.n_cells * len(self.fillers or ())
+        sharded = votes.in_shards(calm._ballots(), n_votes, self.search.sizes.votes_per_task)
+        return sharded, busy and votes.copied(busy._ballots())
+
+    def _busy_owners(self) -> DataFrame | None:
+        """Add up the basket sizes of the vectors whose number of cells does not already rule out too many votes."""
+        search, budget = self.search, self.search.sizes.votes_per_task
+        if search.n_cells <= budget:
+            return None
+        suspects = search.vectors.filter(F.col("asks") & (F.col("n_cells") * search.sizes.basket > budget / 2))
+        cells = lookup(search.values, materialize(suspects.select("id", "n_cells")), "id", "semi", "n_cells")
+        baskets = _holders(search.values).filter(F.col("holders") <= search.sizes.basket)
+        loads = cells.join(baskets, "feature").select("id", "holders")
+        if self.crowd_votes:
+            loads = loads.union(search.crowded.filter("asks").select("id", "holders"))
+        return votes.busy_owners(loads.groupBy("id").agg(F.sum("holders").alias("load")), budget)
+
+    def _ballots(self) -> DataFrame:
+        cells = spread(self.search.ordinary.filter("asks or offered"), "feature")
+        ballots = _shared_ballots(cells.groupBy("feature").agg(_askers(), _offers()))
+        if self.crowd_votes:
+            ballots = ballots.union(self._crowded_ballots())
+        if self.fillers:
+            blanks = votes.blank_ballots(self.search.vectors.filter("asks"), self.fillers)
+            ballots = ballots.union(votes.as_shared(blanks))
+        if self.excluded is not None:
+            objections = {"rec_ids": F.array("rec_id"), "scores": F.array(F.lit(OBJECTION))}
+            ballots = ballots.union(votes.as_shared(self.excluded.withColumns(objections)))
+        return ballots
+
+    def _crowded_ballots(self) -> DataFrame:
+        """Cut each crowd into basket-sized parts, and give the askers of every part a ballot for each part."""
+        sizes = self.search.sizes
+        n_parts = F.ceil(F.col("holders") / sizes.basket)
+        part = F.pmod(F.xxhash64("id"), n_parts).alias("part")
+        parts = materialize(self.search.crowded.groupBy("feature", "holders", part).agg(_askers(), _offers()))
+        askers = spread(parts.filter(F.size("owners") > 0), "feature", "part")
+        askers = askers.select("feature", "owners", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+        rows_per_task = max(sizes.votes_per_task // sizes.basket, 1)
+        return _shared_ballots(lookup(askers, parts.drop("owners"), ["feature", "part"], rows_per_task=rows_per_task))
+
+
+def _holders(values: DataFrame) -> DataFrame:
+    return values.groupBy("feature").agg(F.count("*").alias("holders"))
+
+
+def _askers() -> Column:
+    return F.collect_list(F.when(F.col("asks"), F.struct("id", F.col("weight").alias("factor")))).alias("owners")
+
+
+def _offers() -> Column:
+    return F.collect_list(F.when(F.col("offered"), F.struct("id", "weight"))).alias("offers")
+
+
+def _shared_ballots(baskets: DataFrame) -> DataFrame:
+    return baskets.filter(F.size("offers") > 0).selectExpr("owners", "offers.id as rec_ids", "offers.weight as scores")
+
+
 def _restricted(values: DataFrame, vectors: DataFrame, chosen: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
     """Give the `chosen` vectors a role. If they are few, drop all baskets without one before anything is shuffled."""
     marks = chosen.select("id", F.lit(True).alias(role))

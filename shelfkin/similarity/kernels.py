@@ -5,7 +5,7 @@ Scores are compared as whole *units*, `floor(score * scale + offset)`, which is
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +54,7 @@ def score_tile(tile: pa.Table, k: int | None, skip_self: bool, scale: float, off
 def link_tile(tile: pa.Table, scale: float, offset: float) -> pa.Table:
     """Link each vector of a tile to the lowest id that pairs reaching the floor connect it with."""
     pairs = score_tile(tile, None, True, scale, offset)
-    lengths, partners = _flatten(pairs["rec_ids"])
+    lengths, partners = flatten(pairs["rec_ids"])
     ids = np.unique(tile["id"].to_numpy())
     left = np.repeat(np.searchsorted(ids, pairs["id"].to_numpy()), lengths)
     right = np.searchsorted(ids, partners.to_numpy())
@@ -79,7 +79,7 @@ def rank_ballots(
     offset: float,
 ) -> Iterator[pa.RecordBatch]:
     """Total the votes of ballots sorted by owner, and keep each owner's `k` best candidates."""
-    for ballots in _whole_owners(batches):
+    for ballots in whole_groups(batches, "id"):
         votes = _votes_by_pair(ballots)
         n_votes = np.diff(votes.starts, append=len(votes.scores))
         units = np.floor((np.add if add else np.maximum).reduceat(votes.scores, votes.starts) * scale + offset)
@@ -93,7 +93,7 @@ def rank_ballots(
         if min_votes is not None:
             columns["n_votes"] = n_votes[winners]
         if "source" in ballots.column_names:
-            cast = _ranges(votes.starts[winners], n_votes[winners])
+            cast = ranges(votes.starts[winners], n_votes[winners])
             sources = _per_vote(ballots, "source")[votes.places[cast]]
             columns["sources"] = _strongest(sources, votes.scores[cast], n_votes[winners])
         lengths = np.bincount(votes.owners[winners], minlength=len(votes.owner_ids))
@@ -129,9 +129,9 @@ def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[t
     The tile's few common features go through a matrix product. Each other entry of an asker
     is multiplied out with the offers that hold its feature.
     """
-    lengths, features = _flatten(tile["features"])
+    lengths, features = flatten(tile["features"])
     encoded = features.dictionary_encode()
-    codes, weights = encoded.indices.to_numpy(), _flatten(tile["weights"])[1].to_numpy()
+    codes, weights = encoded.indices.to_numpy(), flatten(tile["weights"])[1].to_numpy()
 
     def entries_of(chosen: np.ndarray) -> _Entries:
         kept = np.repeat(chosen, lengths)
@@ -152,7 +152,7 @@ def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[t
         products = left_matrix[top : top + step] @ right_matrix.T
         strip = _take(left, slice(*np.searchsorted(left.vectors, [top, top + step])))
         fan_out = holders[strip.features]
-        partners = _ranges(first_holder[strip.features], fan_out)
+        partners = ranges(first_holder[strip.features], fan_out)
         cells = np.repeat((strip.vectors - top) * n_offers, fan_out) + right.vectors[partners]
         np.add.at(products.reshape(-1), cells, np.repeat(strip.weights, fan_out) * right.weights[partners])
         yield slice(top, top + step), products
@@ -172,8 +172,8 @@ def _dense(entries: _Entries, is_dense: np.ndarray, n_vectors: int) -> np.ndarra
 
 def _votes_by_pair(ballots: pa.Table) -> _Votes:
     ids = ballots["id"].to_numpy()
-    lengths, rec_ids = _flatten(ballots["rec_ids"])
-    scores = _flatten(ballots["scores"])[1].to_numpy()
+    lengths, rec_ids = flatten(ballots["rec_ids"])
+    scores = flatten(ballots["scores"])[1].to_numpy()
     if "factor" in ballots.column_names:
         scores = scores * _per_vote(ballots, "factor")
     # A pair's key has the owner's position in its high bits and the candidate's in its low bits.
@@ -197,13 +197,13 @@ def _strongest(sources: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> np
     return sources[order[np.cumsum(sizes) - sizes]]
 
 
-def _whole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches sorted by `id` so that no id is split between two of them."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by `key` so that no value of it is split between two of them."""
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        ids = batch["id"].to_numpy()
-        last_start = int(np.searchsorted(ids, ids[-1])) if len(ids) else 0
-        if last_start:
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or (waiting and waiting[-1][key][0].as_py() != keys[0]):
             yield pa.Table.from_batches([*waiting, batch.slice(0, last_start)])
             waiting = []
         waiting.append(batch.slice(last_start))
@@ -220,7 +220,7 @@ def _best(owners: np.ndarray, units: np.ndarray, k: int) -> np.ndarray:
     else:
         order = np.lexsort((-units, owners))
     sizes = np.bincount(owners)
-    return order[_ranges(np.cumsum(sizes) - sizes, np.minimum(sizes, k))]
+    return order[ranges(np.cumsum(sizes) - sizes, np.minimum(sizes, k))]
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
@@ -243,12 +243,12 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate `range(start, start + length)` for every pair."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def _flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+def flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     lists = column.combine_chunks()
     return np.diff(lists.offsets.to_numpy()), lists.flatten()
 

@@ -3,19 +3,23 @@
 A ballot is a row `(id, rec_ids, scores)` of bounded length, in which the owner `id` gives each
 candidate a score. An optional `factor` multiplies the ballot's scores, and an optional `source`
 says where it came from. A neighbour list is a ballot too.
+
+A *shared* ballot `(owners, rec_ids, scores)` stands for one ballot per `(id, factor)` in `owners`. It travels
+once to each shard of owners, and is only copied there.
 """
 
 from functools import partial
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding, round_score
-from shelfkin.plans.sizing import spread
+from shelfkin.plans.sizing import MAX_TASKS, spread
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize_counted
-from shelfkin.similarity import kernels
+from shelfkin.similarity import kernels, shards
 from shelfkin.similarity.lists import LISTS_SCHEMA, best_lists, id_array
 
 VOTES_PER_TASK = 8_000_000
@@ -49,33 +53,51 @@ def tally(
     An ordinary owner's ballots meet in one task and are totalled as arrays. The `busy` owners' votes are
     totalled per candidate across all tasks instead, which is slower but has no limit.
     """
-    schema = LISTS_SCHEMA
-    if min_votes is not None:
-        schema += ", n_votes array<long>"
-    if "source" in ballots.columns:
-        schema += ", sources array<long>"
-    kernel = partial(
-        kernels.rank_ballots,
-        k=k,
-        add=combine == "sum",
-        min_votes=min_votes,
-        skip_self=skip_self,
-        scale=rounding.scale,
-        offset=rounding.offset,
-    )
-    lists = _by_owner(ballots, busy).sortWithinPartitions("id").mapInArrow(kernel, schema)
+    kernel = _ranking_kernel(k, combine, rounding, min_votes, skip_self)
+    ordinary = spread(ballots if busy is None else lookup(ballots, busy, "id", "anti"), "id")
+    lists = ordinary.sortWithinPartitions("id").mapInArrow(kernel, _lists_schema(ballots, min_votes))
     if busy is None:
         return lists
+    crowded = lookup(ballots, busy, "id", "semi")
+    return lists.unionByName(tally_busy(crowded, k, combine, rounding, min_votes, skip_self))
+
 
-    totals = _totals(lookup(ballots, busy, "id", "semi"), combine, skip_self).filter(F.col("score") > VETO)
+def tally_busy(
+    ballots: DataFrame, k: int, combine: Combine, rounding: Rounding, min_votes: int | None, skip_self: bool = True
+) -> DataFrame:
+    """Like `tally` where all owners are busy."""
+    totals = pair_totals(ballots, combine, skip_self).filter(F.col("score") > VETO)
     totals = totals.drop("n_votes") if min_votes is None else totals.filter(F.col("n_votes") >= min_votes)
-    return lists.unionByName(best_lists(totals.withColumn("score", rounding(F.col("score"))), k))
+    return best_lists(totals.withColumn("score", rounding(F.col("score"))), k)
+
+
+def tally_shared(
+    sharded: DataFrame, k: int, rounding: Rounding, min_votes: int | None, shortcut: shards.Shortcut | None = None
+) -> DataFrame:
+    """Like `tally`, for the result of `in_shards`. With a `shortcut` some entries may be missed."""
+    rank = _ranking_kernel(k, "sum", rounding, min_votes, skip_self=True)
+    kernel = partial(shards.rank_shards, rank=rank, shortcut=shortcut)
+    return sharded.sortWithinPartitions("shard").mapInArrow(kernel, _lists_schema(sharded, min_votes))
+
+
+def in_shards(shared: DataFrame, n_votes: float, votes_per_shard: int) -> DataFrame:
+    """Send each shared ballot to the shards of its owners, none of whom is busy. The shards follow the votes."""
+    cores = shared.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(ceil(n_votes / votes_per_shard / cores), 1) * cores
+    homes = F.transform("owners", lambda owner: F.pmod(F.hash(owner["id"]), F.lit(n_shards)))
+    at_home = F.filter("owners", lambda _, place: F.col("homes")[place] == F.col("shard"))
+    copies = shared.withColumn("homes", homes).withColumn("shard", F.explode(F.array_distinct("homes")))
+    routed = copies.select("shard", at_home.alias("owners"), "rec_ids", "scores")
+    return routed.repartitionById(min(n_shards, MAX_TASKS), "shard")
 
 
-def pair_totals(ballots: DataFrame, busy: DataFrame | None) -> DataFrame:
-    """Return the unrounded sum `score` and the `n_votes` of every owner and other candidate."""
-    totals = _totals(_by_owner(ballots, busy))
-    return totals if busy is None else totals.unionByName(_totals(lookup(ballots, busy, "id", "semi")))
+def as_shared(ballots: DataFrame) -> DataFrame:
+    return ballots.select(F.array(F.struct("id", F.lit(1.0).alias("factor"))).alias("owners"), "rec_ids", "scores")
+
+
+def copied(shared: DataFrame) -> DataFrame:
+    """Give every owner of a shared ballot its own copy."""
+    return shared.select(F.inline("owners"), *[name for name in shared.columns if name != "owners"])
 
 
 def blank_ballots(owners: DataFrame, candidates: list[int]) -> DataFrame:
@@ -85,12 +107,8 @@ def blank_ballots(owners: DataFrame, candidates: list[int]) -> DataFrame:
     )
 
 
-def _by_owner(ballots: DataFrame, busy: DataFrame | None) -> DataFrame:
-    """Bring each ordinary owner's ballots together while they are still packed."""
-    return spread(ballots if busy is None else lookup(ballots, busy, "id", "anti"), "id")
-
-
-def _totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool = True) -> DataFrame:
+def pair_totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool = True) -> DataFrame:
+    """Return the unrounded `score` and the `n_votes` of every owner and candidate. Ballots in shards stay there."""
     votes = ballots.select("*", F.posexplode("rec_ids").alias("_index", "rec_id"))
     if skip_self:
         votes = votes.filter(F.col("rec_id") != F.col("id"))
@@ -98,4 +116,21 @@ def _totals(ballots: DataFrame, combine: Combine = "sum", skip_self: bool = True
     totals = [(F.sum if combine == "sum" else F.max)(vote).alias("score"), F.count("*").alias("n_votes")]
     if "source" in ballots.columns:
         totals.append(F.min(F.struct(-vote, "source"))["source"].alias("source"))
-    return votes.groupBy("id", "rec_id").agg(*totals)
+    return votes.groupBy("id", "rec_id", *{"shard"}.intersection(ballots.columns)).agg(*totals).drop("shard")
+
+
+def _ranking_kernel(k: int, combine: Combine, rounding: Rounding, min_votes: int | None, skip_self: bool) -> partial:
+    return partial(
+        kernels.rank_ballots,
+        k=k,
+        add=combine == "sum",
+        min_votes=min_votes,
+        skip_self=skip_self,
+        scale=rounding.scale,
+        offset=rounding.offset,
+    )
+
+
+def _lists_schema(ballots: DataFrame, min_votes: int | None) -> str:
+    extras = {"n_votes": min_votes is not None, "sources": "source" in ballots.columns}
+    return ", ".join([LISTS_SCHEMA, *[f"{name} array<long>" for name, is_wanted in extras.items() if is_wanted]])

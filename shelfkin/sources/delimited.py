@@ -111,11 +111,12 @@ def audit_files(classified: DataFrame, layout: Layout) -> DataFrame:
 
 
 def write_files(rows: DataFrame, layout: Layout, folder: str) -> None:
-    """Write rows to a new folder of files that, read in name order, follow `seq`."""
+    """Write rows to an empty folder, as files that, read in name order, follow `seq`."""
     (
         rows.orderBy("seq")
         .select(*layout.columns)
         .write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+        .mode("append")
         .csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
 
@@ -123,7 +124,9 @@ def write_files(rows: DataFrame, layout: Layout, folder: str) -> None:
 def read_written_files(spark: SparkSession, layout: Layout, folder: str, with_seq: bool = True) -> DataFrame:
     """Read back the rows of `write_files`, numbered in `seq` if their order matters."""
     schema = ", ".join(f"{name} string" for name in layout.columns)
-    records = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    # Left to its default, the reader would take a NUL before a quote for an escape and drop it.
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping=QUOTE)
+    records = reader.csv(folder)
     if with_seq:
         records = _numbered(records).drop("file_name", "line_no")
     return records.withColumns({name: parse(F.col(name)) for name, parse in layout.parsers.items()})

@@ -22,13 +22,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """Return the path of the last name in a folder that matches a glob, without fetching the other names."""
-    system, location = _locate(spark, join(folder, pattern))
-    matches = system.globStatus(location)
-    return join(folder, matches[-1].getPath().getName()) if matches else None
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -61,12 +54,14 @@ class OwnFolder:
     """A folder with a fresh random name, made here. It is the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = join(parent, f"shelfkin-{uuid.uuid4().hex}")
+        self.name = f"shelfkin-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or one entry of it."""
+        self._system.delete(self._location.suffix(f"/{child}") if child else self._location, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)

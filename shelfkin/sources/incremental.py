@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfkin.plans.skew import lookup
 from shelfkin.sources.store import Draft, Snapshot
 
+MAX_PUSHED_VALUES = 100
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -31,17 +34,32 @@ class KeyedTable:
         contested = base.join(changes, keys, "semi").unionByName(changes)
         return base.join(changes, keys, "anti").select(*base.columns).unionByName(self.latest(contested))
 
+    def matching(self, snapshot: Snapshot, values: DataFrame) -> DataFrame:
+        """Return the current rows that match a table of distinct values of one key column."""
+        return self.latest(having_values(snapshot.read(self.name), values))
+
     def latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), self.recency())
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows that are unique by key and return a scan of them. Every `max_batches`, fold them into the base."""
-        written = draft.append(self.name, rows)
+        written = draft.append(self.name, rows if self.name in draft else self._clustered(rows))
         if len(draft.parts[self.name]) > self.max_batches:
-            draft.write(self.name, self.read(draft))
+            draft.write(self.name, self._clustered(self.read(draft)))
         return written
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Order the base by key, so that a read of a few keys can skip most of it."""
+        return rows.orderBy(*self.keys)
+
+
+def having_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Semi-join to a one-column table of distinct values. A few values become a filter, which Parquet can skip by."""
+    (name,) = values.columns
+    few = [row[0] for row in values.take(MAX_PUSHED_VALUES + 1)]
+    return rows.filter(F.col(name).isin(few)) if len(few) <= MAX_PUSHED_VALUES else lookup(rows, values, name, "semi")
+
 
 def append_batch(draft: Draft, name: str, rows: DataFrame, fan_in: int = 32) -> DataFrame:
     """Append a batch to a table and return a scan of it.

@@ -2,12 +2,14 @@
 
 A job writes its tables under fresh names and then publishes a small numbered manifest that lists them.
 Readers follow the newest manifest, so they never see a half-written table, and a job that stops midway
-leaves the earlier version in use. Nothing is overwritten or removed.
+leaves the earlier version in use. Nothing is overwritten, and only parts that this process wrote can be freed.
 """
 
 import json
-import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,16 @@ from shelfkin.sources import files
 
 MANIFESTS = "_manifests"
 
+# How to remove each part that this process has written.
+_own_parts: dict[str, Callable[[], None]] = {}
+
 
 @dataclass
 class Snapshot:
-    """One version of a folder. Each table is a list of part folders; `notes` are the job's own records."""
+    """One version of a folder. Each table is a list of part folders; `notes` are the job's own records.
+
+    `written` lists the parts that were made for this version.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,12 +37,13 @@ class Snapshot:
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Self:
-        """Open the newest published version; a folder with none is empty, at version 0."""
-        manifest = files.last_match(spark, files.join(folder, MANIFESTS), "*.json")
-        content = json.loads(files.read_text(spark, manifest)) if manifest else {}
+    def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> Self:
+        """Open a published version, by default the newest; a folder with none is empty, at version 0."""
+        version = _newest_version(spark, folder) if version is None else version
+        content = json.loads(files.read_text(spark, _manifest(folder, version))) if version else {}
         return cls(spark, str(folder), **content)
 
     def __contains__(self, name: str) -> bool:
@@ -56,17 +65,21 @@ class Snapshot:
         return all(name in self and all(files.exists(self.spark, path) for path in self.paths(name)) for name in names)
 
 
+@dataclass
 class Draft(Snapshot):
     """The next version of a folder. It starts as a copy of the newest, and nobody sees it until `publish`."""
 
+    def __post_init__(self):
+        self.written = []
+
     def create(self, name: str, schema: str) -> None:
         """Declare an empty table."""
         self.drop(name)
         self._add(name, [], no_rows(self.spark, schema))
 
     def reserve(self, name: str) -> str:
-        """Return a new folder for the caller to fill, which replaces `name`."""
-        self.parts[name] = [_new_part(name)]
+        """Return a new, empty folder for the caller to fill, which replaces `name`."""
+        self.parts[name] = [self._new_part(name)]
         return self.paths(name)[0]
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -76,18 +89,19 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a part to a table and return a scan of that part."""
-        part = _new_part(name)
-        rows.write.parquet(files.join(self.folder, part))
+        part = self._new_part(name)
+        rows.write.mode("append").parquet(files.join(self.folder, part))
         self._add(name, [part], rows)
         return self.read(name, slice(-1, None))
 
     def append_routed(self, rows: DataFrame, by: str, columns: dict[str, list[str]]) -> None:
         """In one pass, append each row to the table that its column `by` names; each table has its own `columns`."""
-        part = _new_part(by)
-        rows.write.partitionBy(by).parquet(files.join(self.folder, part))
-        written = files.list_names(self.spark, files.join(self.folder, part))
+        own = files.OwnFolder(self.spark, files.join(self.folder, by))
+        rows.write.mode("append").partitionBy(by).parquet(own.path)
+        leaves = files.list_names(self.spark, own.path)
         for name, names in columns.items():
-            self._add(name, [f"{part}/{leaf}" for leaf in written if leaf == f"{by}={name}"], rows.select(*names))
+            parts = [self._note_own(by, own, leaf) for leaf in leaves if leaf == f"{by}={name}"]
+            self._add(name, parts, rows.select(*names))
 
     def drop(self, name: str) -> None:
         """Leave a table out of this version."""
@@ -97,10 +111,19 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         """Make this version the newest. Fails if another job has published since the draft was opened."""
         content = {"version": self.version + 1, "parts": self.parts, "schemas": self.schemas, "notes": self.notes}
-        manifest = json.dumps(content, indent=1)
-        files.create_text(self.spark, files.join(self.folder, MANIFESTS, f"{self.version + 1:012d}.json"), manifest)
+        manifest = json.dumps(content | {"written": self.written}, indent=1)
+        files.create_text(self.spark, _manifest(self.folder, self.version + 1), manifest)
         return Snapshot(self.spark, self.folder, **json.loads(manifest))
 
+    def _new_part(self, name: str) -> str:
+        return self._note_own(name, files.OwnFolder(self.spark, files.join(self.folder, name)))
+
+    def _note_own(self, parent: str, own: files.OwnFolder, *inside: str) -> str:
+        part = files.join(parent, own.name, *inside)
+        _own_parts[part] = partial(own.remove, *inside)
+        self.written.append(part)
+        return part
+
     def _add(self, name: str, parts: list[str], rows: DataFrame) -> None:
         self.parts.setdefault(name, []).extend(parts)
         self.schemas[name] = rows.schema.toNullable().jsonValue()
@@ -119,5 +142,25 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in columns]).limit(0)
 
 
-def _new_part(name: str) -> str:
-    return f"{name}/{uuid.uuid4().hex}"
+def remove_if_own(part: str) -> bool:
+    """Remove a part if this process wrote it, and tell whether it did."""
+    remove = _own_parts.pop(part, None)
+    if remove:
+        remove()
+    return remove is not None
+
+
+def _manifest(folder: str, version: int) -> str:
+    return files.join(folder, MANIFESTS, f"{version:012d}.json")
+
+
+def _newest_version(spark: SparkSession, folder: str) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _manifest(folder, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

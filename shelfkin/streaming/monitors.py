@@ -1,5 +1,7 @@
 """Figures about the queues and the readers, kept current from the stream of frames."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,17 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfkin.operators.messages import catalog_rows, decode_frames, good_messages, rating_rows
 from shelfkin.operators.ratings import with_both_ids
 from shelfkin.plans.skew import lookup, top_per_key
-from shelfkin.plans.workspace import materialize
-from shelfkin.sources.incremental import KeyedTable, append_batch
+from shelfkin.plans.workspace import materialize, materialize_measured
+from shelfkin.sources.incremental import KeyedTable, append_batch, having_values
 from shelfkin.sources.store import Draft
 from shelfkin.streaming.sinks import publish_batches
 
+MICROSECOND = timedelta(microseconds=1)
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 # An hour's frame count only grows, so the row with the highest count is the newest.
 QUEUE_HEALTH = KeyedTable("queue_health", ("queue", "hour_start"), lambda: F.col("n_frames"))
 TRENDING = "trending_books"
+RATERS = "raters_by_slide"
 EARLY_RATINGS = KeyedTable("early_ratings", ("book_id",), lambda: F.col("version"))
 UNCATALOGUED_RATINGS = "uncatalogued_ratings"
 
@@ -52,38 +56,52 @@ def trending_books(
     frames: DataFrame,
     folder: str,
     k: int = 10,
-    length: str = "24 hours",
-    slide: str = "6 hours",
-    max_lateness: str | None = None,
+    length: timedelta = timedelta(hours=24),
+    slide: timedelta = timedelta(hours=6),
+    max_lateness: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep the `k` books that most users rated positively in each sliding window of sending time.
 
-    By default late ratings correct a window for ever. `max_lateness` lets Spark forget older windows.
+    By default late ratings correct a window for ever, so no watermark could bound the stream's state. It has none.
+    Who rated what in each slide goes to a table instead, and a batch reads back only the slides of the windows that
+    it touches. Ratings more than `max_lateness` behind the latest of an earlier batch are ignored.
     """
+    if length % slide:
+        raise ValueError("A window must be a whole number of slides.")
+    n_slides, slide_micros = length // slide, slide // MICROSECOND
     rated = (
         with_both_ids(rating_rows(good_messages(frames), "sent_at", "received_at"))
         .filter(F.col("rating") > 0)
-        .withColumn("rated_at", F.coalesce("sent_at", "received_at"))
-    )
-    if max_lateness:
-        rated = rated.withWatermark("rated_at", max_lateness)
-    audiences = (
-        rated.select(F.window("rated_at", length, slide), "book_id", "user_id")
-        .dropDuplicates()
-        .groupBy("window", "book_id")
-        .agg(F.count("*").alias("n_users"))
-        .select(F.col("window.start").alias("window_start"), "book_id", "n_users")
+        .select("book_id", "user_id", F.unix_micros(F.coalesce("sent_at", "received_at")).alias("micros"))
     )
-
-    def rerank(grown: DataFrame, draft: Draft) -> None:
-        # Counts only grow, so the new leaders are among the old leaders and the books whose count just changed.
+    slide_no = F.expr(f"(micros - pmod(micros, {slide_micros})) div {slide_micros}").alias("slide_no")
+    windows = F.explode(F.sequence(F.col("slide_no") - n_slides + 1, "slide_no")).alias("window_no")
+
+    def rerank(batch: DataFrame, draft: Draft) -> None:
+        latest = draft.notes.get("latest_micros")
+        if max_lateness is not None and latest is not None:
+            batch = batch.filter(F.col("micros") >= latest - max_lateness // MICROSECOND)
+        batch, measured = materialize_measured(batch, latest=F.greatest(F.max("micros"), F.lit(latest).cast("long")))
+        draft.notes["latest_micros"] = measured["latest"]
+        raters = batch.select(slide_no, "book_id", "user_id").distinct().sortWithinPartitions("slide_no")
+        touched = materialize(append_batch(draft, RATERS, raters).select(windows, "book_id").distinct())
+
+        slides = F.explode(F.sequence("window_no", F.col("window_no") + n_slides - 1)).alias("slide_no")
+        needed = having_values(draft.read(RATERS), touched.select(slides).distinct())
+        start = F.timestamp_micros(F.col("window_no") * slide_micros).alias("window_start")
+        counts = (
+            lookup(needed.select(windows, "book_id", "user_id"), touched, ["window_no", "book_id"], "semi")
+            .groupBy(start, "book_id")
+            .agg(F.count_distinct("user_id").alias("n_users"))
+        )
+        # Counts only grow, so the new leaders are among the old leaders and the books that were just recounted.
         if TRENDING in draft:
-            grown = grown.unionByName(draft.read(TRENDING).drop("rank"))
-        counts = grown.groupBy("window_start", "book_id").agg(F.max("n_users").alias("n_users"))
+            counts = counts.unionByName(draft.read(TRENDING).drop("rank"))
+        counts = counts.groupBy("window_start", "book_id").agg(F.max("n_users").alias("n_users"))
         leaders = top_per_key(counts, "window_start", [F.desc("n_users"), "book_id"], k)
         draft.write(TRENDING, leaders.select("window_start", "rank", "book_id", "n_users"))
 
-    return publish_batches(audiences, folder, rerank).outputMode("update")
+    return publish_batches(rated, folder, rerank)
 
 
 def early_ratings(frames: DataFrame, books: DataFrame, folder: str) -> DataStreamWriter:

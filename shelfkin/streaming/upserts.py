@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfkin.operators.catalog import drop_incomplete
+from shelfkin.operators.list_repair import SPARE_ENTRIES, repaired_lists
 from shelfkin.operators.merge import arrival, with_origin
 from shelfkin.operators.messages import catalog_rows, good_messages, rating_rows
 from shelfkin.operators.rating_model import RATING_NEIGHBORS, RatingModel
 from shelfkin.operators.ratings import book_norms, rating_cells
-from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize
 from shelfkin.sources.incremental import KeyedTable
-from shelfkin.sources.store import Draft
+from shelfkin.sources.store import Draft, Snapshot
 from shelfkin.streaming.sinks import publish_batches
 
 BOOKS = KeyedTable("books", ("id",), arrival)
 CELLS = KeyedTable("cells", ("book_id", "user_id"), arrival)
 NORMS = KeyedTable("norms", ("book_id",), lambda: F.col("version"))
-LISTS = "rating_lists"
+LISTS = KeyedTable("rating_lists", ("id",), lambda: F.col("version"))
+# Once this share of the books has changed, searching afresh is cheaper than repairing the lists.
+REFRESH_ALL_SHARE = 0.1
 
 
 def upsert_catalog(frames: DataFrame, books: DataFrame, folder: str) -> DataStreamWriter:
@@ -42,19 +44,41 @@ def upsert_ratings(frames: DataFrame, ratings: DataFrame, folder: str) -> DataSt
 def maintain_rating_neighbors(
     frames: DataFrame, ratings: DataFrame, folder: str, k: int = RATING_NEIGHBORS
 ) -> DataStreamWriter:
-    """Like `upsert_ratings`, and also publish every book's exact neighbours in `LISTS` after each batch."""
+    """Like `upsert_ratings`, and also keep every book's exact neighbours, which `current_neighbors` reads.
+
+    A batch appends only the lists that it changes. They are kept deeper than `k`, so that a list can lose a few
+    entries before its book has to be searched again.
+    """
+    depth = k + SPARE_ENTRIES
+
+    def publish(lists: DataFrame, draft: Draft) -> None:
+        LISTS.upsert(draft, lists.withColumn("version", F.lit(draft.version)))
+        draft.notes["list_length"] = k
 
     def load(draft: Draft) -> None:
-        draft.write(LISTS, _load_ratings(ratings, draft).neighbors(k))
+        publish(_load_ratings(ratings, draft).neighbors(depth), draft)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        changed = _apply_ratings(batch, draft)
-        model = RatingModel(materialize(CELLS.read(draft)), materialize(NORMS.read(draft)))
-        draft.write(LISTS, model.refreshed_neighbors(draft.read(LISTS), changed, k))
+        touched = _apply_ratings(batch, draft)
+        whole, n_touched = RatingModel(CELLS.read(draft), NORMS.read(draft)), touched.norms.count()
+        if n_touched > REFRESH_ALL_SHARE * draft.read(NORMS.name, slice(1)).count():
+            draft.drop(LISTS.name)
+            publish(RatingModel(materialize(whole.cells), materialize(whole.norms)).neighbors(depth), draft)
+        elif n_touched:
+            raters = materialize(touched.cells.select("user_id").distinct())
+            shelves = materialize(CELLS.matching(draft, raters))
+            around = RatingModel(shelves, NORMS.matching(draft, shelves.select("book_id").distinct()))
+            publish(repaired_lists(LISTS.read(draft), touched.ids, around, whole, k, depth), draft)
 
     return publish_batches(_rating_updates(frames), folder, apply, load)
 
 
+def current_neighbors(published: Snapshot) -> DataFrame:
+    """Return the complete table of lists that `maintain_rating_neighbors` has published."""
+    length = published.notes["list_length"]
+    return LISTS.read(published).select("id", *[F.slice(name, 1, length).alias(name) for name in ("rec_ids", "scores")])
+
+
 def _rating_updates(frames: DataFrame) -> DataFrame:
     return rating_rows(good_messages(frames))
 
@@ -64,13 +88,12 @@ def _load_ratings(ratings: DataFrame, draft: Draft) -> RatingModel:
     return RatingModel(cells, _upsert_norms(cells, draft))
 
 
-def _apply_ratings(batch: DataFrame, draft: Draft) -> DataFrame:
-    """Upsert a batch of rating rows and return the `id` of the books it touches."""
+def _apply_ratings(batch: DataFrame, draft: Draft) -> RatingModel:
+    """Upsert a batch of rating rows and return the model of just the books that it touches."""
     changes = CELLS.upsert(draft, with_origin(rating_cells(batch), "message"))
-    touched = materialize(changes.select("book_id").distinct())
+    cells = CELLS.matching(draft, changes.select("book_id").distinct())
     # Norms are summed afresh and not adjusted, so no rounding error builds up.
-    norms = _upsert_norms(lookup(CELLS.read(draft), touched, "book_id", "semi"), draft)
-    return norms.select(F.col("book_id").alias("id"))
+    return RatingModel(cells, _upsert_norms(cells, draft))
 
 
 def _upsert_norms(cells: DataFrame, draft: Draft) -> DataFrame:

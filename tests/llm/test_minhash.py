@@ -6,7 +6,8 @@ import pytest
 
 from shelfkin.llm import queries
 from shelfkin.llm.minhash import MinHasher, fingerprint_texts
-from shelfkin.llm.minhash_classes import Banding, near_duplicate_classes
+from shelfkin.llm.minhash_classes import near_duplicate_classes
+from shelfkin.llm.minhash_tiles import Banding
 from tests.llm import corpus
 from tests.llm.corpus import altered, bag, documents, odd_rows, prose, shingles, with_clashes
 from tests.support import data_folder

@@ -8,8 +8,8 @@ import pytest
 
 from shelfkin.llm import queries
 from shelfkin.llm.passage_dedup import dedup_passages
-from shelfkin.llm.sparse_suffixes import Minimisers, run_hashes
-from shelfkin.llm.words import word_hashes
+from shelfkin.llm.sparse_suffixes import Minimisers
+from shelfkin.llm.words import run_hashes, word_hashes
 from tests.llm.corpus import WORD, bag, documents, odd_rows, prose, sample, with_clashes
 from tests.support import data_folder
 

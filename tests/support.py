@@ -75,3 +75,14 @@ def as_lists(lists: DataFrame) -> dict[int, list[tuple[int, float]]]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(collected: DataFrame) -> int:
+    """Add up what the exchanges of a result wrote when it was collected."""
+    total, pending = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        written, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        total += written.get().value() if written.isDefined() else 0
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return total

@@ -57,6 +57,7 @@ def test_the_audit_quarantines_what_it_counts_as_rejected(spark, folders, tmp_pa
 
 def test_exported_files_have_headers_and_keep_order_and_text(spark, tmp_path, no_broadcast):
     texts = [" a ", "\ttab", "b;c", '"q"', 'mid"dle', "x\ny", "x\r\ny", "x\r", "\\", '\\"', "#", "Ёж 📚", "\0", "\ufeff"]
+    texts += ['a\0"b', '""', '"\0;']
     rows = [(-n, texts[n % len(texts)], texts[n // len(texts)]) for n in range(len(texts) ** 2)]
     path = export_files(numbered(spark, "books", rows).repartition(5), CATALOG, tmp_path)
     written, parts = [], sorted(Path(path).glob("*.csv"))

@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy on the sample tables, and sound output on awkward or planted ones."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from shelfkin.learning import topics
 from shelfkin.learning.clusters import Themes
 from shelfkin.learning.factors import FactorModel, FactorSettings
-from shelfkin.learning.features import assign_slots, slot_count, with_features
 from shelfkin.learning.holdout import split_latest
 from shelfkin.learning.synonyms import tag_synonyms
+from shelfkin.learning.tag_regression import TagRegression
 from shelfkin.operators.content_model import ContentModel
+from shelfkin.operators.tfidf import SINGLE_WORDS
 from shelfkin.queries import learned
 from shelfkin.sources.store import no_rows
 from shelfkin.sources.tables import read_table
@@ -155,22 +157,34 @@ def test_saved_themes_assign_new_books(spark, tmp_path):
     assert tuples(assigned, "id", "cluster_id") == tuples(members.filter("id < 8"), "id", "cluster_id")
 
 
-def test_no_shared_term_is_lost_when_the_slots_run_out(spark):
-    vocabulary = spark.range(1, 21).selectExpr("string(id) as term", "id as holders")
-    slots = assign_slots(vocabulary, max_slots=6)
-    assert (slots.count(), slot_count(slots)) == (19, 6)
-    assert tuples(slots.filter("slot < 3"), "slot", "term") == [(0, "20"), (1, "19"), (2, "18")]
-    weights = vocabulary.selectExpr("0L as id", "term", "1d as weight")
-    vectors = with_features(spark.range(2), weights, slots, 6).orderBy("id").collect()
-    assert [list(row.features) for row in vectors] == [[1] * 6, [0] * 6]
+def test_themes_that_do_not_settle_say_so(spark):
+    books = planted_catalog(spark).selectExpr("id as seq", "id", "'title' as title", "tags")
+    with pytest.warns(UserWarning, match="have settled"):
+        Themes.fit(ContentModel.fit(books), k=2, max_steps=1, settled=1.1)
+
+
+def test_rare_words_keep_their_own_parameters_in_a_large_vocabulary(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefghijklmn", repeat=4)]
+    rows = [(book, book, "title", " ".join(words[book // 2 :: 1000])) for book in range(2000)]
+    model = ContentModel.fit(spark.createDataFrame(rows, "seq long, id long, title string, tags string"), SINGLE_WORDS)
+    weights = topics.learn_topics(model.catalog, tmp_path, k=3, steps=1).read(topics.WORD_WEIGHTS)
+    assert weights.count() == len(words) > 2**15
+    assert len(set(map(str, tuples(weights.filter(F.col("term").isin(words[-2:])), "weights")))) == 2
+
+    labels = spark.range(2000).selectExpr("id", "if(id % 4 < 2, 9d, 1d) as mean_rating")
+    regression = TagRegression.fit(model, labels, steps=2)
+    assert regression.coefficients.count() == len(words)
+    liked, disliked = tuples(regression.predict(spark.createDataFrame(enumerate(words[-2:]), "id long, tags string")))
+    # Two equal books with a penalty of 0.5 explain 4/5 of their distance from the mean, spread over 39 words.
+    assert (liked[2], disliked[2]) == pytest.approx((5 + 3.2 / 39**0.5, 5 - 3.2 / 39**0.5))
 
 
 def test_topics_recover_planted_genres(spark, tmp_path):
     learned_topics = topics.learn_topics(planted_catalog(spark), tmp_path, k=12, terms_per_topic=4)
     mixes = learned_topics.read(topics.BOOK_TOPICS).collect()
-    assert len(mixes) == 400
+    assert len(mixes) == 401
     assert np.allclose([sum(row.mix) for row in mixes], 1)
-    main = topics.describe(learned_topics).filter("rank = 1").collect()
+    main = topics.describe(learned_topics).filter("rank = 1 and id < 400").collect()
     assert np.mean([term[0] == "abcd"[row.id % 4] for row in main for term in row.topic_terms]) >= 0.9
 
 
@@ -180,11 +194,28 @@ def test_synonyms_are_words_that_stand_in_for_each_other(spark):
     assert best == {genre + a: genre + b for genre in "abcd" for a, b in (("one", "two"), ("two", "one"))}
 
 
+def test_synonyms_of_two_books_each_are_found_among_long_tag_lists(spark):
+    chance, rows = random.Random(2), []
+    common = ["".join(letters) for letters in product("abcdefgh", repeat=2)]
+    for pair in "wxyz":
+        company, companions = chance.sample(common, 16), [f"{pair}{word}" for word in common[:30]]
+        rows += [[f"{pair}one", *company, *companions]] * 2 + [[*company, f"{pair}two"]] * 2 + [company] * 5
+    rows += [chance.sample(common, 15) for _ in range(60)]
+    catalog = spark.createDataFrame(enumerate(map(" ".join, rows)), "id long, tags string")
+    found = tuples(tag_synonyms(catalog, no_rows(spark, "id long, rec_ids array<long>")))
+    best = {term: synonym for term, rank, synonym, *_ in found if rank == 1}
+    assert [best[f"{pair}one"] for pair in "wxyz"] == [f"{pair}two" for pair in "wxyz"]
+    assert set(best) == {word for row in rows for word in row}
+    for term, _, synonym, _, n_together in found:
+        holders = [{book for book, row in enumerate(rows) if word in row} for word in (term, synonym)]
+        assert n_together == len(holders[0] & holders[1]) <= min(map(len, holders)) / 2
+
+
 def test_topics_and_synonyms_are_well_formed_on_awkward_tables(spark, folders):
     words = exact("tag_terms", folders["awkward"]).query("n_words == 1")
     shares = run(learned.tag_topics, spark, folders["awkward"])
-    assert set(shares.id) == set(words[words.duplicated("term", keep=False)].id)
-    assert shares.groupby("id").share.sum().between(0, 1 + 1e-9).all()
+    assert set(shares.id) == set(words.id)
+    assert np.allclose(shares.groupby("id").share.sum(), 1)
     assert set(shares.topic_terms.explode()) <= set(words.term)
 
     synonyms = run(learned.learned_tag_synonyms, spark, folders["awkward"])

@@ -1,16 +1,20 @@
 """The rating matrix and the search for books rated alike."""
 
 import random
+from collections import defaultdict
+from math import hypot
 from statistics import mean
 
 import pytest
 
+from shelfkin.operators.list_repair import repaired_lists
 from shelfkin.operators.rating_model import RatingModel, distance_entries
 from shelfkin.operators.ratings import rating_cells, ratings_by_users
+from shelfkin.plans.workspace import materialize
 from shelfkin.similarity.baskets import BasketSizes
-from shelfkin.similarity.lists import entries
+from shelfkin.similarity.lists import LISTS_SCHEMA, entries
 from tests import brute_force
-from tests.support import as_lists, numbered, tuples
+from tests.support import as_lists, numbered, shuffled_bytes, tuples
 
 # So small that ordinary users form crowds, books are busy, and fillers run out.
 TINY = BasketSizes(basket=12, votes_per_cell=0, chunk=3, spare_fillers=0, votes_per_task=60)
@@ -118,9 +122,50 @@ def test_strong_neighbors_are_the_exact_lists_down_to_their_minimum(spark):
     assert {book: listed for book, listed in found.items() if listed} == expected
 
 
-def test_repaired_lists_equal_a_fresh_search(spark):
+@pytest.mark.parametrize("depth", [9, 12])
+def test_repaired_lists_equal_a_fresh_search(spark, depth):
     vectors = skewed_vectors(6, [0, -1, *range(1, 11)])
-    old_lists = fit(spark, vectors).neighbors()
-    changes = {min(vectors): {5: 9.0, 700: 1.0}, list(vectors)[3]: {1: 0.0}, -999: {800: 3.0}, 999: {2: 4.0, 3: 4.0}}
-    refreshed = fit(spark, vectors | changes).refreshed_neighbors(old_lists, ids(spark, changes))
-    assert as_lists(refreshed) == brute_force.nearest(vectors | changes, 9, half_up=False)
+    lists = as_lists(fit(spark, vectors).neighbors(depth))
+    first = {min(vectors): {5: 9.0, 700: 1.0}, list(vectors)[3]: {1: 0.0}, -999: {800: 3.0}, 999: {2: 4.0, 3: 4.0}}
+    second = {999: {2: -4.0}, 2**40: {1: 1.0, 2: 5.0}, max(set(vectors) - {2**40}): {1: 7.0}}
+    for changes in (first, second):
+        stored = [(book, *map(list, zip(*listed))) for book, listed in lists.items()]
+        vectors |= changes
+        model = fit(spark, vectors)
+        old = spark.createDataFrame(stored, LISTS_SCHEMA)
+        lists |= as_lists(repaired_lists(old, ids(spark, changes), model, model, 9, depth))
+        fresh = brute_force.nearest(vectors, depth, half_up=False)
+        assert lists == {book: listed[: max(len(lists[book]), 9)] for book, listed in fresh.items()}
+
+
+def with_heavy_users(spark, n_light_ratings: int, n_books: int, shelf: int) -> RatingModel:
+    """Light users with eight books each, and ten heavy users with about `shelf` books each."""
+    light = spark.range(n_light_ratings).selectExpr(f"pmod(hash(id), {n_books}L) as book_id", "id div 8 as user_id")
+    heavy = spark.range(10 * n_books).filter(f"pmod(hash(id, 1), {n_books}) < {shelf}")
+    cells = light.union(heavy.selectExpr("id div 10", "-1 - id % 10")).distinct()
+    return RatingModel.from_cells(materialize(cells.selectExpr("*", "1d + pmod(hash(*), 10) as rating")))
+
+
+def test_a_heavy_users_basket_is_shuffled_once_per_shard_and_not_once_per_book(spark):
+    lists = with_heavy_users(spark, 0, 3000, 1000).neighbors(pad=False)
+    lists.collect()
+    assert 0 < shuffled_bytes(lists) < 2_000_000
+    finer = with_heavy_users(spark, 0, 300, 100).neighbors(pad=False, sizes=BasketSizes(votes_per_task=5000))
+    assert 20 <= finer.rdd.getNumPartitions() <= 24
+
+
+def test_the_shortcut_for_heavy_users_finds_most_strong_entries_at_their_true_scores(spark):
+    model = with_heavy_users(spark, 40_000, 6000, 1500)
+    exact, found = as_lists(model.neighbors()), as_lists(model.strong_neighbors())
+    vectors = defaultdict(dict)
+    for book, user, rating in model.cells.collect():
+        vectors[book][user] = rating
+    n_strong = n_hits = 0
+    for book, listed in found.items():
+        strong = [score for _, score in exact[book] if score >= 0.1]
+        n_strong += len(strong)
+        n_hits += sum(score >= strong[-1] for _, score in listed[: len(strong)])
+        for other, score in listed:
+            dot = sum(rating * vectors[other].get(user, 0) for user, rating in vectors[book].items())
+            assert abs(score - dot / hypot(*vectors[book].values()) / hypot(*vectors[other].values())) < 1e-6
+    assert 0.9 * n_strong <= n_hits < n_strong

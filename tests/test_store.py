@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfkin.sources import logs
 from shelfkin.sources.incremental import KeyedTable, append_batch
 from shelfkin.sources.store import Draft, Snapshot, publish_table
 from tests.support import tuples
@@ -52,3 +53,20 @@ def test_appended_batches_are_merged_into_few_parts(spark, tmp_path):
     written = Snapshot.open(spark, tmp_path)
     assert (written.version, len(written.parts["t"])) == (11, 3)
     assert tuples(written.read("t")) == [(batch,) for batch in range(11)]
+
+
+def test_a_log_keeps_few_parts_after_a_hundred_batches_and_cleared_rows_stay_cleared(spark, tmp_path):
+    for batch in range(100):
+        draft = Draft.open(spark, tmp_path)
+        logs.append_to_logs(draft, spark.sql(f"select {batch} as id, 'queue' as log"), "log", {"queue": ["id"]})
+        published = draft.publish()
+        if batch == 40:
+            seen = published
+        if batch == 60:
+            # By now the batch that the consumer last saw has been merged with later ones.
+            cursor = logs.open_cursor(spark, tmp_path)
+            logs.advance(cursor, seen, ["queue"])
+            cursor.publish()
+    log = Snapshot.open(spark, tmp_path)
+    assert (log.version, len(log.parts["queue"])) == (100, 8)
+    assert tuples(logs.unread(log, logs.open_cursor(spark, tmp_path), "queue")) == [(n,) for n in range(41, 100)]

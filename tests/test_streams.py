@@ -1,6 +1,7 @@
 """Every streaming job gives the batch result, whatever the split into batches, the restarts and the replays."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,7 +47,7 @@ CASES = {
         "stream_rating_neighbors",
         upserts.maintain_rating_neighbors,
         ["ratings"],
-        lambda written: distance_entries(written.read(upserts.LISTS)),
+        lambda written: distance_entries(upserts.current_neighbors(written)),
     ),
     "new books": (
         "stream_new_book_neighbors",
@@ -138,5 +139,5 @@ def test_trending_can_be_told_to_forget_old_windows(spark, tmp_path):
     for seq, (book, minute) in enumerate([(1, 0), (2, 10 * day), (3, 1)]):
         write_file(tmp_path / "landing" / f"{seq}.parquet", "broker_frames", [activity(seq, book, 1, 5, minute=minute)])
         frames = stream_landing(spark, tmp_path / "landing", "broker_frames")
-        drain(monitors.trending_books(frames, tmp_path / "out", max_lateness="2 days"))
+        drain(monitors.trending_books(frames, tmp_path / "out", max_lateness=timedelta(days=2)))
     assert set(tuples(Snapshot.open(spark, tmp_path / "out").read(monitors.TRENDING), "book_id")) == {(1,), (2,)}
