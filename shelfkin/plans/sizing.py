@@ -24,8 +24,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+    return estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -41,11 +40,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of work that costs far more than its input bytes suggest.
 
     Adaptive execution would give such work too few tasks. It gets at least one per core, and more as the input grows.
+    An input of unknown size, which Spark estimates as endless, gets the session's number of shuffle partitions.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = max(ceil(input_bytes(rows) / BYTES_PER_HEAVY_TASK / cores), 1)
+    cores, settings, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _settings(rows), input_bytes(rows)
+    is_known = n_bytes < settings.defaultSizeInBytes()
+    n_tasks = n_bytes / BYTES_PER_HEAVY_TASK if is_known else settings.numShufflePartitions()
+    waves = max(ceil(n_tasks / cores), 1)
     return rows.repartition(min(waves * cores, MAX_TASKS), *keys)
 
 
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

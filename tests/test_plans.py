@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfkin.plans.concurrency import concurrently
 from shelfkin.plans.ordering import leading_rows, running_max, running_sum, with_position, with_running
+from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import lookup, top_per_key
 from shelfkin.plans.workspace import materialize, scratch_scope, shared_folder
 from shelfkin.queries import content, ratings
@@ -99,3 +100,10 @@ def test_the_ratings_scan_is_pruned_and_filtered(spark, folders):
 
 def test_term_weights_need_no_python(spark, folders):
     assert not any(word in plan_of(content.tfidf_vectors(spark, folders["sample"])) for word in ("Python", "Arrow"))
+
+
+def test_an_input_of_unknown_size_is_spread_over_the_shuffle_partitions(spark):
+    cores, n_partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)]), "id long")
+    assert n_partitions <= spread(unmeasured, "id").rdd.getNumPartitions() < n_partitions + cores
+    assert spread(spark.range(2), "id").rdd.getNumPartitions() == cores
