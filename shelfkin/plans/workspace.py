@@ -18,6 +18,7 @@ from shelfkin.sources import files
 
 # Writes a named table somewhere lasting and returns a scan of it.
 TableWriter = Callable[[str, DataFrame], DataFrame]
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -84,12 +85,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what `compute` returns, and remove the intermediate tables that it wrote on the way."""
+    """Materialize what `compute` returns, and free the intermediate tables and shuffle files written on the way."""
     path = scratch_path(spark, "result")
-    with scratch_scope(spark):
+    with scratch_scope(spark), _freeing_shuffles(spark):
         return _write(compute(), path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates during the same write."""
     observation = Observation()
