@@ -8,7 +8,7 @@ remembers a bounded number of resolved pre-tokens, and nothing is shuffled.
 from base64 import b64decode
 from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 from typing import NamedTuple
@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from shelfkin.llm.batches import map_columns
 from shelfkin.llm.documents import text_bytes
 from shelfkin.llm.perfect_hash import PerfectHash
+from shelfkin.llm.piece_cache import PieceCache
 from shelfkin.llm.pre_tokens import SAFE_CUT, character_classes, pre_token_bounds
 
 BLOCK_CHARS = 1 << 20
 ID_BYTES = 4
 MAX_REMEMBERED = 1_300_000
-MAX_REMEMBERED_BYTES = 48
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -51,7 +51,7 @@ class Tokenizer:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank, _REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.binary())
         self._classes = character_classes()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = PieceCache(MAX_REMEMBERED)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
@@ -81,17 +81,12 @@ class Tokenizer:
 
     def packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
         """Return the ids of each pre-token, `ID_BYTES` bytes apiece."""
-        if len(self._remembered) > MAX_REMEMBERED:
-            # Frequent pre-tokens are met early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED // 2))
-        found = list(map(self._remembered.get, pieces))
-        if fresh := [place for place, packed in enumerate(found) if packed is None]:
-            for place, slot in zip(fresh, self._hash.slots([pieces[place] for place in fresh]).tolist()):
-                piece, (token, packed) = pieces[place], self._slots[slot]
-                found[place] = packed if token == piece else self._merge(piece)
-                if len(piece) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[piece] = found[place]
-        return found
+        return self._remembered.values(pieces, self._resolve)
+
+    def _resolve(self, pieces: list[bytes]) -> Iterator[bytes]:
+        for piece, slot in zip(pieces, self._hash.slots(pieces).tolist()):
+            token, packed = self._slots[slot]
+            yield packed if token == piece else self._merge(piece)
 
     def _encode_block(self, text: str, text_starts: np.ndarray) -> Encoding:
         data = text.encode()
