@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,21 @@ def with_adjacent(
     return looked.filter("_step = 0").select(*rows.columns, "previous", "next")
 
 
+def with_running_count(rows: DataFrame, key: str, flag: str, name: str) -> DataFrame:
+    """Add a column `name` that counts the rows with `flag` up to each row, by the unique text column `key`.
+
+    `rows` is read several times, so it should be a written table.
+    """
+    firsts, _ = _ranges(rows.select(key), key)
+    placed = rows.withColumn("_range", _range_of(F.col(key), firsts))
+    counts = dict(placed.groupBy("_range").agg(F.count_if(flag)).collect())
+    before = list(accumulate((counts.get(number, 0) for number in range(len(firsts))), initial=0))
+    offset = F.get(F.from_json(F.lit(json.dumps(before)), "array<long>"), F.col("_range"))
+    window = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = offset + F.count_if(flag).over(window)
+    return placed.repartitionById(max(len(firsts), 1), "_range").select(*rows.columns, count.alias(name))
+
+
 def _ranges(keys: DataFrame, key: str) -> tuple[list[str], list[str]]:
     """Return the first and the last key of each range. There is at most one range per shuffle partition."""
     n_ranges = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))

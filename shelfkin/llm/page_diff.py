@@ -1,29 +1,28 @@
 """Main text of web pages, by differencing each page against the nearest URL of its host.
 
 Pages of one site repeat its template. So pages are ordered by host and path, each is aligned line by line with the
-adjacent page whose path is nearer, and the shared lines are deleted. Markup guards the two cases that differencing
+nearest page that is no copy of it, and the shared lines are deleted. Markup guards the two cases that differencing
 gets wrong: it protects sentences that two articles both contain, and it removes furniture that differs from page to
-page, such as reader comments. Only the lines are shuffled, once, and a large host is spread over many tasks.
+page, such as reader comments. Pages are parsed twice, to find the partners and to write the texts, so that the lines
+are never stored and are shuffled only once. A large host is spread over many tasks.
 """
 
 from collections.abc import Iterator
-from os.path import commonprefix
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.llm.adjacency import with_adjacent
-from shelfkin.llm.alignment import common_places
 from shelfkin.llm.batches import map_columns
 from shelfkin.llm.documents import text_bytes, text_or_empty
 from shelfkin.llm.html_lines import Role, page_lines
+from shelfkin.llm.page_partners import OUTLINE, PAGE, find_partners, outline
+from shelfkin.plans.workspace import materialize_result
 
 # The host and what follows it, without scheme, credentials, port and fragment.
 URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:]*)(?::[0-9]*)?([^#]*)"
-# A page with the same title that shares this much of the text is another version of the article.
-COPY_SHARE = 0.8
-_LINES = "title string, lines array<string>, roles array<byte>"
-_RESULT = "text string, partner_url string, n_shared_lines long, n_marked_lines long"
+_LINES = "lines array<string>, roles array<byte>"
+_RESULT = "text string, n_shared_lines long, n_marked_lines long"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -31,26 +30,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     `text` has one line per block. The counts are the lines deleted as shared with the partner, and those deleted
     afterwards for their markup. Null or empty HTML gives an empty text. A copy of a page, such as a repeated row, is
-    never its partner. A page with no partner, or with a null URL, is judged by its markup alone. Each input row gives
-    one row, whatever its id, and an empty table gives none.
+    never its partner, and the search goes on past any number of them. A page with no partner on its host, or with a
+    null URL, is judged by its markup alone. Each input row gives one row, whatever its id, and an empty table gives
+    none.
     """
     host, path = (F.regexp_extract(text_or_empty("url"), URL, group) for group in (1, 2))
-    located = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))
-    located = located.withColumn("key", F.concat_ws("\x01", "host", "path", F.col("page_id").cast("string")))
-    parsed = map_columns(located, ["page_id", "url", "host", "path", "key"], [text_bytes("html")], _LINES, _parse)
-    compared = ["url", "host", "path", "title", "lines"]
-    paired = with_adjacent(parsed, "key", compared, keys=located)
-    inputs = [F.struct(*compared, "roles"), "previous", "next"]
-    return map_columns(paired, ["page_id", "url"], inputs, _RESULT, lambda *columns: map(_difference, *columns))
+    tagged = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("tag"))
+    located = tagged.withColumns({"host": F.lower(host), "path": path}).filter("host != ''")
+    key = F.concat_ws("\x01", "host", "path", F.col("page_id").cast("string"), F.hex("tag")).alias("key")
+    outlines = map_columns(located, [*PAGE, "host", "path", key], [text_bytes("html")], OUTLINE, _outlines)
+    partners = materialize_result(pages.sparkSession, lambda: find_partners(outlines))
+
+    paired = map_columns(tagged, ["page_id", *PAGE], [text_bytes("html")], _LINES, _lines).join(partners, PAGE, "left")
+    kept, inputs = ["page_id", "url", "partner_url"], ["lines", "roles", "shared"]
+    texts = map_columns(paired, kept, inputs, _RESULT, partial(map, _difference))
+    return texts.select("page_id", "url", "text", "partner_url", "n_shared_lines", "n_marked_lines")
+
+
+def _outlines(pages: list[bytes]) -> Iterator[tuple]:
+    return (outline(*page) for page in _parse(pages))
+
+
+def _lines(pages: list[bytes]) -> Iterator[tuple]:
+    return ((lines, roles) for _, lines, roles in _parse(pages))
 
 
 def _parse(pages: list[bytes]) -> Iterator[tuple]:
     return (page_lines(html.decode(errors="replace")) for html in pages)
 
 
-def _difference(page: dict, *adjacent: dict | None) -> tuple[str, str | None, int, int]:
-    lines, roles = page["lines"], [Role(bits) for bits in page["roles"]]
-    partner_url, shared = _nearest_partner(page, roles, adjacent)
+def _difference(lines: list[str], role_bits: list[int], shared_places: list[int] | None) -> tuple[str, int, int]:
+    roles, shared = [Role(bits) for bits in role_bits], set(shared_places or ())
     unshared = [place for place in range(len(lines)) if place not in shared or _is_article_prose(roles[place])]
 
     body = [place for place in unshared if Role.FURNITURE not in roles[place]]
@@ -58,24 +68,7 @@ def _difference(page: dict, *adjacent: dict | None) -> tuple[str, str | None, in
         if any(container in roles[place] for place in body):
             body = [place for place in body if container in roles[place] or Role.HEADLINE in roles[place]]
             break
-    return "\n".join(lines[place] for place in body), partner_url, len(lines) - len(unshared), len(unshared) - len(body)
-
-
-def _nearest_partner(page: dict, roles: list[Role], adjacent: tuple[dict | None, ...]) -> tuple[str | None, set[int]]:
-    """Return the URL of the nearest page that shares some template, and the places of the shared lines."""
-    on_host = [other for other in adjacent if other and page["host"] and other["host"] == page["host"]]
-    for other in sorted(on_host, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-        shared = set(common_places(page["lines"], other["lines"]))
-        if shared and not _is_copy(page, roles, other, shared):
-            return other["url"], shared
-    return None, set()
-
-
-def _is_copy(page: dict, roles: list[Role], other: dict, shared: set[int]) -> bool:
-    sizes = {place: len(line) for place, line in enumerate(page["lines"]) if Role.FURNITURE not in roles[place]}
-    n_shared = sum(size for place, size in sizes.items() if place in shared)
-    is_namesake = page["path"] == other["path"] or (page["title"] and page["title"] == other["title"])
-    return n_shared >= (COPY_SHARE if is_namesake else 1) * sum(sizes.values())
+    return "\n".join(lines[place] for place in body), len(lines) - len(unshared), len(unshared) - len(body)
 
 
 def _is_article_prose(role: Role) -> bool:

@@ -74,6 +74,41 @@ def test_a_copy_of_the_article_is_no_partner(spark):
     assert extracted(spark, rows) == Counter(enumerate(map("\n".join, bodies)))
 
 
+@pytest.mark.parametrize("n_copies", [3, 150])
+def test_every_copy_and_version_in_a_run_is_differenced(spark, no_broadcast, n_copies):
+    story = [prose(1, 200), prose(2, 200)]
+    bodies = [["First"], *[story] * n_copies, *[[*story, f"Update {n}."] for n in range(n_copies)], ["Last"]]
+    titles = ["First", *["Story"] * 2 * n_copies, "Last"]
+    paths = ["a", *[f"story?utm={n:03}" for n in range(2 * n_copies)], "z"]
+    rows = [(n, f"//example.com/{paths[n]}", unmarked_page("us", titles[n], *body)) for n, body in enumerate(bodies)]
+    expected = Counter(enumerate(map("\n".join, bodies))) + Counter([(2, "\n".join(story))])
+    assert extracted(spark, [*rows, rows[2]]) == expected
+
+
+def test_copies_share_the_partner_from_their_own_section(spark):
+    rows = [(n, f"//example.com/news/story#{n}", unmarked_page("news", "Story", "The story")) for n in range(3)]
+    rows += [(3, "//example.com/blog/post", unmarked_page("blog", "Post", "A post"))]
+    rows += [(4, "//example.com/news/weather", unmarked_page("news", "Weather", "Rain"))]
+    assert extracted(spark, rows, "partner_url") >= Counter((n, "The story", rows[4][1]) for n in range(3))
+
+
+def test_the_search_passes_unusable_pages_and_stays_on_the_host(spark):
+    story = unmarked_page("us", "Story", "The story")
+    pages = [story if n % 2 else f"Note {n}" for n in range(24)] + [unmarked_page("us", "Last", "Last")]
+    texts = ["The story" if n % 2 else f"Note {n}" for n in range(24)] + ["Last"]
+    rows = [(n, f"//a.example.com/{n:02}", page) for n, page in enumerate(pages)]
+    rows += [(n, f"//b.example.com/{n}", story) for n in (25, 26, 27)]
+    assert extracted(spark, rows) == Counter(enumerate(texts + ["\n".join(page_lines(story)[1])] * 3))
+
+
+def test_a_run_that_starts_with_a_bare_version_still_offers_its_template(spark):
+    story = prose(1, 200)
+    pages = [unmarked_page("us", "First", "First"), f"<title>Story</title>{story}"]
+    pages += [unmarked_page("us", "Story", story)] * 3
+    rows = [(n, f"//example.com/{n}", page) for n, page in enumerate(pages)]
+    assert extracted(spark, rows) == Counter(enumerate(["First", *[story] * 4]))
+
+
 def test_markup_protects_shared_sentences_and_removes_unshared_furniture(spark):
     def page(number):
         return f"""<body class="has-sidebar"><header>Site</header><div class="with-sidebar"><article>
