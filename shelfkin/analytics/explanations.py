@@ -1,65 +1,74 @@
 """Why the content model lists one book for another."""
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfkin.analytics.shared_terms import explain_blocks
 from shelfkin.functions.numbers import Rounding
 from shelfkin.operators.content_model import ContentModel
-from shelfkin.plans.skew import lookup
-from shelfkin.plans.workspace import materialize
-from shelfkin.similarity.lists import related_entries
+from shelfkin.plans.sizing import MAX_TASKS
+from shelfkin.plans.workspace import materialize_measured
+from shelfkin.similarity.lists import related_only
 
-TERMS_PER_PIECE = 256
+TERMS_PER_PIECE = 1 << 17
+TERMS_PER_BLOCK = 1 << 22
+# Several tasks share the books that list a full block, so that each can sort its share in memory.
+TASKS_PER_BLOCK = 6
+EXPLANATIONS_SCHEMA = "id long, rec_id long, score double, n_shared long, top_term string, top_part double"
 round_contribution = Rounding(9)
 
 
-def explain_content(model: ContentModel, lists: DataFrame, terms_per_piece: int = TERMS_PER_PIECE) -> DataFrame:
-    """For each related entry, count the terms that both books hold and name the one that adds most to the score."""
-    vectors = _vectors_in_tie_order(model)
-    pairs = lookup(related_entries(lists.join(vectors, "id")), _pieces(vectors, terms_per_piece), "rec_id")
-    part = round_contribution(F.get("weights", "place") * F.element_at("rec_weights", F.col("rec_place")))
-    # One integer orders by contribution and then by place, which keeps the aggregate in generated code.
-    merit = F.shiftleft(F.rint(F.col("part") * round_contribution.scale).cast("long"), 31) - F.col("place")
-    explained = (
-        pairs.select("*", F.posexplode("features").alias("place", "feature"))
-        .filter(_piece() == F.col("piece"))
-        .withColumn("rec_place", F.array_position("rec_features", F.col("feature")).cast("int"))
-        .filter(F.col("rec_place") > 0)
-        .withColumn("part", part)
-        .groupBy("id", "rec_id")
-        .agg(
-            F.max("score").alias("score"),
-            F.count("*").alias("n_shared"),
-            F.max_by("feature", merit).alias("feature"),
-            F.max("part").alias("top_part"),
-        )
+def explain_content(
+    model: ContentModel,
+    lists: DataFrame,
+    terms_per_piece: int = TERMS_PER_PIECE,
+    terms_per_block: int = TERMS_PER_BLOCK,
+) -> DataFrame:
+    """For each related entry, count the terms that both books hold and name the one that adds most to the score.
+
+    The books are dealt into blocks of about `terms_per_block` terms. A book's vector travels once to each block that
+    it lists, not once per entry, and the pairs are compared there about `terms_per_piece` terms at a time.
+    """
+    vectors, measured = materialize_measured(_vectors_in_tie_order(model), n_terms=F.sum(F.size("features")))
+    n_blocks = (measured["n_terms"] or 0) // terms_per_block + 1
+    n_slices = max(ceil(lists.sparkSession.sparkContext.defaultParallelism / n_blocks), TASKS_PER_BLOCK)
+
+    def block(book: Column) -> Column:
+        return F.pmod(F.hash(book), F.lit(n_blocks))
+
+    def at_home(_: Column, place: Column) -> Column:
+        return F.col("homes")[place] == F.col("block")
+
+    listing = (
+        related_only(lists.select("id", "rec_ids", "scores"))
+        .join(vectors.drop("terms"), "id")
+        .withColumn("homes", F.transform("rec_ids", block))
+        .withColumn("block", F.explode(F.array_distinct("homes")))
+        .withColumns({name: F.filter(name, at_home) for name in ("rec_ids", "scores")})
+        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(n_slices)))
+    )
+    listed = vectors.withColumn("block", block(F.col("id")))
+    listed = listed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+    turn = 2 * (F.col("block") * n_slices + F.col("slice")) + F.col("rec_ids").isNotNull().cast("int")
+    rounding = {"scale": round_contribution.scale, "offset": round_contribution.offset}
+    return (
+        listed.unionByName(listing, allowMissingColumns=True)
+        .select(turn.alias("turn"), "id", "features", "weights", "terms", "rec_ids", "scores")
+        .repartitionById(min(n_blocks * n_slices, MAX_TASKS), F.shiftright("turn", 1).cast("int"))
+        .sortWithinPartitions("turn", "id")
+        .mapInArrow(partial(explain_blocks, terms_per_piece=terms_per_piece, **rounding), EXPLANATIONS_SCHEMA)
     )
-    names = model.vocabulary.terms.filter(F.col("holders") > 1).select("feature", F.col("term").alias("top_term"))
-    named = lookup(materialize(explained), names, "feature")
-    return named.select("id", "rec_id", "score", "n_shared", "top_term", "top_part")
 
 
 def _vectors_in_tie_order(model: ContentModel) -> DataFrame:
     """Gather each book's shared terms in the order that breaks ties: more words first, then by code points."""
     term = F.struct((-F.col("n_words")).alias("shortness"), "term", "feature", "weight")
-    return materialize(
+    return (
         model.weights.filter(F.col("holders") > 1)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
-        .selectExpr("id", "terms.feature as features", "terms.weight as weights")
+        .selectExpr("id", "terms.feature as features", "terms.weight as weights", "terms.term as terms")
     )
-
-
-def _pieces(vectors: DataFrame, terms_per_piece: int) -> DataFrame:
-    """Cut long vectors up by feature, so that looking for a term never scans a whole long text."""
-    n_pieces = F.ceil(F.size("features") / terms_per_piece).alias("n_pieces")
-    return materialize(
-        vectors.select("id", n_pieces, F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight"))
-        .groupBy("id", "n_pieces", _piece().alias("piece"))
-        .agg(F.collect_list(F.struct("feature", "weight")).alias("terms"))
-        .selectExpr("id as rec_id", "n_pieces", "piece", "terms.feature as rec_features", "terms.weight as rec_weights")
-    )
-
-
-def _piece() -> Column:
-    return F.pmod("feature", "n_pieces")
