@@ -16,6 +16,7 @@ from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_measured
 from shelfkin.similarity import votes
+from shelfkin.similarity.blocks import nearest_in_blocks
 from shelfkin.similarity.crowds import Crowds
 from shelfkin.similarity.lists import LOWEST_RELATED, best_lists, for_every, lowest_ids
 from shelfkin.similarity.shards import Shortcut
@@ -32,7 +33,8 @@ class BasketSizes:
 
     A feature with more than `basket` holders is a crowd. Crowds that together add up to `votes_per_cell` votes per
     cell of the input simply vote in parts, which is still linear work. Beyond that they are pruned, in chunks
-    of about `chunk` holders.
+    of about `chunk` holders. If even the baskets cast more than `dense_votes_per_cell`, the vectors are compared
+    in blocks of about `block` cells instead.
     """
 
     basket: int = 4096
@@ -40,6 +42,8 @@ class BasketSizes:
     chunk: int = 32
     spare_fillers: int = 24
     votes_per_task: int = votes.VOTES_PER_TASK
+    dense_votes_per_cell: int = 128
+    block: int = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -114,8 +118,13 @@ class Baskets:
 
         Without a `shortcut`, a list is exact down to the positive `min_score`; below it, entries may be missing.
         `min_shared` demands that many shared features and counts them in `n_votes`. The pairs `(id, rec_id)` that
-        are `excluded` score below 0.
+        are `excluded` score below 0 or are left out.
         """
+        is_dense = self.n_votes > self.sizes.dense_votes_per_cell * self.n_cells
+        if is_dense and min_shared is None and not fillers and shortcut is None:
+            cells = self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded.drop("holders"))
+            return nearest_in_blocks(cells, self.n_cells // self.sizes.block + 1, k, rounding, excluded)
+
         crowd_votes = self._crowd_votes()
         prune = crowd_votes > self.sizes.votes_per_cell * self.n_cells
         poll = _Poll(self, 0 if prune else crowd_votes, fillers, excluded)

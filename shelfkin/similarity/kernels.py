@@ -22,14 +22,20 @@ DENSE_SHARE = 1 / 64
 
 
 def score_tile(tile: pa.Table, k: int | None, skip_self: bool, scale: float, offset: float) -> pa.Table:
-    """Give each asking vector of a tile its `k` best offered vectors, or all, that reach its floor."""
+    """Give each asking vector of a tile its `k` best offered vectors, or all, that reach its floor.
+
+    An optional column `barred` lists the ids that a vector must not be given.
+    """
     tile = tile.sort_by("id")
     ids, asks, offered = (tile[name].to_numpy() for name in ("id", "asks", "offered"))
     askers, offers = ids[asks], ids[offered]
     floors = np.maximum(np.ceil(tile["floor"].to_numpy()[asks] * scale - 1e-6), 1).astype(np.int64)
     meets_itself = np.isin(askers, offers) & skip_self
     lengths, kept_keys = np.zeros(len(askers), np.int64), [np.empty(0, np.int64)]
+    barred_rows, barred_columns = _barred_cells(tile, asks, offers)
     for rows, products in _strips(tile, asks, offered):
+        barred = slice(*barred_rows.searchsorted([rows.start, rows.stop]))
+        products[barred_rows[barred] - rows.start, barred_columns[barred]] = 0
         own = np.flatnonzero(meets_itself[rows])
         products[own, np.searchsorted(offers, askers[rows][own])] = 0
         np.maximum(products, 0, out=products)
@@ -123,6 +129,15 @@ class _Votes(NamedTuple):
     owner_ids: np.ndarray
 
 
+def _barred_cells(tile: pa.Table, asks: np.ndarray, offers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each barred pair's place among the askers, in order, and its place among the offers."""
+    if "barred" not in tile.column_names:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    lengths, barred = flatten(tile["barred"])
+    kept = np.repeat(asks, lengths) & np.isin(barred.to_numpy(), offers)
+    return np.repeat(asks.cumsum() - 1, lengths)[kept], offers.searchsorted(barred.to_numpy()[kept])
+
+
 def _strips(tile: pa.Table, asks: np.ndarray, offered: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield the dot products of askers and offers, a cache-sized strip of askers at a time.
 
