@@ -1,16 +1,22 @@
 """Recommendations for users: the books on a user's shelf vote for their neighbours."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding, round_score
 from shelfkin.operators.ratings import CELL, shelves, with_both_ids
 from shelfkin.plans.skew import lookup
-from shelfkin.plans.workspace import materialize, materialize_measured
+from shelfkin.plans.workspace import materialize_counted, materialize_measured, materialize_result
 from shelfkin.similarity.lists import entries, related_only
-from shelfkin.similarity.votes import VETO, VOTES_PER_TASK, busy_owners, tally
+from shelfkin.similarity.votes import VOTES_PER_TASK, busy_owners, packed, tally
 
 USER_RECS = 10
+# Users take turns, each of which frees its shuffle files. A turn has at least about this many votes.
+VOTES_PER_TURN = 1 << 29
+# Every turn reads all lists, so it also has enough ballots per list for that to stay a small share of its work.
+BALLOTS_PER_LIST = 8
 
 
 def by_ratings(
@@ -39,26 +45,32 @@ def vote_from_shelves(
     rounding: Rounding,
     min_votes: int | None = None,
     votes_per_task: int = VOTES_PER_TASK,
+    votes_per_turn: int = VOTES_PER_TURN,
 ) -> DataFrame:
     """List `k` books per user from distinct rows of `(user_id, book_id, factor)`.
 
     Every book on a shelf vetoes itself, so no join is needed to remove what the user already has.
     A book with a positive `factor` also votes for the related entries of its list.
     """
-    lists, measured = materialize_measured(related_only(lists), longest=F.max(F.size("rec_ids")))
-    shelved = materialize(shelved.withColumnRenamed("user_id", "id"))
-    votes = (F.col("factor") > 0) & F.col("rec_ids").isNotNull()
+    lists = related_only(lists).selectExpr("id as book_id", "size(rec_ids) as length", "rec_ids", "scores")
+    lists, measured = materialize_measured(packed(lists), longest=F.max("length"), n_lists=F.count("*"))
+    shelved, n_ballots = materialize_counted(shelved.withColumnRenamed("user_id", "id"))
+    ballot_length, votes = (measured["longest"] or 0) + 1, (F.col("factor") > 0) & F.col("packed").isNotNull()
+    busy = busy_owners(shelved.groupBy("id").agg((F.count("*") * ballot_length).alias("load")), votes_per_task)
+    n_turns = n_ballots // max(votes_per_turn // ballot_length, BALLOTS_PER_LIST * measured["n_lists"], 1) + 1
 
-    def ballot(own: Column, listed: str) -> Column:
-        return F.when(votes, F.concat(F.array(own), listed)).otherwise(F.array(own))
+    def picks(turn: int) -> DataFrame:
+        voters = shelved.filter(F.pmod(F.xxhash64("id"), F.lit(n_turns)) == turn)
+        ballots = lookup(voters, lists.drop("length"), "book_id", "left").withColumns(
+            {
+                "packed": F.when(votes, F.col("packed")).otherwise(F.lit(b"")),
+                "factor": F.when(votes, F.col("factor")).otherwise(1.0),
+            }
+        )
+        ballots = ballots.withColumnRenamed("book_id", "vetoed")
+        return tally(ballots, k, busy, rounding=rounding, min_votes=min_votes, skip_self=False)
 
-    ballots = lookup(shelved, lists.withColumnRenamed("id", "book_id"), "book_id", "left").withColumns(
-        {
-            "rec_ids": ballot(F.col("book_id"), "rec_ids"),
-            "scores": ballot(F.lit(VETO), "scores"),
-            "factor": F.when(votes, F.col("factor")).otherwise(1.0),
-        }
-    )
-    loads = shelved.groupBy("id").agg((F.count("*") * ((measured["longest"] or 0) + 1)).alias("load"))
-    busy = busy_owners(loads, votes_per_task)
-    return tally(ballots.drop("book_id"), k, busy, rounding=rounding, min_votes=min_votes, skip_self=False)
+    if n_turns == 1:
+        return picks(0)
+    turns = [materialize_result(shelved.sparkSession, partial(picks, turn)) for turn in range(n_turns)]
+    return reduce(lambda some, more: some.unionByName(more), turns)

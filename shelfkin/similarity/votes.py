@@ -2,7 +2,7 @@
 
 A ballot is a row `(id, rec_ids, scores)` of bounded length, in which the owner `id` gives each
 candidate a score. An optional `factor` multiplies the ballot's scores, and an optional `source`
-says where it came from. A neighbour list is a ballot too.
+says where it came from. A neighbour list is a ballot too. `tally` also takes ballots in the form of `packing`.
 
 A *shared* ballot `(owners, rec_ids, scores)` stands for one ballot per `(id, factor)` in `owners`. It travels
 once to each shard of owners, and is only copied there.
@@ -19,7 +19,7 @@ from shelfkin.functions.numbers import Rounding, round_score
 from shelfkin.plans.sizing import MAX_TASKS, spread
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize_counted
-from shelfkin.similarity import kernels, shards
+from shelfkin.similarity import kernels, packing, shards
 from shelfkin.similarity.lists import LISTS_SCHEMA, best_lists, id_array
 
 VOTES_PER_TASK = 8_000_000
@@ -54,11 +54,14 @@ def tally(
     totalled per candidate across all tasks instead, which is slower but has no limit.
     """
     kernel = _ranking_kernel(k, combine, rounding, min_votes, skip_self)
+    is_packed = "packed" in ballots.columns
+    kernel = partial(packing.on_unpacked, kernel) if is_packed else kernel
     ordinary = spread(ballots if busy is None else lookup(ballots, busy, "id", "anti"), "id")
     lists = ordinary.sortWithinPartitions("id").mapInArrow(kernel, _lists_schema(ballots, min_votes))
     if busy is None:
         return lists
     crowded = lookup(ballots, busy, "id", "semi")
+    crowded = unpacked(crowded) if is_packed else crowded
     return lists.unionByName(tally_busy(crowded, k, combine, rounding, min_votes, skip_self))
 
 
@@ -91,6 +94,16 @@ def in_shards(shared: DataFrame, n_votes: float, votes_per_shard: int) -> DataFr
     return routed.repartitionById(min(n_shards, MAX_TASKS), "shard")
 
 
+def packed(lists: DataFrame) -> DataFrame:
+    """Replace `rec_ids` and `scores`, none of them negative, by one short `packed` value."""
+    return lists.mapInArrow(packing.pack_batches, f"{lists.drop('rec_ids', 'scores').schema.toDDL()}, packed binary")
+
+
+def unpacked(lists: DataFrame) -> DataFrame:
+    schema = f"{lists.drop('packed').schema.toDDL()}, rec_ids array<long>, scores array<double>"
+    return lists.mapInArrow(partial(packing.on_unpacked, iter), schema)
+
+
 def as_shared(ballots: DataFrame) -> DataFrame:
     return ballots.select(F.array(F.struct("id", F.lit(1.0).alias("factor"))).alias("owners"), "rec_ids", "scores")
 
