@@ -2,25 +2,29 @@
 
 The topics are a table with a row per word, so every word keeps its own weights and nothing is broadcast. Each step
 reads every book: it fits the book's mix to the current topics, and then shares the book's words out among them.
+The books are dealt into blocks, so a word's weights and its new counts travel once per block and not once per use.
 """
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkin.learning.dense import weighted_sum
 from shelfkin.operators.tfidf import SINGLE_WORDS, count_terms
-from shelfkin.plans.skew import lookup, top_per_key
-from shelfkin.plans.workspace import materialize, materialize_measured, scratch_scope
+from shelfkin.plans.sizing import MAX_TASKS
+from shelfkin.plans.skew import top_per_key
+from shelfkin.plans.workspace import materialize, materialize_counted, materialize_measured, scratch_scope
 from shelfkin.sources.store import Draft, Snapshot
 
 WORD_WEIGHTS = "word_weights"
 TOPIC_TERMS = "topic_terms"
 BOOK_TOPICS = "book_topics"
 STEPS_PER_MIX = 20
+USES_PER_BLOCK = 1 << 20
+# Few enough for the weights of all these uses to stay in the cache while the mixes are fitted.
+USES_PER_STRIP = 1 << 12
 # Keeps every word possible in every topic.
 PSEUDO_COUNT = 1e-4
 
@@ -32,18 +36,19 @@ def learn_topics(catalog: DataFrame, folder: str, k: int = 20, terms_per_topic:
     """
     draft = Draft.open(catalog.sparkSession, folder)
     with scratch_scope(catalog.sparkSession):
-        words = materialize(count_terms(catalog, SINGLE_WORDS).select("id", "term", "occurrences"))
+        words, n_blocks = _in_blocks(count_terms(catalog, SINGLE_WORDS).select("id", "term", "occurrences"))
+        totals = words.groupBy("term").agg(F.sum(F.size("ids")).alias("holders"), F.sum("total").alias("total"))
         noise = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda topic: 1 + F.xxhash64("term", topic) / 2.0**63)
-        topics = _topics(words.withColumn("shares", noise), k)
+        topics = _topics(totals.withColumn("n", F.transform(noise, lambda share: share * F.col("total"))), k)
+        sums = F.sum("holders").alias("holders"), F.array(*[F.sum(F.col("n")[topic]) for topic in range(k)]).alias("n")
         for _ in range(steps):
-            uses = _fitted_books(words, topics, k).select(F.posexplode("words").alias("place", "word"), "shares")
-            topics = _topics(uses.select("word.*", F.slice("shares", F.col("place") * k + 1, k).alias("shares")), k)
+            topics = _topics(_fitted(words, n_blocks, topics, k, by_word=True).groupBy("term").agg(*sums), k)
 
         topics = draft.write(WORD_WEIGHTS, topics)
         weights = topics.select("term", F.posexplode("weights").alias("topic_id", "weight"))
         heaviest = top_per_key(weights, "topic_id", [F.desc("weight"), "term"], terms_per_topic)
         draft.write(TOPIC_TERMS, heaviest.select("topic_id", "rank", "term", "weight"))
-        draft.write(BOOK_TOPICS, _fitted_books(words, topics, k).select("id", "mix"))
+        draft.write(BOOK_TOPICS, _fitted(words, n_blocks, topics, k, by_word=False))
     return draft.publish()
 
 
@@ -64,38 +69,60 @@ def describe(topics: Snapshot) -> DataFrame:
     )
 
 
-def _topics(uses: DataFrame, k: int) -> DataFrame:
-    """Add up the words' `shares` into `(term, holders, weights)`, where each topic's weights add up to 1."""
+def _in_blocks(uses: DataFrame) -> tuple[DataFrame, int]:
+    """Return a row `(block, term, ids, occurrences, total)` per word and block of books, and the number of blocks."""
+    cores, (uses, n_uses) = uses.sparkSession.sparkContext.defaultParallelism, materialize_counted(uses)
+    n_blocks = max(ceil(n_uses / USES_PER_BLOCK / cores), 1) * cores
+    words = (
+        uses.groupBy(F.pmod(F.hash("id"), F.lit(n_blocks)).alias("block"), "term")
+        .agg(F.collect_list(F.struct("id", "occurrences")).alias("uses"), F.sum("occurrences").alias("total"))
+        .selectExpr("block", "term", "uses.id as ids", "uses.occurrences as occurrences", "total")
+    )
+    return materialize(words), n_blocks
+
+
+def _topics(counts: DataFrame, k: int) -> DataFrame:
+    """Scale each word's counts `n` into `(term, holders, weights)`, where each topic's weights add up to 1."""
     counts, totals = materialize_measured(
-        uses.groupBy("term").agg(F.count("*").alias("holders"), weighted_sum("shares", "occurrences", k).alias("n")),
-        **{f"topic_{topic}": F.expr(f"sum(n[{topic}] + {PSEUDO_COUNT})") for topic in range(k)},
+        counts, **{f"topic_{topic}": F.expr(f"sum(n[{topic}] + {PSEUDO_COUNT})") for topic in range(k)}
     )
     divisors = F.lit([totals[f"topic_{topic}"] or 1.0 for topic in range(k)])
     weights = F.zip_with("n", divisors, lambda count, total: (count + PSEUDO_COUNT) / total)
     return counts.select("term", "holders", weights.alias("weights"))
 
 
-def _fitted_books(words: DataFrame, topics: DataFrame, k: int) -> DataFrame:
-    """Return each book's `words`, its `mix`, and in `shares` how each of the words in turn divides among the topics."""
-
-    def as_lists(values: np.ndarray, row_bounds: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(row_bounds * k, pa.int32()), values.ravel())
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["weights"].value_lengths().to_numpy()
-            bounds, weights = np.append(0, sizes.cumsum()), batch["weights"].flatten(True).to_numpy().reshape(-1, k)
-            occurrences = batch["words"].flatten().field("occurrences").to_numpy()[:, None]
-            mixes = np.ones((len(sizes), k))
-            for _ in range(STEPS_PER_MIX):
-                shares = weights * mixes.repeat(sizes, axis=0)
-                shares /= shares.sum(axis=1, keepdims=True)
-                mixes = np.add.reduceat(shares * occurrences, bounds[:-1])
-            mixes = as_lists(mixes / mixes.sum(axis=1, keepdims=True), np.arange(len(bounds)))
-            columns = [batch["id"], batch["words"], mixes, as_lists(shares, bounds)]
-            yield pa.record_batch(columns, ["id", "words", "mix", "shares"])
-
-    entries = F.collect_list(F.struct(F.struct("term", "occurrences").alias("word"), "weights"))
-    books = lookup(words, topics, "term", counted_in="holders").groupBy("id").agg(entries.alias("entries"))
-    schema = "id long, words array<struct<term:string,occurrences:long>>, mix array<double>, shares array<double>"
-    return books.selectExpr("id", "entries.word as words", "entries.weights as weights").mapInArrow(fit, schema)
+def _fitted(words: DataFrame, n_blocks: int, topics: DataFrame, k: int, by_word: bool) -> DataFrame:
+    """Return each book's `mix` or, `by_word`, how each word's uses in each block divide among the topics, as `n`."""
+
+    def as_lists(matrix: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * k, pa.int32()), matrix.ravel())
+
+    def fit(block: pa.Table) -> pa.Table:
+        ids, occurrences, weights = (block[name].combine_chunks() for name in ("ids", "occurrences", "weights"))
+        holders, ids = ids.value_lengths().to_numpy().astype(np.int64), ids.flatten().to_numpy()
+        weights, by_book = weights.flatten().to_numpy().reshape(-1, k), ids.argsort(kind="stable")
+        terms = np.repeat(np.arange(len(holders)), holders)[by_book]
+        occurrences = occurrences.flatten().to_numpy()[by_book]
+        books, starts, sizes = np.unique(ids[by_book], return_index=True, return_counts=True)
+        found = np.zeros((len(holders if by_word else books), k))
+        # Books with equally many words form one array of books by words by topics.
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            for strip in np.array_split(alike, min(ceil(len(alike) * size / USES_PER_STRIP), len(alike))):
+                uses = starts[strip, None] + np.arange(size)
+                held, counts, mixes = weights[terms[uses]], occurrences[uses], np.ones((len(strip), k))
+                for _ in range(STEPS_PER_MIX):
+                    before, ratios = mixes, counts / np.einsum("bwt,bt->bw", held, mixes)
+                    mixes = before * np.einsum("bwt,bw->bt", held, ratios)
+                if by_word:
+                    cells = terms[uses][:, :, None] * k + np.arange(k)
+                    np.add.at(found.reshape(-1), cells.ravel(), (held * before[:, None] * ratios[:, :, None]).ravel())
+                else:
+                    found[strip] = mixes / mixes.sum(axis=1, keepdims=True)
+        if by_word:
+            return pa.table({"term": block["term"], "holders": holders, "n": as_lists(found)})
+        return pa.table({"id": books, "mix": as_lists(found)})
+
+    weighted = words.drop("total").join(topics.drop("holders"), "term")
+    schema = "term string, holders long, n array<double>" if by_word else "id long, mix array<double>"
+    return weighted.repartitionById(min(n_blocks, MAX_TASKS), "block").groupBy("block").applyInArrow(fit, schema)
