@@ -6,13 +6,15 @@ The centres are a table with a row per term, so no part of the vocabulary has to
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import Rounding
 from shelfkin.learning.dense import weighted_sum
+from shelfkin.learning.term_matrix import TermMatrix
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import Vocabulary
+from shelfkin.plans.sizing import spread
 from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_measured
 from shelfkin.sources.store import Draft, Snapshot
@@ -38,12 +40,14 @@ class Themes:
         Books move to their nearest centre until the `settled` share of them is there already. If that takes
         more than `max_steps`, a warning says how far they came.
         """
-        weights = materialize(model.weights.select("id", "feature", "weight", F.xxhash64("term").alias("label")))
-        members = materialize(_first_guess(weights, k))
+        label = F.xxhash64("term").alias("label")
+        weights = materialize(model.weights.select("id", "feature", "holders", "weight", label))
+        matrix, members = TermMatrix.of(weights), materialize(_first_guess(weights, k))
         for _ in range(max_steps):
-            themes = cls(model.vocabulary, _centres(lookup(weights, members, "id"), k), k)
+            members = materialize(members.join(matrix.books.select("id", "own"), "id"))
+            centres, lengths = _shared_centres(matrix, members, k)
             compared, measured = materialize_measured(
-                themes._compare(weights).join(members, "id"),
+                _compare_members(matrix, members, centres, lengths),
                 at_home=F.avg((F.col("nearest") == F.col("cluster_id")).cast("int")),
             )
             if measured["at_home"] is None or measured["at_home"] >= settled:
@@ -51,11 +55,15 @@ class Themes:
             members = compared.select("id", F.col("nearest").alias("cluster_id"))
         else:
             warnings.warn(f"After {max_steps} steps only {measured['at_home']:.1%} of the books have settled.")
-        return themes, compared.select("id", "cluster_id", F.get("similarities", "cluster_id").alias("similarity"))
+        own_terms = weights.filter(F.col("holders") == 1).join(compared, "id")
+        parts = [F.when(F.col("cluster_id") == theme, F.col("weight")).otherwise(0.0) for theme in range(k)]
+        centres = centres.select("feature", "centre").union(own_terms.select("feature", _scaled(parts, lengths)))
+        return cls(model.vocabulary, centres, k), compared.select("id", "cluster_id", "similarity")
 
     def assign(self, books: DataFrame) -> DataFrame:
         """Return the nearest theme of rows `(id, tags)` with cleaned tags. Books without a known term give no row."""
-        return self._compare(self.vocabulary.weigh(books)).select(
+        weights = self.vocabulary.weigh(books).select("id", "feature", "weight")
+        return _with_nearest(_similarities(lookup(weights, self.centres, "feature"), self.k)).select(
             "id", F.col("nearest").alias("cluster_id"), F.get("similarities", "nearest").alias("similarity")
         )
 
@@ -71,30 +79,56 @@ class Themes:
         saved = Snapshot.open(spark, folder)
         return cls(Vocabulary.load(saved), saved.read("centres"), saved.notes["n_themes"])
 
-    def _compare(self, weights: DataFrame) -> DataFrame:
-        return (
-            lookup(weights.select("id", "feature", "weight"), self.centres, "feature")
-            .groupBy("id")
-            .agg(weighted_sum("centre", "weight", self.k).alias("similarities"))
-            .withColumn("rounded", F.transform("similarities", lambda value: _for_choice(value)))
-            .withColumn("nearest", F.array_position("rounded", F.array_max("rounded")).cast("int") - 1)
-            .drop("rounded")
-        )
+
+def _similarities(cells: DataFrame, k: int) -> DataFrame:
+    # Repeats of a term's centre compress well in a shuffle, and partial sums, which all differ, would not.
+    cells = spread(cells.select("id", "weight", "centre"), "id")
+    return cells.groupBy("id").agg(weighted_sum("centre", "weight", k).alias("similarities"))
+
+
+def _with_nearest(books: DataFrame) -> DataFrame:
+    return (
+        books.withColumn("rounded", F.transform("similarities", lambda value: _for_choice(value)))
+        .withColumn("nearest", F.array_position("rounded", F.array_max("rounded")).cast("int") - 1)
+        .drop("rounded")
+    )
+
+
+def _compare_members(matrix: TermMatrix, members: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    """Add each member's `similarity` to its centre, the only one that has its own terms, and its `nearest` centre."""
+    shared = _similarities(lookup(matrix.shared, centres, "feature", counted_in="holders"), len(lengths))
+
+    def similarity(length: Column, theme: Column) -> Column:
+        own = F.when(F.col("cluster_id") == theme, F.col("own") / length).otherwise(0.0)
+        return F.coalesce(F.get("similarities", theme), F.lit(0.0)) + own
+
+    whole = members.join(shared, "id", "left").withColumn("similarities", F.transform(F.lit(lengths), similarity))
+    return _with_nearest(whole).selectExpr("id", "cluster_id", "similarities[cluster_id] as similarity", "nearest")
 
 
 def _first_guess(weights: DataFrame, k: int) -> DataFrame:
     """Group books by the term that ties them most to the rest of the catalog, which is usually their genre."""
-    masses = materialize(weights.groupBy("feature").agg(F.sum("weight").alias("mass")))
+    shared, own = weights.filter(F.col("holders") > 1), weights.filter(F.col("holders") == 1)
+    masses = materialize(shared.groupBy("feature").agg(F.sum("weight").alias("mass")))
     tie = _for_choice(F.col("weight") * (F.col("mass") - F.col("weight")))
     strongest = F.max(F.struct(tie, "label"))["label"]
-    return lookup(weights, masses, "feature").groupBy("id").agg(F.pmod(strongest, k).cast("int").alias("cluster_id"))
+    cells = lookup(shared, masses, "feature").unionByName(own.withColumn("mass", F.col("weight")))
+    return cells.groupBy("id").agg(F.pmod(strongest, k).cast("int").alias("cluster_id"))
 
 
-def _centres(weights: DataFrame, k: int) -> DataFrame:
+def _shared_centres(matrix: TermMatrix, members: DataFrame, k: int) -> tuple[DataFrame, list[float]]:
+    """Return the centres' rows for the shared terms, and the lengths, over all terms, that they were divided by."""
     sums = [F.expr(f"sum(if(cluster_id = {theme}, weight, 0d))") for theme in range(k)]
     totals, squares = materialize_measured(
-        weights.groupBy("feature").agg(F.array(*sums).alias("centre")),
+        matrix.shared_with(members.select("id", "cluster_id"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("holders"), F.array(*sums).alias("centre")),
         **{f"theme_{theme}": F.expr(f"sum(centre[{theme}] * centre[{theme}])") for theme in range(k)},
     )
-    scaled = [F.col("centre")[theme] / (squares[f"theme_{theme}"] or 1.0) ** 0.5 for theme in range(k)]
-    return totals.withColumn("centre", F.array(*scaled))
+    own = dict(members.groupBy("cluster_id").sum("own").collect())
+    lengths = [((squares[f"theme_{theme}"] or 0.0) + own.get(theme, 0.0)) ** 0.5 or 1.0 for theme in range(k)]
+    return totals.withColumn("centre", _scaled([F.col("centre")[theme] for theme in range(k)], lengths)), lengths
+
+
+def _scaled(parts: list[Column], lengths: list[float]) -> Column:
+    return F.array(*[part / length for part, length in zip(parts, lengths)])
