@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkin.learning.holdout import positive_cells
+from shelfkin.learning.term_matrix import TermMatrix
 from shelfkin.operators.content_model import ContentModel
 from shelfkin.operators.tfidf import Vocabulary
 from shelfkin.plans.skew import lookup
@@ -51,10 +52,11 @@ class TagRegression:
         weights = model.vocabulary.weigh(materialize(model.catalog.join(labels, "id", "semi")), fitted=True)
         weights = materialize(weights.select("id", "feature", "holders", "weight"))
         (intercept,) = labels.agg(F.avg("mean_rating")).first()
-        error = F.col("mean_rating") - intercept
-        books = labels.select("id", F.lit(0.0).alias("pull"), error.alias("error"), error.alias("direction"))
+        matrix, error = TermMatrix.of(weights), F.col("mean_rating") - intercept
+        books = labels.join(matrix.books.select("id", "own"), "id", "left").fillna(0.0, "own")
+        books = books.select("id", "own", F.lit(0.0).alias("pull"), error.alias("error"), error.alias("direction"))
         for _ in range(steps):
-            books = _descend(books, weights, penalty)
+            books = _descend(books, matrix, penalty)
         return cls(model.vocabulary, _onto_terms(books, "pull", weights), intercept)
 
     def predict(self, books: DataFrame) -> DataFrame:
@@ -75,12 +77,19 @@ class TagRegression:
         return cls(Vocabulary.load(saved), saved.read("coefficients"), saved.notes["intercept"])
 
 
-def _descend(books: DataFrame, weights: DataFrame, penalty: float) -> DataFrame:
+def _descend(books: DataFrame, matrix: TermMatrix, penalty: float) -> DataFrame:
     """One step of conjugate gradients. All its inner products are taken while its one table of books is written."""
     error, direction, change = F.col("error"), F.col("direction"), F.col("change")
-    effects = _onto_books(materialize(_onto_terms(books, "direction", weights)), weights)
+    terms = materialize(
+        matrix.shared_with(books.select("id", "direction"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("holders"), F.sum(F.col("weight") * direction).alias("coefficient"))
+    )
+    known = lookup(matrix.shared, terms, "feature", counted_in="holders")
+    effects = known.groupBy("id").agg(F.sum(F.col("weight") * F.col("coefficient")).alias("effect"))
+    effect = F.coalesce("effect", F.lit(0.0)) + F.col("own") * direction
     books, dots = materialize_measured(
-        books.join(effects, "id", "left").withColumn("change", F.coalesce("effect", F.lit(0.0)) + penalty * direction),
+        books.join(effects, "id", "left").withColumn("change", effect + penalty * direction),
         error=F.sum(error * error),
         curvature=F.sum(direction * change),
         change=F.sum(change * change),
@@ -88,8 +97,8 @@ def _descend(books: DataFrame, weights: DataFrame, penalty: float) -> DataFrame:
     length = dots["error"] / dots["curvature"] if dots["curvature"] else 0.0
     momentum = max(length * length * dots["change"] / dots["error"] - 1, 0.0) if dots["error"] else 0.0
     error = error - length * change
-    stepped = books.select("id", F.col("pull") + length * direction, error, error + momentum * direction)
-    return stepped.toDF("id", "pull", "error", "direction")
+    stepped = books.select("id", "own", F.col("pull") + length * direction, error, error + momentum * direction)
+    return stepped.toDF("id", "own", "pull", "error", "direction")
 
 
 def _onto_terms(books: DataFrame, value: str, weights: DataFrame) -> DataFrame:
