@@ -5,7 +5,8 @@ can share. The rest travel with just the words that their windows cover. Each ta
 neighbours and extends the matches both ways. A document's overlapping matches then merge into whole passages.
 
 An anchor with too many suffixes for one task is split into its single windows, which are pre-aggregated by their
-128-bit keys. Either way, the result is exactly the words inside some window that another document also has.
+128-bit keys. Copies of a suffix are split only once, and share the outcome. Either way, the result is exactly the words
+inside some window that another document also has.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,9 +27,10 @@ from shelfkin.plans.skew import lookup
 from shelfkin.plans.workspace import materialize, materialize_measured, materialize_result
 
 SUFFIXES_PER_ANCHOR = 1024
+HASH_BYTES = 8
 SPANS = "array<struct<start:long,end:long>>"
 _SUFFIXES = "doc long, tag long, anchor long, position long, n_left long, context binary"
-_WINDOWS = "doc long, tag long, anchor long, window long, start long"
+_WINDOWS = "doc long, tag long, anchor long, windows binary, starts array<long>"
 _MATCHES = "doc long, tag long, start long, end long, is_later boolean"
 _RESULT = f"text string, repeated_words long, removed_words long, repeated {SPANS}, removed {SPANS}"
 
@@ -108,10 +110,15 @@ def _suffixes(text: bytes, words: np.ndarray, anchors: Anchors, min_words: int)
 
 
 def _windows(text: bytes, words: np.ndarray, anchors: Anchors, min_words: int) -> dict[str, np.ndarray]:
-    counts = anchors.lasts - anchors.firsts + 1
-    starts = _ranges(anchors.firsts, counts)
-    hashes = run_hashes(words, min_words)
-    return {"anchor": np.repeat(anchors.hashes, counts), "window": hashes[starts], "start": starts}
+    """Per distinct suffix: the hashes of its `windows`, end to end, and the `starts` of its copies in the text."""
+    hashes, copies = run_hashes(words, min_words), {}
+    for anchor, first, last in zip(anchors.hashes.tolist(), anchors.firsts.tolist(), anchors.lasts.tolist()):
+        copies.setdefault((anchor, hashes[first : last + 1].tobytes()), []).append(first)
+    return {
+        "anchor": np.array([anchor for anchor, _ in copies], anchors.hashes.dtype),
+        "windows": np.array([windows for _, windows in copies], object),
+        "starts": np.fromiter(copies.values(), object),
+    }
 
 
 def _sort_and_match(table: pa.Table, minimisers: Minimisers) -> Iterator[pa.RecordBatch]:
@@ -134,12 +141,42 @@ def _sort_and_match(table: pa.Table, minimisers: Minimisers) -> Iterator[pa.Reco
         yield pa.record_batch(columns, [*KEY, "start", "end", "is_later"])
 
 
-def _match_windows(windows: DataFrame, min_words: int) -> DataFrame:
-    owner, same = F.struct(*KEY), ["anchor", "window"]
-    owners = windows.groupBy(*same).agg(F.min(owner).alias("low"), F.max(owner).alias("high"), F.count("*").alias("n"))
-    found = lookup(windows, materialize(owners.filter("low < high")), same, counted_in="n")
-    end, is_later = F.col("start") + min_words, F.col("low") < owner
-    return found.select(*KEY, "start", end.alias("end"), is_later.alias("is_later"))
+def _match_windows(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """Compare the windows of the distinct suffixes, and give every copy of a suffix at most two spans."""
+    owner, alike, place = F.struct(*KEY), ["anchor", "windows"], F.col("place")
+    distinct = materialize(
+        suffixes.groupBy(*alike)
+        .agg(F.min(owner).alias("first"), F.max(owner).alias("last"), F.count("*").alias("n_copies"))
+        .withColumn("suffix", F.monotonically_increasing_id())
+    )
+    places = F.sequence(F.lit(0), (F.length("windows") / HASH_BYTES).cast("int") - 1)
+    windows = distinct.withColumn("place", F.explode(places))
+    windows = windows.withColumn("window", F.substring("windows", place * HASH_BYTES + 1, HASH_BYTES)).drop("windows")
+    same = ["anchor", "window"]
+    owners = windows.groupBy(*same).agg(
+        F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("n")
+    )
+    # A window of just one distinct suffix can only repeat in that suffix's copies, which repeat as a whole.
+    found = lookup(windows, materialize(owners.filter("n > 1 and low < high")), same, counted_in="n")
+    later = F.when(F.col("low") < F.col("first"), place)
+    extents = found.groupBy("suffix").agg(
+        F.array(F.min(place), F.max(place)).alias("shared"), F.array(F.min(later), F.max(later)).alias("later")
+    )
+    outcomes = materialize(distinct.join(extents, "suffix", "left").filter("first < last or shared is not null"))
+
+    # The windows of one anchor all overlap, so together they are one span.
+    whole = F.array(F.lit(0), F.array_max(places))
+    shared = F.when(F.col("first") < F.col("last"), whole).otherwise(F.col("shared"))
+    removed = F.when(F.col("first") < owner, whole).otherwise(F.col("later"))
+    start, end = F.col("start") + F.col("extent")[0], F.col("start") + F.col("extent")[1] + min_words
+    is_later = F.col("kind") == 1
+    return (
+        lookup(suffixes, outcomes, alike, counted_in="n_copies")
+        .select(*KEY, "starts", F.posexplode(F.array(shared, removed)).alias("kind", "extent"))
+        .filter(F.col("extent")[0].isNotNull() & (is_later | (F.col("first") == owner)))
+        .withColumn("start", F.explode("starts"))
+        .select(*KEY, start.alias("start"), end.alias("end"), is_later.alias("is_later"))
+    )
 
 
 def _cut(data: bytes, repeated: list[int] | None, removed: list[int] | None) -> tuple:

@@ -10,6 +10,7 @@ from shelfkin.llm import queries
 from shelfkin.llm.passage_dedup import dedup_passages
 from shelfkin.llm.sparse_suffixes import Minimisers
 from shelfkin.llm.words import run_hashes, word_hashes
+from shelfkin.plans.skew import lookup
 from tests.llm.corpus import WORD, bag, documents, odd_rows, prose, sample, with_clashes
 from tests.support import data_folder
 
@@ -77,3 +78,17 @@ def test_odd_rows_each_give_one_row(spark):
 
 def test_the_query_equals_the_table_of_all_windows(spark):
     assert_exact(queries.passage_dedup(spark, data_folder("sf0.01")), sample("documents", "doc_id", "text"), 50)
+
+
+def test_copies_of_a_crowded_passage_are_not_joined_window_by_window(spark, monkeypatch):
+    joined = []
+
+    def counting(rows, *others, **options):
+        found = lookup(rows, *others, **options)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr("shelfkin.llm.passage_dedup.lookup", counting)
+    rows = [(number, prose(1, 200)) for number in range(40)]
+    assert_exact(dedup_passages(documents(spark, rows), suffixes_per_anchor=4), rows, 50)
+    assert max(joined) < 40 * 151 / 5
