@@ -13,7 +13,7 @@ def side_by_side(how: str, **lists: DataFrame) -> DataFrame:
         table.select("id", F.col("rec_ids").alias(f"{name}_ids"), F.col("scores").alias(f"{name}_scores"))
         for name, table in lists.items()
     )
-    return left.join(right, "id", how).withColumns(
+    return left.join(right.hint("merge"), "id", how).withColumns(
         {f"{name}_ids": F.coalesce(f"{name}_ids", id_array([])) for name in lists}
     )
 

@@ -3,12 +3,15 @@
 import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfkin.plans.workspace import scratch_path
 from shelfkin.queries.definitions import sql_definition
 from shelfkin.sources.tables import SCHEMAS
 
@@ -77,6 +80,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_folder(spark: SparkSession) -> Path:
+    return Path(urlparse(scratch_path(spark, "probe")).path).parent
+
+
+def scratch_bytes(spark: SparkSession) -> int:
+    """Add up the intermediate tables of the current scratch scope."""
+    return sum(path.stat().st_size for path in scratch_folder(spark).rglob("*.parquet"))
+
+
+def codecs(folder: Path, column: str) -> set[str]:
+    """Return how the tables under a folder that have a given column are compressed."""
+    files = [pq.read_metadata(path) for path in folder.rglob("*.parquet") if column in pq.read_schema(path).names]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def shuffled_bytes(collected: DataFrame) -> int:
     """Add up what the exchanges of a result wrote when it was collected."""
     total, pending = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
