@@ -45,14 +45,16 @@ def new_book_neighbors(
 
 def serve_requests(requests: DataFrame, content: ContentModel, rating: RatingModel, folder: str) -> DataStreamWriter:
     """Append one response per request id, however often and however late its row arrives."""
-    lists = materialize(rq.by_route({rq.CONTENT_ROUTE: content.served_lists(), rq.RATING_ROUTE: rating.served_lists()}))
+    by_content, by_ratings = (model.saved_lists or materialize(model.served_lists()) for model in (content, rating))
 
     def create(draft: Draft) -> None:
         draft.create(RESPONSES, RESPONSE_SCHEMA)
 
     def append_responses(batch: DataFrame, draft: Draft) -> None:
-        fresh = not_yet_in(materialize(rq.parse_requests(batch)), draft, RESPONSES, ["request_id"])
-        answers = rq.answer(fresh, lists).withColumn("error", rq.error())
+        parsed = materialize(rq.parse_requests(batch))
+        fresh = not_yet_in(parsed, draft, RESPONSES, ["request_id"])
+        lists = {rq.CONTENT_ROUTE: rq.needed_content_lists(parsed, by_content), rq.RATING_ROUTE: by_ratings}
+        answers = rq.answer(fresh, rq.by_route(lists)).withColumn("error", rq.error())
         append_batch(draft, RESPONSES, answers.select("request_id", "route", "rec_ids", "scores", "error"))
 
     return publish_batches(requests.drop("requested_at"), folder, append_responses, create)
