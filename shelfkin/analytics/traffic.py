@@ -48,10 +48,11 @@ def exposure(lists: DataFrame, requests: DataFrame, route: str) -> DataFrame:
     """Count for every book of a model the lists that hold it, and the answers of its route that served it."""
     parsed = rq.parse_requests(requests.filter(F.col("route") == route))
     alike = parsed.groupBy(*rq.TARGET, "num_recs").agg(F.count("*").alias("n_served"))
-    served = rq.answer(alike, rq.by_route({route: lists.drop("scores")}))
+    lists = materialize(lists.select("id", "rec_ids", F.size(F.filter("scores", lambda s: s > 0)).alias("last_rank")))
+    served = rq.answer(alike, rq.by_route({route: lists.drop("last_rank")}))
     listed = entries(lists).groupBy(F.col("rec_id").alias("book_id")).agg(
-        F.count_if(F.col("score") > 0).alias("n_related"),
-        F.count_if(F.col("score") <= 0).alias("n_filler"),
+        F.count_if(F.col("rank") <= F.col("last_rank")).alias("n_related"),
+        F.count_if(F.col("rank") > F.col("last_rank")).alias("n_filler"),
         F.count_if(F.col("rank") == 1).alias("n_first"),
     )
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*listed.columns[1:], "n_served")]
