@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfkin.functions.numbers import round_score
-from shelfkin.similarity.lists import best_entries, id_array, related_only
+from shelfkin.similarity.lists import id_array, related_only
+from shelfkin.similarity.votes import packed, unpacked
 
 
 def side_by_side(how: str, **lists: DataFrame) -> DataFrame:
@@ -21,20 +22,28 @@ def side_by_side(how: str, **lists: DataFrame) -> DataFrame:
 def hybrid_neighbors(content_lists: DataFrame, rating_lists: DataFrame, k: int = 10) -> DataFrame:
     """Rank the related entries of both lists by the sum of their two scores, and keep `k` per book."""
 
-    def score_in(name: str) -> Column:
-        index = F.array_position(f"{name}_ids", F.col("rec_id")).cast("int") - 1
-        return F.coalesce(F.get(f"{name}_scores", index), F.lit(0.0)).alias(f"{name}_score")
+    def score_in(name: str, rec_id: Column) -> Column:
+        index = F.array_position(f"{name}_ids", rec_id).cast("int") - 1
+        return F.coalesce(F.get(f"{name}_scores", index), F.lit(0.0))
 
-    both = side_by_side("full", content=related_only(content_lists), rating=related_only(rating_lists))
+    def entry(rec_id: Column) -> Column:
+        content, rating = score_in("content", rec_id), score_in("rating", rec_id)
+        cost = (-round_score(content + rating)).alias("cost")
+        return F.struct(cost, rec_id.alias("rec_id"), content.alias("content_score"), rating.alias("rating_score"))
+
+    ratings = related_only(rating_lists).selectExpr("id", "rec_ids as rating_ids", "scores as rating_scores")
+    both = packed(related_only(content_lists)).join(ratings, "id", "full")
+    missing = {"packed": F.coalesce("packed", F.lit(b"")), "rating_ids": F.coalesce("rating_ids", id_array([]))}
+    both = unpacked(both.withColumns(missing))
+    both = both.withColumnsRenamed({"rec_ids": "content_ids", "scores": "content_scores"})
     # A later content entry can overtake the first k only with the help of a rating score.
     candidates = F.array_union(F.slice("content_ids", 1, k), "rating_ids")
-    scored = (
-        both.withColumn("rec_id", F.explode(candidates))
-        .select("id", "rec_id", score_in("content"), score_in("rating"))
-        .withColumn("score", round_score(F.col("content_score") + F.col("rating_score")))
-    )
-    return best_entries(scored, k).select(
-        F.col("id").alias("book_id"), "rank", "rec_id", "content_score", "rating_score", "score"
+    best = F.slice(F.sort_array(F.transform(candidates, entry)), 1, k)
+    return both.select("id", F.posexplode(best).alias("index", "entry")).select(
+        F.col("id").alias("book_id"),
+        (F.col("index") + 1).alias("rank"),
+        *[f"entry.{name}" for name in ("rec_id", "content_score", "rating_score")],
+        (-F.col("entry.cost")).alias("score"),
     )
 
 
