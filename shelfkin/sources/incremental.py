@@ -24,6 +24,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     recency: Callable[[], Column]
     max_batches: int = 16
+    compact: bool = False
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """Return the current row of every key. Only the keys that have changes are regrouped."""
@@ -34,6 +35,19 @@ class KeyedTable:
         contested = base.join(changes, keys, "semi").unionByName(changes)
         return base.join(changes, keys, "anti").select(*base.columns).unionByName(self.latest(contested))
 
+    def read_whole(self, snapshot: Snapshot) -> DataFrame:
+        """Like `read`, for when the changes are too many to broadcast. The base is shuffled once, not twice."""
+        base, keys = snapshot.read(self.name, slice(1)), list(self.keys)
+        if len(snapshot.parts[self.name]) == 1:
+            return base
+        changes = self.latest(snapshot.read(self.name, slice(1, None)))
+        others = [name for name in base.columns if name not in keys]
+        changes = changes.select(*keys, self.recency().alias("_recency"), F.struct(*others).alias("_new"))
+        is_newer = F.col("_stored").isNull() | (F.col("_recency") >= self.recency())
+        current = {name: F.when(is_newer, F.col("_new")[name]).otherwise(F.col(name)) for name in others}
+        both = base.withColumn("_stored", F.lit(True)).join(changes, keys, "full")
+        return both.withColumns(current).select(*base.columns)
+
     def matching(self, snapshot: Snapshot, values: DataFrame) -> DataFrame:
         """Return the current rows that match a table of distinct values of one key column."""
         return self.latest(having_values(snapshot.read(self.name), values))
@@ -44,9 +58,9 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows that are unique by key and return a scan of them. Every `max_batches`, fold them into the base."""
-        written = draft.append(self.name, rows if self.name in draft else self._clustered(rows))
+        written = draft.append(self.name, rows if self.name in draft else self._clustered(rows), self.compact)
         if len(draft.parts[self.name]) > self.max_batches:
-            draft.write(self.name, self._clustered(self.read(draft)))
+            draft.write(self.name, self._clustered(self.read(draft)), self.compact)
         return written
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfkin.sources.store import Draft, Snapshot
 from shelfkin.streaming.sinks import publish_batches
 
 BOOKS = KeyedTable("books", ("id",), arrival)
-CELLS = KeyedTable("cells", ("book_id", "user_id"), arrival)
+CELLS = KeyedTable("cells", ("book_id", "user_id"), arrival, compact=True)
 NORMS = KeyedTable("norms", ("book_id",), lambda: F.col("version"))
 LISTS = KeyedTable("rating_lists", ("id",), lambda: F.col("version"))
 # Once this share of the books has changed, searching afresh is cheaper than repairing the lists.
@@ -38,7 +38,11 @@ def upsert_catalog(frames: DataFrame, books: DataFrame, folder: str) -> DataStre
 
 def upsert_ratings(frames: DataFrame, ratings: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the matrix `CELLS` and the books' `NORMS`, always published together. `ratings` is loaded only once."""
-    return publish_batches(_rating_updates(frames), folder, _apply_ratings, lambda draft: _load_ratings(ratings, draft))
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        _renew_norms(_upsert_cells(batch, draft), draft)
+
+    return publish_batches(_rating_updates(frames), folder, apply, lambda draft: _load_ratings(ratings, draft))
 
 
 def maintain_rating_neighbors(
@@ -59,12 +63,16 @@ def maintain_rating_neighbors(
         publish(_load_ratings(ratings, draft).neighbors(depth), draft)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = _apply_ratings(batch, draft)
-        whole, n_touched = RatingModel(CELLS.read(draft), NORMS.read(draft)), touched.norms.count()
+        books = _upsert_cells(batch, draft)
+        n_touched = books.count()
         if n_touched > REFRESH_ALL_SHARE * draft.read(NORMS.name, slice(1)).count():
             draft.drop(LISTS.name)
-            publish(RatingModel(materialize(whole.cells), materialize(whole.norms)).neighbors(depth), draft)
+            draft.drop(NORMS.name)
+            cells = materialize(CELLS.read_whole(draft).select(*CELLS.keys, "rating"), compact=True)
+            publish(RatingModel(cells, _upsert_norms(cells, draft)).neighbors(depth), draft)
         elif n_touched:
+            touched = _renew_norms(books, draft)
+            whole = RatingModel(CELLS.read(draft), NORMS.read(draft))
             raters = materialize(touched.cells.select("user_id").distinct())
             shelves = materialize(CELLS.matching(draft, raters))
             around = RatingModel(shelves, NORMS.matching(draft, shelves.select("book_id").distinct()))
@@ -88,10 +96,14 @@ def _load_ratings(ratings: DataFrame, draft: Draft) -> RatingModel:
     return RatingModel(cells, _upsert_norms(cells, draft))
 
 
-def _apply_ratings(batch: DataFrame, draft: Draft) -> RatingModel:
-    """Upsert a batch of rating rows and return the model of just the books that it touches."""
-    changes = CELLS.upsert(draft, with_origin(rating_cells(batch), "message"))
-    cells = CELLS.matching(draft, changes.select("book_id").distinct())
+def _upsert_cells(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Upsert a batch of rating rows and return the books that it touches."""
+    return CELLS.upsert(draft, with_origin(rating_cells(batch), "message")).select("book_id").distinct()
+
+
+def _renew_norms(books: DataFrame, draft: Draft) -> RatingModel:
+    """Upsert the norms of some books and return the model of just those."""
+    cells = CELLS.matching(draft, books)
     # Norms are summed afresh and not adjusted, so no rounding error builds up.
     return RatingModel(cells, _upsert_norms(cells, draft))
 
