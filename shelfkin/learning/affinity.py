@@ -33,7 +33,8 @@ class AffinityModel:
         readers = materialize(cells.groupBy("user_id").agg(F.count("*").alias("n_books")))
         books = materialize(cells.groupBy(F.col("book_id").alias("id")).agg(F.count("*").alias("n_cells")))
         read = lookup(cells, readers, "user_id", counted_in="n_books")
-        values = materialize(read.selectExpr("book_id as id", "user_id as feature", "pow(n_books, -0.25d) as value"))
+        values = read.selectExpr("book_id as id", "user_id as feature", "pow(n_books, -0.25d) as value")
+        values = materialize(values, compact=True)
         shrunk = books.withColumn("norm", F.sqrt(F.col("n_cells") + shrinkage))
         affinities = materialize(Baskets.prepare(values, shrunk).nearest(k, round_score))
         popularity = with_position(books, [F.desc("n_cells"), "id"]).select("position", F.col("id").alias("rec_id"))
