@@ -1,13 +1,17 @@
 """Parcels lose nothing, and both searches shuffle little with them."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from shelfkin.similarity import parcels
+from shelfkin.learning import user_blocks
+from shelfkin.similarity import parcels, shards, tile_parcels
 from shelfkin.similarity.kernels import contenders
 from tests import brute_force, test_content_model, test_rating_model
 from tests.support import as_lists, shuffled_bytes
@@ -25,6 +29,13 @@ def test_numbers_arrive_bit_for_bit(integers, doubles):
     assert parcels.from_squares(*columns[3:]).tobytes() == doubles.tobytes()
 
 
+def test_the_routines_load_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['shelfkin'] = None; pickle.load(sys.stdin.buffer)"
+    searches = shards.deal_baskets, shards.rank_shards, tile_parcels.deal, tile_parcels.score
+    shipped = cloudpickle.dumps((*searches, user_blocks.wrap_cells, user_blocks.there_and_back))
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True, timeout=60)
+
+
 def test_a_rating_takes_few_bytes_on_its_way_to_all_shards(spark):
     chance = random.Random(1)
     vectors = {b: {user: chance.randint(1, 9) * 1.0 for user in chance.sample(range(900), 30)} for b in range(600)}
