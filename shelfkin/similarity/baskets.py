@@ -235,7 +235,9 @@ class _Poll:
         """Return the shared ballots in shards, and the plain ballots of any askers that are too busy for a shard."""
         owners = self._busy_owners()
         baskets, calm = self._baskets(owners, with_slack), self if owners is None else self._asked_by(owners, False)
-        n_votes = self.search.n_votes + self.crowd_votes + self.search.n_cells * len(self.fillers or ())
+        # Every further shard takes another copy of the long baskets, so the fillers' votes must not be overrated.
+        n_blanks = len(self.fillers) * self.search.vectors.filter("asks").count() if self.fillers else 0
+        n_votes = self.search.n_votes + self.crowd_votes + n_blanks
         shared = calm._further_ballots()
         if with_slack:
             # A vote for itself counts for nothing, but tells its shard of an asker that is in crowds alone.
