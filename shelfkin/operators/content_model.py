@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfkin.operators.catalog import clean_catalog
 from shelfkin.operators.tfidf import TermSettings, Vocabulary
@@ -40,7 +39,7 @@ class ContentModel:
         """Return the vectors without the terms that only one book holds, which add nothing to any score."""
         if self.bundles is not None:
             return Vectors.shared_of(self.bundles, sizes)
-        return Vectors.gather(self.weights.filter(F.col("holders") > 1), sizes)
+        return Vectors.gather(self.vocabulary.weigh_shared(self.catalog), sizes)
 
     def neighbors(
         self, k: int = CONTENT_NEIGHBORS, pad: bool = True, sizes: TileSizes = LARGE_TILES, of: DataFrame | None = None

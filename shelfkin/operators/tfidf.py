@@ -22,6 +22,7 @@ class TermSettings:
 
 
 SINGLE_WORDS = TermSettings(max_words=1)
+_SEARCHED = ("feature", "holders", "family", "raw_weight", "raw_norm")
 
 
 def count_terms(texts: DataFrame, settings: TermSettings = TermSettings()) -> DataFrame:
@@ -45,6 +46,18 @@ def smoothed_idf(doc_freq: Column, n_books: int) -> Column:
     return F.log((1 + n_books) / (1 + doc_freq)) + 1
 
 
+def _with_raw_weights(counts: DataFrame) -> DataFrame:
+    raw = F.col("raw_weight")
+    # A fixed order of summation gives equal texts bit-for-bit equal weights.
+    text = (
+        Window.partitionBy("id")
+        .orderBy(F.desc("holders"), F.desc("feature"), raw)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    weighted = counts.withColumn("raw_weight", F.col("occurrences") * F.col("idf"))
+    return weighted.withColumn("raw_norm", F.sqrt(F.sum(raw * raw).over(text)))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """`terms` has a row `(term, holders, family, idf, feature)` per term of a catalog.
@@ -68,18 +81,19 @@ class Vocabulary:
         `fitted` says that the vocabulary was made from these texts, so that it knows their hot terms.
         Each `weight` is its `raw_weight` divided by the text's `raw_norm`.
         """
-        raw = F.col("occurrences") * F.col("idf")
-        # A fixed order of summation gives equal texts bit-for-bit equal weights.
-        text = (
-            Window.partitionBy("id")
-            .orderBy(F.desc("holders"), F.desc("feature"))
-            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        )
-        norm = F.sqrt(F.sum(raw * raw).over(text))
         known = lookup(count_terms(texts, self.settings), self.terms, "term", counted_in="holders" if fitted else None)
-        known = known.withColumns({"raw_weight": raw, "raw_norm": norm})
         weight = (F.col("raw_weight") / F.col("raw_norm")).alias("weight")
-        return known.select("id", "term", "n_words", weight, "feature", "holders", "family", "raw_weight", "raw_norm")
+        return _with_raw_weights(known).select("id", "term", "n_words", weight, *_SEARCHED)
+
+    def weigh_shared(self, catalog: DataFrame) -> DataFrame:
+        """Weigh the very texts that the vocabulary was made from, and keep only the terms that several hold.
+
+        Most terms have one holder. They count in the norms, but all have the same idf, and need not be looked up.
+        """
+        shared = self.terms.filter(F.col("holders") > 1)
+        counts = lookup(count_terms(catalog, self.settings), shared, "term", "left", "holders")
+        counts = counts.withColumn("idf", F.coalesce("idf", smoothed_idf(F.lit(1), catalog.count())))
+        return _with_raw_weights(counts).filter(F.col("holders").isNotNull()).select("id", *_SEARCHED)
 
     def save(self, draft: Draft) -> None:
         draft.write("vocabulary", self.terms)

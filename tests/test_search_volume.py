@@ -27,3 +27,12 @@ def test_a_probe_meets_every_holder_in_reach_once_in_few_spans(spark):
     visited = [row.id for row in spans.holders.join(routed.select("chunk"), "chunk").collect()]
     assert sorted(visited) == list(range(9201, 10_001))
     assert routed.count() == 3
+
+
+def test_terms_with_one_holder_count_in_the_norms_without_being_looked_up(spark, no_broadcast):
+    chance, columns = random.Random(6), ("id", "feature", "holders", "family", "raw_weight", "raw_norm")
+    model = fit(spark, {book: " ".join(map(word, chance.sample(range(9000), 8))) for book in range(900)})
+    shared, expected = model.vocabulary.weigh_shared(model.catalog), model.weights.filter("holders > 1")
+    shared, expected = shared.select(*columns), expected.select(*columns)
+    assert sorted(shared.collect()) == sorted(expected.collect())
+    assert shuffled_bytes(shared) < 0.7 * shuffled_bytes(expected)
